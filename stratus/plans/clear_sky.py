@@ -6,9 +6,10 @@ name pools across files. Days and months are UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratus.functions.parsing import trim_ws
 from stratus.operators import clear_sky
 from stratus.plans.common import bound_readings, table
 from stratus.sources import archive
@@ -55,3 +56,15 @@ def country_clear_hour_share(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.sum(clear_sky.clear_flag("cell")).cast("long").alias("clear_rows"))
     return grouped.withColumn("share", F.col("clear_rows") / F.col("rows"))
+
+
+def top_descriptions_per_country(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent description texts per country, as written."""
+    cells = bound_readings(spark, base_dir, ["weather_description"], country=True,
+                           with_value=False)
+    texts = cells.where(F.col("cell").isNotNull() & (trim_ws("cell") != ""))
+    counted = texts.groupBy("country", F.col("cell").alias("description")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    order = Window.partitionBy("country").orderBy(F.desc("rows"), F.asc("description"))
+    ranked = counted.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("country", "rank", "description", "rows")
