@@ -25,8 +25,11 @@ POINT_AFTER_DIGITS = {"temperature": 3, "pressure": 4, "humidity": 3}
 # The description that marks a clear hour, matched exactly.
 CLEAR_LABEL = "sky is clear"
 
-_WS_EDGES = r"(?U)^\s+|\s+$"
-_WS_RUNS = r"(?U)\s+"
+# White space stripped from text edges: ASCII controls and spaces plus the
+# Unicode space separators.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003"
+              "\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+_WS_RUNS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITESPACE) + "]+"
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _DIGITS_ONLY = r"^[0-9]+$"
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -38,7 +41,7 @@ def col_of(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Strip surrounding white space of any kind (tabs and Unicode spaces too)."""
-    return F.regexp_replace(col_of(c), _WS_EDGES, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def collapse_ws(c: Column | str) -> Column:
@@ -52,9 +55,14 @@ def plain_decimal(c: Column | str) -> Column:
     Exponents, ``nan``, ``inf``, digit separators and type suffixes are all
     rejected, whatever a permissive cast would accept.
     """
-    t = trim_ws(c)
+    raw = col_of(c)
+    t = trim_ws(raw)
     v = t.try_cast("double")
-    return F.when(t.rlike(_PLAIN_DECIMAL) & (F.abs(v) < F.lit(float("inf"))), v)
+    parsed = F.when(t.rlike(_PLAIN_DECIMAL) & (F.abs(v) < F.lit(float("inf"))), v)
+    # Most cells are already plain decimals; they skip the trim.
+    direct = raw.try_cast("double")
+    return F.when(raw.rlike(_PLAIN_DECIMAL) & (F.abs(direct) < F.lit(float("inf"))),
+                  direct).otherwise(parsed)
 
 
 def strict_timestamp(c: Column | str) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.parsing import NUMERIC_MEASURES, trim_ws
-from stratus.operators.joins import join_dimension
 from stratus.operators.spatial import containing_polygon, nearest_neighbours
 from stratus.sources.archive import (
     data_lines,
@@ -36,11 +35,13 @@ def station_name_index(stations: DataFrame) -> DataFrame:
 def bind_columns(columns: DataFrame, stations: DataFrame,
                  station_attrs: DataFrame | None = None) -> DataFrame:
     """Header columns with ``station_id`` (NULL when unbound) and station attributes."""
+    # Both sides are small (header columns and stations); these joins run once
+    # while the per-file column table is materialised, never on the cells.
     index = station_name_index(stations).where(F.col("stations") == 1).select(
         "city", "station_id")
-    bound = join_dimension(columns, index, "city", "left")
+    bound = columns.join(index, "city", "left")
     if station_attrs is not None:
-        bound = join_dimension(bound, station_attrs, "station_id", "left")
+        bound = bound.join(station_attrs, "station_id", "left")
     return bound
 
 

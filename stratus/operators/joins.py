@@ -1,8 +1,10 @@
 """Join helpers with an explicit size check before broadcasting.
 
-A dimension is broadcast only after counting it against a row bound; beyond
-the bound the join stays a shuffle join, where adaptive execution can still
-convert it at run time or split skewed partitions.
+A dimension is first materialised once (a reliable checkpoint in the shared
+folder, so it is neither recomputed for the check and the join nor lost with
+an executor), then counted against a row bound. Within the bound it is
+broadcast; beyond it the join stays a shuffle join, where adaptive execution
+can still convert it at run time or split skewed partitions.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stratus.session import checkpoint_root
+
 # Largest dimension (rows) that is shipped whole to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -19,8 +23,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its row count is within the bound."""
+    """``df`` materialised, with a broadcast hint when its row count is within the bound."""
+    df = materialise(df)
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 

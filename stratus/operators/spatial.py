@@ -87,7 +87,7 @@ def nearest_neighbours(
 
     offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
                         for a, b, c in _OFFSETS])
-    left = pts.checkpoint()
+    left = pts
     found = []
     while True:
         final = size >= 2.0
@@ -108,16 +108,21 @@ def nearest_neighbours(
         order = Window.partitionBy("_pid").orderBy("distance_km", "_cid")
         ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         if final:
-            proven = ranked
-        else:
-            kth = ranked.groupBy("_pid").agg(
-                F.count(F.lit(1)).alias("_n"), F.max("distance_km").alias("_kth"))
-            ok = kth.where((F.col("_n") >= k) & (F.col("_kth") <= F.lit(bound_km))).select("_pid")
-            ok = ok.checkpoint()
-            proven = ranked.join(ok, "_pid", "left_semi")
-            left = left.join(ok, "_pid", "left_anti").checkpoint()
-        found.append(proven)
-        if final or left.isEmpty():
+            found.append(ranked)
+            break
+        # One materialised table per round holds each remaining point with its
+        # best candidates and whether they are proven; both the answer and the
+        # next round's points are read from it.
+        per_point = Window.partitionBy("_pid")
+        judged = left.join(ranked, "_pid", "left").withColumn(
+            "_proven",
+            (F.count("_cid").over(per_point) >= k)
+            & (F.max("distance_km").over(per_point) <= F.lit(bound_km))).checkpoint()
+        found.append(judged.where(F.col("_proven")).select("_pid", "_cid", *payload,
+                                                             "distance_km", "rank"))
+        left = judged.where(~F.col("_proven")).select(
+            "_pid", "_plat", "_plon", "_ux", "_uy", "_uz").distinct()
+        if left.isEmpty():
             break
         size *= 2.0
 

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from stratus.functions.parsing import trim_ws
 from stratus.operators import clear_sky
+from stratus.plans.archive import ARCHIVE_CELLS_CTE
 from stratus.plans.common import bound_readings, table
+from stratus.plans.geo import NEAREST_PLACE_CTE
 from stratus.sources import archive
 
 
@@ -68,3 +70,48 @@ def top_descriptions_per_country(spark: SparkSession, base_dir: str, k: int = 5)
     order = Window.partitionBy("country").orderBy(F.desc("rows"), F.asc("description"))
     ranked = counted.withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= k).select("country", "rank", "description", "rows")
+
+
+# Reference SQL (DuckDB dialect) for the clear-sky jobs.
+_DAILY_CTE = f"""{ARCHIVE_CELLS_CTE},
+daily AS (
+  SELECT city, CAST(ts_utc AS DATE) AS day, count(*) AS rows,
+         sum(CASE WHEN cell = 'sky is clear' THEN 1 ELSE 0 END) AS clear_rows
+  FROM cells WHERE measure = 'weather_description' GROUP BY 1, 2
+),
+flags AS (
+  SELECT *, clear_rows >= rows * 0.75 AS by_ratio, clear_rows >= 14 AS by_hours FROM daily
+)"""
+
+DAILY_CLEAR_FLAGS_SQL = f"WITH {_DAILY_CTE} SELECT * FROM flags"
+
+MONTHLY_CLEAR_DAY_COUNTS_SQL = f"""WITH {_DAILY_CTE}
+SELECT city, year(day) AS year, month(day) AS month, count(*) AS days,
+       count(*) FILTER (WHERE by_ratio) AS clear_by_ratio,
+       count(*) FILTER (WHERE by_hours) AS clear_by_hours,
+       count(*) FILTER (WHERE by_ratio) >= 15 AS passes_ratio,
+       count(*) FILTER (WHERE by_hours) >= 15 AS passes_hours
+FROM flags GROUP BY 1, 2, 3"""
+
+
+def _qualifying_sql(rule: str) -> str:
+    return f"""{_DAILY_CTE},
+months AS (
+  SELECT city, year(day) AS year, month(day) AS month FROM flags
+  WHERE {rule} AND month(day) IN (3, 4, 5)
+  GROUP BY 1, 2, 3 HAVING count(*) >= 15
+),
+qualifying AS (SELECT city, year FROM months GROUP BY 1, 2 HAVING count(*) = 3)"""
+
+
+CLEAR_CITIES_BY_YEAR_SQL = f"""WITH {_qualifying_sql('by_ratio')}
+SELECT year, list_sort(list(DISTINCT city)) AS cities FROM qualifying GROUP BY year"""
+
+CLEAR_CITY_YEARS_SQL = f"WITH {_qualifying_sql('by_hours')} SELECT city, year FROM qualifying"
+
+COUNTRY_CLEAR_HOUR_SHARE_SQL = f"""WITH {ARCHIVE_CELLS_CTE}, {NEAREST_PLACE_CTE}
+SELECT co.country, year(b.ts_utc) AS year, month(b.ts_utc) AS month, count(*) AS rows,
+       sum(CASE WHEN b.cell = 'sky is clear' THEN 1 ELSE 0 END) AS clear_rows,
+       sum(CASE WHEN b.cell = 'sky is clear' THEN 1 ELSE 0 END) / count(*) AS share
+FROM bound b LEFT JOIN country_of co USING (station_id)
+WHERE b.measure = 'weather_description' GROUP BY 1, 2, 3"""

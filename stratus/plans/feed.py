@@ -14,7 +14,9 @@ from stratus.functions.parsing import CLEAR_LABEL, NUMERIC_MEASURES
 from stratus.functions.timefns import hour_start
 from stratus.operators import feed, stats
 from stratus.operators.joins import join_dimension
+from stratus.plans.archive import PLAIN_DECIMAL_SQL, WITHIN_LIMITS_SQL, ws_chars_sql
 from stratus.plans.common import station_dim, table
+from stratus.plans.geo import NEAREST_PLACE_CTE
 
 # Delay and silence thresholds, in seconds and hours.
 LATE_SECONDS = 3600
@@ -156,3 +158,115 @@ def approx_active_stations_per_hour(spark: SparkSession, base_dir: str) -> DataF
     return valid.groupBy(hour_start("observed_at").alias("hour_start")).agg(
         F.approx_count_distinct("station_id", ACTIVE_STATIONS_RSD).cast("double")
         .alias("stations_est"))
+
+
+# Reference SQL (DuckDB dialect) for the feed jobs.
+_WS = ws_chars_sql()
+_VALUE = PLAIN_DECIMAL_SQL.format(cell="value_text")
+_MEASURE = f"lower(trim(r.measure, {_WS}))"
+FEED_CHECKED_CTE = f"""
+r AS (SELECT DISTINCT * FROM readings),
+k AS (SELECT DISTINCT station_id AS known_id FROM stations WHERE station_id IS NOT NULL),
+v AS (
+  SELECT r.*, {_MEASURE} AS m, {_VALUE} AS val,
+    CASE WHEN r.station_id IS NULL THEN 'no_station'
+         WHEN k.known_id IS NULL THEN 'unknown_station'
+         WHEN r.measure IS NULL OR {_MEASURE} NOT IN
+              ('temperature', 'pressure', 'humidity', 'weather_description') THEN 'bad_measure'
+         WHEN observed_at IS NULL OR observed_at < TIMESTAMP '2010-01-01 00:00:00'
+              OR observed_at > received_at THEN 'bad_time'
+         WHEN value_text IS NULL OR trim(value_text, {_WS}) = '' THEN 'no_value'
+         WHEN {_MEASURE} <> 'weather_description' AND {_VALUE} IS NULL THEN 'bad_value'
+         WHEN {_MEASURE} <> 'weather_description'
+              AND NOT {WITHIN_LIMITS_SQL.format(value=_VALUE, measure=_MEASURE)} THEN 'out_of_range'
+    END AS reason
+  FROM r LEFT JOIN k ON k.known_id = r.station_id
+),
+valid AS (
+  SELECT msg_id, station_id, m AS measure, observed_at, received_at,
+         CASE WHEN m <> 'weather_description' THEN val END AS value,
+         CASE WHEN m = 'weather_description' THEN value_text END AS description
+  FROM v WHERE reason IS NULL
+),
+latest AS (
+  SELECT station_id, measure, observed_at, msg_id, received_at, value, description FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id, measure, observed_at
+                                 ORDER BY received_at DESC, msg_id DESC) AS rn
+    FROM valid) WHERE rn = 1
+)"""
+
+FEED_INGEST_SQL = f"WITH {FEED_CHECKED_CTE} SELECT * FROM valid"
+
+FEED_QUARANTINE_SQL = f"""WITH {FEED_CHECKED_CTE}
+SELECT msg_id, station_id, measure, observed_at, received_at, value_text, reason
+FROM v WHERE reason IS NOT NULL"""
+
+FEED_DEDUP_SQL = "SELECT DISTINCT * FROM readings"
+
+FEED_LATEST_VALUES_SQL = f"WITH {FEED_CHECKED_CTE} SELECT * FROM latest"
+
+_DELAY = "((epoch_us(received_at) - epoch_us(observed_at)) / 1e6)"
+
+FEED_LATE_ARRIVALS_SQL = f"""WITH {FEED_CHECKED_CTE}
+SELECT station_id, CAST(observed_at AS DATE) AS day, count(*) AS messages,
+       count(*) FILTER (WHERE {_DELAY} > 3600) AS late,
+       count(*) FILTER (WHERE {_DELAY} > 86400) AS very_late,
+       CAST(max(floor({_DELAY})) AS BIGINT) AS max_delay_s
+FROM valid GROUP BY 1, 2"""
+
+FEED_DAILY_CLEAR_SHARE_SQL = f"""WITH {FEED_CHECKED_CTE}
+SELECT station_id, CAST(observed_at AS DATE) AS day, count(*) AS reports,
+       count(*) FILTER (WHERE description = 'sky is clear') AS clear,
+       count(*) FILTER (WHERE description = 'sky is clear') / count(*) AS share
+FROM latest WHERE measure = 'weather_description' GROUP BY 1, 2"""
+
+FEED_DAILY_EXTREMES_SQL = f"""WITH {FEED_CHECKED_CTE}
+SELECT station_id, CAST(observed_at AS DATE) AS day, count(*) AS readings,
+       min(value) AS min, max(value) AS max,
+       min(observed_at) FILTER (WHERE value = mn) AS min_at,
+       min(observed_at) FILTER (WHERE value = mx) AS max_at
+FROM (SELECT *, min(value) OVER w AS mn, max(value) OVER w AS mx FROM latest
+      WHERE measure = 'temperature'
+      WINDOW w AS (PARTITION BY station_id, CAST(observed_at AS DATE)))
+GROUP BY 1, 2"""
+
+FEED_STATION_SILENCE_SQL = f"""WITH {FEED_CHECKED_CTE},
+t AS (SELECT DISTINCT station_id, observed_at FROM valid),
+p AS (SELECT station_id, lag(observed_at) OVER (PARTITION BY station_id ORDER BY observed_at)
+             AS silent_from, observed_at AS silent_to FROM t)
+SELECT station_id, silent_from, silent_to,
+       (epoch_us(silent_to) - epoch_us(silent_from)) / 3.6e9 AS hours
+FROM p WHERE silent_from IS NOT NULL
+  AND (epoch_us(silent_to) - epoch_us(silent_from)) / 3.6e9 > 3"""
+
+FEED_JUMP_ALERTS_SQL = f"""WITH {FEED_CHECKED_CTE},
+p AS (SELECT station_id, observed_at, value,
+             lag(observed_at) OVER w AS prev_observed_at, lag(value) OVER w AS prev_value
+      FROM latest WHERE measure = 'temperature'
+      WINDOW w AS (PARTITION BY station_id ORDER BY observed_at))
+SELECT station_id, observed_at, value, prev_observed_at, prev_value, value - prev_value AS jump
+FROM p WHERE prev_observed_at IS NOT NULL
+  AND epoch_us(observed_at) - epoch_us(prev_observed_at) <= CAST(7200000000 AS BIGINT)
+  AND abs(value - prev_value) > 10"""
+
+FEED_HOURLY_MEANS_SQL = f"""WITH {FEED_CHECKED_CTE},
+counted AS (
+  SELECT *, date_trunc('hour', observed_at) AS hour_start FROM valid
+  WHERE measure <> 'weather_description'
+    AND received_at <= date_trunc('hour', observed_at) + INTERVAL 3 HOUR
+),
+last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id, measure, observed_at
+                                              ORDER BY received_at DESC, msg_id DESC) AS rn
+                 FROM counted) WHERE rn = 1
+)
+SELECT station_id, measure, hour_start, count(*) AS readings, min(value) AS min,
+       max(value) AS max, avg(value) AS mean
+FROM last GROUP BY 1, 2, 3"""
+
+FEED_COUNTRY_MONTHLY_STATS_SQL = f"""WITH {FEED_CHECKED_CTE}, {NEAREST_PLACE_CTE}
+SELECT l.measure, co.country, year(l.observed_at) AS year, month(l.observed_at) AS month,
+       count(*) AS n, min(value) AS min, max(value) AS max, avg(value) AS avg,
+       stddev_samp(value) AS std
+FROM latest l LEFT JOIN country_of co USING (station_id)
+WHERE l.measure <> 'weather_description' GROUP BY ALL"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.parsing import trim_ws
+from stratus.functions.parsing import WHITESPACE, trim_ws
 from stratus.operators import binding
 from stratus.operators.graph import connected_components
 from stratus.operators.spatial import nearest_neighbours, pairs_within
@@ -68,3 +68,55 @@ def station_countries(spark: SparkSession, base_dir: str) -> DataFrame:
         countries.select("station_id", "country"), "station_id")
     return named.where(F.col("country").isNotNull()).groupBy("country").agg(
         F.count(F.lit(1)).alias("stations"), F.countDistinct("city").alias("cities"))
+
+
+def _ws_sql() -> str:
+    return "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
+
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (f"2 * 6371.0088 * asin(least(1.0, sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)"
+            f" + cos(radians({lat1})) * cos(radians({lat2}))"
+            f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))))")
+
+
+# Reference SQL (DuckDB dialect): brute-force nearest place per station, as
+# CTEs ``nearest`` (every station row) and ``country_of``.
+NEAREST_PLACE_CTE = f"""
+nn AS (
+  SELECT s.station_id, p.place_id, p.country,
+         {_haversine_sql('s.latitude', 's.longitude', 'p.latitude', 'p.longitude')} AS distance_km
+  FROM stations s, places p
+  WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL
+),
+nn_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY distance_km, place_id) AS rn
+  FROM nn
+),
+nearest AS (
+  SELECT s.station_id, r.place_id, r.country, r.distance_km
+  FROM stations s LEFT JOIN nn_ranked r ON r.station_id = s.station_id AND r.rn = 1
+),
+country_of AS (SELECT station_id, country FROM nearest)
+"""
+
+NEAREST_PLACE_COUNTRY_SQL = f"WITH {NEAREST_PLACE_CTE} SELECT * FROM nearest"
+
+STATION_COUNTRIES_SQL = f"""WITH {NEAREST_PLACE_CTE}
+SELECT n.country, count(*) AS stations,
+       count(DISTINCT trim(s.city, {_ws_sql()})) AS cities
+FROM stations s JOIN nearest n USING (station_id)
+WHERE n.country IS NOT NULL GROUP BY n.country"""
+
+NEARBY_STATIONS_SQL = f"""
+WITH located AS (SELECT * FROM stations WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+pairs AS (
+  SELECT a.station_id, b.station_id AS neighbour_id,
+         {_haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_km
+  FROM located a, located b WHERE a.station_id <> b.station_id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY distance_km, neighbour_id) AS rank
+  FROM pairs
+)
+SELECT station_id, rank, neighbour_id, distance_km FROM ranked WHERE rank <= 5"""

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from stratus.functions.parsing import NUMERIC_MEASURES, cleaned_value, within_limits
 from stratus.operators import stats
+from stratus.plans.archive import ARCHIVE_CELLS_CTE, CLEANED_VALUE_SQL, WITHIN_LIMITS_SQL
 from stratus.plans.common import bound_readings, table
+from stratus.plans.geo import NEAREST_PLACE_CTE
 from stratus.sources import archive
 
 # Quantiles of the dashboard view and the rank accuracy of their sketch.
@@ -97,3 +99,72 @@ def clean_country_monthly_stats(spark: SparkSession, base_dir: str) -> DataFrame
     cleaned = cells.withColumn("value", cleaned_value("cell", "measure"))
     cleaned = cleaned.where(within_limits("value", "measure"))
     return stats.monthly_stats(cleaned, ["measure", "country"])
+
+
+# Reference SQL (DuckDB dialect) for the statistics jobs.
+def _country_stats_sql(measures: str, with_measure: bool) -> str:
+    m = "b.measure, " if with_measure else ""
+    return f"""WITH {ARCHIVE_CELLS_CTE}, {NEAREST_PLACE_CTE}
+SELECT {m}co.country, year(b.ts_utc) AS year, month(b.ts_utc) AS month,
+       min(b.value) AS min, max(b.value) AS max, avg(b.value) AS avg,
+       stddev_samp(b.value) AS std
+FROM bound b LEFT JOIN country_of co USING (station_id)
+WHERE b.measure IN ({measures}) AND b.value IS NOT NULL
+GROUP BY ALL"""
+
+
+COUNTRY_MONTHLY_STATS_SQL = _country_stats_sql("'temperature'", False)
+COUNTRY_MONTHLY_STATS_ALL_MEASURES_SQL = _country_stats_sql(
+    "'temperature', 'pressure', 'humidity'", True)
+COUNTRY_MONTHLY_STATS_DECIMAL_SQL = f"""WITH s AS ({COUNTRY_MONTHLY_STATS_SQL})
+SELECT trim(country) AS country, year, month,
+       CAST(CAST(min AS VARCHAR) AS DECIMAL(10, 2)) AS my_min,
+       CAST(CAST(max AS VARCHAR) AS DECIMAL(10, 2)) AS my_max,
+       CAST(CAST(avg AS VARCHAR) AS DECIMAL(10, 2)) AS my_avg,
+       CAST(CAST(std AS VARCHAR) AS DECIMAL(10, 2)) AS my_std
+FROM s"""
+
+STATION_MONTHLY_STATS_SQL = f"""WITH {ARCHIVE_CELLS_CTE}
+SELECT measure, station_id, year(ts_utc) AS year, month(ts_utc) AS month, count(*) AS n,
+       min(value) AS min, max(value) AS max, avg(value) AS avg, stddev_samp(value) AS std
+FROM bound WHERE measure IN ('temperature', 'pressure', 'humidity') AND value IS NOT NULL
+GROUP BY ALL"""
+
+DAILY_STATION_SUMMARY_SQL = f"""WITH {ARCHIVE_CELLS_CTE}
+SELECT measure, city, CAST(ts_utc AS DATE) AS day, count(*) AS n, min(value) AS min,
+       max(value) AS max, avg(value) AS mean, var_pop(value) * count(*) AS m2
+FROM cells WHERE measure IN ('temperature', 'pressure', 'humidity') AND value IS NOT NULL
+GROUP BY ALL"""
+
+DAILY_VALUE_LISTS_SQL = f"""WITH {ARCHIVE_CELLS_CTE}
+SELECT measure, city, CAST(ts_utc AS DATE) AS day, list(value ORDER BY value) AS values
+FROM cells WHERE measure IN ('temperature', 'pressure', 'humidity') AND value IS NOT NULL
+GROUP BY ALL"""
+
+COUNTRY_STATS_ROLLUP_SQL = f"""WITH {ARCHIVE_CELLS_CTE}, {NEAREST_PLACE_CTE},
+v AS (
+  SELECT co.country, year(b.ts_utc) AS year, month(b.ts_utc) AS month, b.value
+  FROM bound b LEFT JOIN country_of co USING (station_id)
+  WHERE b.measure = 'temperature' AND b.value IS NOT NULL
+)
+SELECT country,
+       CASE grouping(year, month) WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'all' END AS level,
+       year, month, count(*) AS n, min(value) AS min, max(value) AS max, avg(value) AS avg,
+       stddev_samp(value) AS std
+FROM v GROUP BY GROUPING SETS ((country, year, month), (country, year), (country))"""
+
+YEAR_OVER_YEAR_MONTHLY_CHANGE_SQL = f"""WITH s AS ({COUNTRY_MONTHLY_STATS_ALL_MEASURES_SQL})
+SELECT a.measure, a.country, a.year, a.month, a.avg, p.avg AS prev_avg, a.avg - p.avg AS change
+FROM s a JOIN s p ON p.measure = a.measure AND p.country IS NOT DISTINCT FROM a.country
+  AND p.year = a.year - 1 AND p.month = a.month"""
+
+CLEAN_COUNTRY_MONTHLY_STATS_SQL = f"""WITH {ARCHIVE_CELLS_CTE}, {NEAREST_PLACE_CTE},
+cleaned AS (
+  SELECT b.*, {CLEANED_VALUE_SQL.format(cell='b.cell', measure='b.measure')} AS clean
+  FROM bound b WHERE b.measure IN ('temperature', 'pressure', 'humidity')
+)
+SELECT c.measure, co.country, year(c.ts_utc) AS year, month(c.ts_utc) AS month, count(*) AS n,
+       min(clean) AS min, max(clean) AS max, avg(clean) AS avg, stddev_samp(clean) AS std
+FROM cleaned c LEFT JOIN country_of co USING (station_id)
+WHERE {WITHIN_LIMITS_SQL.format(value='clean', measure='c.measure')}
+GROUP BY ALL"""

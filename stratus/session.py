@@ -24,6 +24,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
     "spark.sql.files.maxPartitionBytes": "128m",
+    # A low per-file open cost lets small inputs split across all cores;
+    # large inputs are split by maxPartitionBytes either way.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
 }

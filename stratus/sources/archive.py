@@ -40,15 +40,20 @@ _FIELD_PATTERN = r'(?:^|(?<=,))("[^"]*(?:""[^"]*)*"|[^,]*)(?:,|$)'
 
 
 def csv_fields(line) -> F.Column:
-    """The fields of one CSV line; a quoted field loses its quotes."""
+    """The fields of one CSV line; a quoted field loses its quotes.
+
+    Lines without a quote character take a plain split on commas; only the
+    rare quoted lines go through the field pattern.
+    """
     raw = F.regexp_extract_all(line, F.lit(_FIELD_PATTERN), 1)
-    return F.transform(
+    quoted = F.transform(
         raw,
         lambda f: F.when(
             f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
             F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'),
         ).otherwise(f),
     )
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
 
 
 def restrict_measures(lines: DataFrame, measures: Iterable[str] | None) -> DataFrame:
