@@ -135,12 +135,13 @@ def nearest_neighbours(
 
 
 def pairs_within(points: DataFrame, radius_km: float, point_id: str = "point_id") -> DataFrame:
-    """All unordered pairs of distinct points at most ``radius_km`` apart.
+    """Links (a, b), a < b, joining every two points at most ``radius_km`` apart.
 
-    Points at the same exact position are linked to the smallest id there
-    (a star), so a crowd at one spot gives a linear number of pairs; distinct
-    positions are paired through the 27 neighbouring grid cells.
-    Returns (a, b) with a < b.
+    Points at one exact position are linked only to the smallest id there (a
+    star), so a crowd at one spot gives a linear number of links instead of
+    all its pairs; pairs of distinct positions are found through the 27
+    neighbouring grid cells and linked by those smallest ids. The links have
+    the same connected components as the full pair graph.
     """
     pts = points.select(F.col(point_id).alias("_pid"), "lat", "lon")
     rep = pts.groupBy("lat", "lon").agg(F.min("_pid").alias("_rep"))
