@@ -17,7 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.parsing import CLEAR_LABEL
+from stratus.functions.parsing import CLEAR_LABEL, within_limits
 from stratus.functions.timefns import utc_to_local
 from stratus.plans.geo import nearby_stations
 from stratus.plans.series import bound_panel
@@ -37,10 +37,10 @@ def _cyclic(col, period: float, name: str) -> list:
 
 
 def clear_sky_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    plausible = [within_limits(F.col(m), F.lit(m)) for m in ("temperature", "pressure", "humidity")]
     panel = bound_panel(spark, base_dir, tz=True).where(
         F.col("tz").isNotNull() & F.col("description").isNotNull()
-        & F.col("temperature").isNotNull() & F.col("pressure").isNotNull()
-        & F.col("humidity").isNotNull())
+        & plausible[0] & plausible[1] & plausible[2])
     local = utc_to_local("ts_utc", "tz")
     base = panel.select("station_id", "ts_utc", "temperature", "pressure", "humidity",
                         F.hour(local).alias("local_hour"), F.month(local).alias("month"),
@@ -71,8 +71,11 @@ def clear_sky_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_features(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint_root(spark)
     # The hourly series feeds four joins below; it is computed once.
+    # Raw archive cells include junk and lost decimal points; the model only
+    # sees plausible temperatures.
     temps = unified_hourly_observations(spark, base_dir).where(
-        F.col("measure") == "temperature").select("station_id", "hour_start", "value").checkpoint()
+        (F.col("measure") == "temperature") & within_limits("value", "measure")).select(
+        "station_id", "hour_start", "value").checkpoint()
     target = temps.select("station_id", F.timestamp_add("HOUR", F.lit(-1), F.col("hour_start"))
                           .alias("hour_start"), F.col("value").alias("label"),
                           F.col("hour_start").alias("target_hour"))
