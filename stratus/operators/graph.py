@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.session import checkpoint_root
+from stratus.session import materialise
 
 MAX_ROUNDS = 100
 
@@ -22,11 +22,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
 
     ``nodes`` has the column ``node``; ``edges`` has columns ``a`` and ``b``.
     """
-    checkpoint_root(nodes.sparkSession)
-    labels = nodes.select(F.col(node).alias("id"), F.col(node).alias("label")).checkpoint()
+    labels = materialise(nodes.select(F.col(node).alias("id"), F.col(node).alias("label")))
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"),
                                                            F.col("a").alias("b")))
-    both = both.checkpoint()
+    both = materialise(both)
     for _ in range(MAX_ROUNDS):
         offered = both.join(labels.withColumnRenamed("id", "a"), "a").select(
             F.col("b").alias("id"), "label")
@@ -35,7 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id") -
             merged.select(F.col("id").alias("_lid"), F.col("label").alias("_ll")),
             F.col("m.label") == F.col("_lid"), "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
-        jumped = jumped.checkpoint()
+        jumped = materialise(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped

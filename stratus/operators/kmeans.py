@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.session import checkpoint_root
+from stratus.session import materialise
 
 
 def _distances(features: str, centres: list[list[float]]):
@@ -49,8 +49,7 @@ def kmeans_fixed_start(df: DataFrame, id_col: str, features: str, k: int,
     keep their centre. Returns id, cluster (0-based, in start order) and the
     distance to the final centre.
     """
-    checkpoint_root(df.sparkSession)
-    points = df.select(id_col, features).checkpoint()
+    points = materialise(df.select(id_col, features))
     start = points.orderBy(id_col).limit(k).collect()
     if not start:
         return points.select(id_col, F.lit(0).alias("cluster"),
@@ -60,8 +59,8 @@ def kmeans_fixed_start(df: DataFrame, id_col: str, features: str, k: int,
     previous = None
     assigned = None
     for _ in range(max_rounds):
-        assigned = _assign(points, features, centres).select(
-            id_col, features, "cluster").checkpoint()
+        assigned = materialise(_assign(points, features, centres).select(
+            id_col, features, "cluster"))
         if previous is not None:
             changed = assigned.alias("a").join(previous.alias("p"), id_col).where(
                 F.col("a.cluster") != F.col("p.cluster")).limit(1).count()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.geo import chord_for_km, haversine_km, km_for_chord, unit_vector
 from stratus.operators.joins import join_dimension
-from stratus.session import checkpoint_root
+from stratus.session import materialise
 
 _OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
 # Finest grid considered, as a chord of the unit sphere (about 50 m).
@@ -68,8 +68,6 @@ def nearest_neighbours(
     candidate id. With ``exclude_self`` a candidate with the point's own id is
     skipped. Returns point_id, rank (1-based), cand_id, distance_km, *payload.
     """
-    spark = points.sparkSession
-    checkpoint_root(spark)
     pts = _with_unit(points.select(F.col(point_id).alias("_pid"),
                                    F.col("lat").alias("_plat"),
                                    F.col("lon").alias("_plon")), "_plat", "_plon")
@@ -114,10 +112,10 @@ def nearest_neighbours(
         # best candidates and whether they are proven; both the answer and the
         # next round's points are read from it.
         per_point = Window.partitionBy("_pid")
-        judged = left.join(ranked, "_pid", "left").withColumn(
+        judged = materialise(left.join(ranked, "_pid", "left").withColumn(
             "_proven",
             (F.count("_cid").over(per_point) >= k)
-            & (F.max("distance_km").over(per_point) <= F.lit(bound_km))).checkpoint()
+            & (F.max("distance_km").over(per_point) <= F.lit(bound_km))))
         found.append(judged.where(F.col("_proven")).select("_pid", "_cid", *payload,
                                                              "distance_km", "rank"))
         left = judged.where(~F.col("_proven")).select(

@@ -22,7 +22,7 @@ from stratus.functions.timefns import utc_to_local
 from stratus.plans.geo import nearby_stations
 from stratus.plans.series import bound_panel
 from stratus.plans.unified import unified_hourly_observations
-from stratus.session import checkpoint_root
+from stratus.session import materialise
 
 # Share of hours held out for scoring, the split seed, and the forecast cut-off.
 HOLDOUT_SHARE = 0.2
@@ -53,8 +53,7 @@ def clear_sky_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     # Features are materialised once in the shared checkpoint folder: the
     # scaler and every optimiser iteration then read them instead of
     # re-deriving them from the raw archive.
-    checkpoint_root(spark)
-    data = clear_sky_features(spark, base_dir).checkpoint()
+    data = materialise(clear_sky_features(spark, base_dir))
     inputs = ["temperature", "pressure", "humidity", "hour_sin", "hour_cos",
               "month_sin", "month_cos"]
     assembled = VectorAssembler(inputCols=inputs, outputCol="raw").transform(data)
@@ -69,13 +68,12 @@ def clear_sky_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    checkpoint_root(spark)
     # The hourly series feeds four joins below; it is computed once.
     # Raw archive cells include junk and lost decimal points; the model only
     # sees plausible temperatures.
-    temps = unified_hourly_observations(spark, base_dir).where(
+    temps = materialise(unified_hourly_observations(spark, base_dir).where(
         (F.col("measure") == "temperature") & within_limits("value", "measure")).select(
-        "station_id", "hour_start", "value").checkpoint()
+        "station_id", "hour_start", "value"))
     target = temps.select("station_id", F.timestamp_add("HOUR", F.lit(-1), F.col("hour_start"))
                           .alias("hour_start"), F.col("value").alias("label"),
                           F.col("hour_start").alias("target_hour"))
@@ -96,8 +94,7 @@ def forecast_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def next_hour_temperature_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next-hour temperature forecasts for hours after the training period, with errors."""
-    checkpoint_root(spark)
-    data = forecast_features(spark, base_dir).checkpoint()
+    data = materialise(forecast_features(spark, base_dir))
     inputs = ["now", *[f"lag{lag}" for lag in FORECAST_LAGS], "neighbours_now",
               "hour_sin", "hour_cos"]
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(data)

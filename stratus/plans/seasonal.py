@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratus.functions.text import shortest_float_text
 from stratus.functions.timefns import offset_hours, utc_to_local
 from stratus.operators.binding import enrich_stations, station_timezones
 from stratus.plans.common import bound_readings, table
@@ -131,10 +132,20 @@ def seasonal_gap_top3(spark: SparkSession, base_dir: str, year: int = DEFAULT_YE
     return seasonal_gap_ranking(spark, base_dir, year).where(F.col("rank") <= k)
 
 
-def country_gap_ranking(spark: SparkSession, base_dir: str, country: str,
+def country_gap_ranking(spark: SparkSession, base_dir: str, country: str | None = None,
                         year: int = DEFAULT_YEAR) -> DataFrame:
-    """The full ranking of one country, selected by exact name."""
+    """The full ranking of one country, selected by exact name.
+
+    Without a country name the country with the most ranked cities is shown
+    (ties by name), a useful default for a first look at the data.
+    """
     ranking = seasonal_gap_ranking(spark, base_dir, year)
+    if country is None:
+        busiest = ranking.groupBy("country").count().orderBy(
+            F.desc("count"), F.asc("country")).limit(1).collect()
+        if not busiest:
+            return ranking.limit(0)
+        country = busiest[0]["country"]
     return ranking.where(F.col("country") == F.lit(country))
 
 
@@ -144,7 +155,7 @@ def gap_ranking_report(spark: SparkSession, base_dir: str,
     top = seasonal_gap_top3(spark, base_dir, year)
     line = F.concat(
         F.col("rank").cast("string"), F.lit("-"), F.col("city"), F.lit(": "),
-        F.col("gap").cast("string"), F.lit(f", ({year - 1} position: "),
+        shortest_float_text("gap"), F.lit(f", ({year - 1} position: "),
         F.col("prev_rank").cast("string"), F.lit(")"))
     return top.select("country", "rank", line.alias("line"))
 

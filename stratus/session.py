@@ -92,3 +92,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
         return f"{root}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+def materialise(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    rather than once for the action and again for the write; afterwards the
+    checkpoint files are the durable copy, which survives a lost executor.
+    """
+    checkpoint_root(df.sparkSession)
+    cached = df.persist()
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved

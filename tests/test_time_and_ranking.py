@@ -73,3 +73,12 @@ def test_warmer_winter_still_positive_gap(spark):
         "country string, city string, station_id long, year int, season string, "
         "readings long, mean double")
     assert seasonal.seasonal_gaps_of(means).first().gap == 15.0
+
+
+@pytest.mark.parametrize("value", [12.5, 0.1 + 0.2, 1e-05, 0.0005, 123456789.123, 15.0, 1e16,
+                                   -0.00012, 1.5e16, 1e7, 0.0])
+def test_report_numbers_read_back_exactly(spark, value):
+    from stratus.functions.text import shortest_float_text
+
+    df = spark.createDataFrame([(value,)], "v double")
+    assert df.select(shortest_float_text("v")).first()[0] == repr(value)
