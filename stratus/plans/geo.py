@@ -120,3 +120,39 @@ ranked AS (
   FROM pairs
 )
 SELECT station_id, rank, neighbour_id, distance_km FROM ranked WHERE rank <= 5"""
+
+# Reference SQL (DuckDB dialect): brute-force even-odd test of every station
+# against every zone edge, as the CTE ``zone_of`` (located stations in a zone).
+ZONE_CTE = """
+zone_rings AS (
+  SELECT zone_id, tz, rings[r] AS ring
+  FROM (SELECT *, generate_subscripts(rings, 1) AS r FROM tz_zones)
+),
+zone_edges AS (
+  SELECT zone_id, tz, ring[i] AS a,
+         ring[CASE WHEN i = len(ring) THEN 1 ELSE i + 1 END] AS b
+  FROM (SELECT *, generate_subscripts(ring, 1) AS i FROM zone_rings)
+),
+crossings AS (
+  SELECT s.station_id, e.zone_id, e.tz,
+         count(*) FILTER (WHERE CASE WHEN (e.a.lat > s.latitude) <> (e.b.lat > s.latitude)
+           THEN s.longitude < (e.b.lon - e.a.lon) * (s.latitude - e.a.lat)
+                              / (e.b.lat - e.a.lat) + e.a.lon
+           ELSE false END) AS n
+  FROM stations s, zone_edges e
+  WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL
+  GROUP BY ALL
+),
+zone_of AS (
+  SELECT station_id, min(zone_id) AS zone_id, arg_min(tz, zone_id) AS tz
+  FROM crossings WHERE n % 2 = 1 GROUP BY station_id
+)
+"""
+
+STATION_TIMEZONES_SQL = f"""WITH {ZONE_CTE}
+SELECT s.station_id, z.zone_id, z.tz FROM stations s LEFT JOIN zone_of z USING (station_id)"""
+
+ENRICH_STATIONS_SQL = f"""WITH {NEAREST_PLACE_CTE}, {ZONE_CTE}
+SELECT s.station_id, trim(s.city, {_ws_sql()}) AS city, s.latitude, s.longitude, n.country, z.tz,
+       count(*) OVER (PARTITION BY trim(s.city, {_ws_sql()})) > 1 AS dup_name
+FROM stations s LEFT JOIN nearest n USING (station_id) LEFT JOIN zone_of z USING (station_id)"""

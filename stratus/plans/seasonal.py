@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from stratus.functions.text import shortest_float_text
 from stratus.functions.timefns import offset_hours, utc_to_local
 from stratus.operators.binding import enrich_stations, station_timezones
+from stratus.plans.archive import ARCHIVE_CELLS_CTE, ws_chars_sql
 from stratus.plans.common import bound_readings, table
+from stratus.plans.geo import NEAREST_PLACE_CTE, ZONE_CTE
 
 # Season months and afternoon hours of the gap question (local time).
 SUMMER_MONTHS = (6, 7, 8, 9)
@@ -201,3 +203,88 @@ def station_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stations with trimmed name, coordinates, country, time zone and duplicate flag."""
     return enrich_stations(table(spark, base_dir, "stations"), table(spark, base_dir, "places"),
                            table(spark, base_dir, "tz_zones"))
+
+
+# Reference SQL (DuckDB dialect) for the local-time and seasonal jobs.
+_LOCAL_CTE = f"""{ARCHIVE_CELLS_CTE}, {NEAREST_PLACE_CTE}, {ZONE_CTE},
+local AS (
+  SELECT b.file_name, b.line_no, b.col_no, b.station_id, z.tz, b.ts_utc,
+         CAST(timezone(z.tz, timezone('UTC', b.ts_utc)) AS TIMESTAMP) AS ts_local, b.value,
+         co.country, trim(st.city, {ws_chars_sql()}) AS city
+  FROM bound b JOIN zone_of z USING (station_id)
+  LEFT JOIN country_of co USING (station_id)
+  JOIN stations st USING (station_id)
+  WHERE b.measure = 'temperature' AND b.value IS NOT NULL
+),
+means AS (
+  SELECT country, city, station_id, year(ts_local) AS year,
+         CASE WHEN month(ts_local) BETWEEN 6 AND 9 THEN 'summer' ELSE 'winter' END AS season,
+         count(*) AS readings, avg(value) AS mean
+  FROM local
+  WHERE country IS NOT NULL AND hour(ts_local) BETWEEN 12 AND 15
+    AND (month(ts_local) BETWEEN 6 AND 9 OR month(ts_local) BETWEEN 1 AND 4)
+  GROUP BY ALL
+),
+gaps AS (
+  SELECT country, city, station_id, year,
+         max(mean) FILTER (WHERE season = 'summer') AS summer,
+         max(mean) FILTER (WHERE season = 'winter') AS winter,
+         abs(max(mean) FILTER (WHERE season = 'summer')
+             - max(mean) FILTER (WHERE season = 'winter')) AS gap
+  FROM means GROUP BY ALL
+  HAVING count(*) FILTER (WHERE season = 'summer') > 0
+     AND count(*) FILTER (WHERE season = 'winter') > 0
+),
+prev AS (
+  SELECT country, station_id,
+         row_number() OVER (PARTITION BY country ORDER BY gap DESC, city) AS prev_rank
+  FROM gaps WHERE year = {DEFAULT_YEAR - 1}
+),
+ranking AS (
+  SELECT g.country,
+         CAST(row_number() OVER (PARTITION BY g.country ORDER BY g.gap DESC, g.city) AS INTEGER)
+           AS rank,
+         g.city, g.gap, CAST(p.prev_rank AS INTEGER) AS prev_rank
+  FROM gaps g JOIN prev p USING (country, station_id) WHERE g.year = {DEFAULT_YEAR}
+)"""
+
+LOCAL_TIME_OBSERVATIONS_SQL = f"""WITH {_LOCAL_CTE}
+SELECT file_name, line_no, col_no, station_id, tz, ts_utc, ts_local, value FROM local"""
+
+LOCAL_DAILY_EXTREMES_SQL = f"""WITH {_LOCAL_CTE}
+SELECT station_id, CAST(ts_local AS DATE) AS local_date, count(*) AS readings,
+       min(value) AS min, max(value) AS max, avg(value) AS mean
+FROM local GROUP BY 1, 2"""
+
+DIURNAL_PROFILE_SQL = f"""WITH {_LOCAL_CTE}
+SELECT country, month(ts_local) AS month, hour(ts_local) AS hour, count(*) AS readings,
+       avg(value) AS mean
+FROM local WHERE country IS NOT NULL GROUP BY 1, 2, 3"""
+
+SEASONAL_MEANS_SQL = f"WITH {_LOCAL_CTE} SELECT * FROM means"
+
+SEASONAL_GAPS_SQL = f"WITH {_LOCAL_CTE} SELECT * FROM gaps"
+
+SEASONAL_GAP_RANKING_SQL = f"WITH {_LOCAL_CTE} SELECT * FROM ranking"
+
+SEASONAL_GAP_TOP3_SQL = f"WITH {_LOCAL_CTE} SELECT * FROM ranking WHERE rank <= 3"
+
+GAP_RANK_MOVEMENT_SQL = f"""WITH {_LOCAL_CTE},
+ranked AS (
+  SELECT country, city, station_id, year,
+         row_number() OVER (PARTITION BY country, year ORDER BY gap DESC, city) AS rank
+  FROM gaps
+)
+SELECT c.country, c.city, c.station_id, c.year, CAST(c.rank AS INTEGER) AS rank,
+       CAST(p.rank AS INTEGER) AS prev_rank, CAST(p.rank - c.rank AS INTEGER) AS moved
+FROM ranked c JOIN ranked p ON p.station_id = c.station_id AND p.year = c.year - 1"""
+
+STATION_UTC_OFFSETS_SQL = f"""WITH {ZONE_CTE},
+t AS (SELECT station_id, tz,
+             CAST(timezone(tz, timezone('UTC', TIMESTAMP '{DEFAULT_OFFSET_INSTANT}')) AS TIMESTAMP)
+               AS local_time
+      FROM zone_of)
+SELECT station_id, tz, local_time,
+       CAST(trunc(date_diff('minute', TIMESTAMP '{DEFAULT_OFFSET_INSTANT}', local_time) / 60)
+            AS INTEGER) AS offset_hours
+FROM t"""
