@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.parsing import trim_ws
 from stratus.operators import clear_sky
-from stratus.plans.archive import ARCHIVE_CELLS_CTE
+from stratus.plans.archive import ARCHIVE_CELLS_CTE, ws_chars_sql
 from stratus.plans.common import bound_readings, table
 from stratus.plans.geo import NEAREST_PLACE_CTE
 from stratus.sources import archive
@@ -115,3 +115,15 @@ SELECT co.country, year(b.ts_utc) AS year, month(b.ts_utc) AS month, count(*) AS
        sum(CASE WHEN b.cell = 'sky is clear' THEN 1 ELSE 0 END) / count(*) AS share
 FROM bound b LEFT JOIN country_of co USING (station_id)
 WHERE b.measure = 'weather_description' GROUP BY 1, 2, 3"""
+
+TOP_DESCRIPTIONS_PER_COUNTRY_SQL = f"""WITH {ARCHIVE_CELLS_CTE}, {NEAREST_PLACE_CTE},
+c AS (
+  SELECT co.country, b.cell AS description, count(*) AS rows
+  FROM bound b LEFT JOIN country_of co USING (station_id)
+  WHERE b.measure = 'weather_description' AND b.cell IS NOT NULL
+    AND trim(b.cell, {ws_chars_sql()}) <> ''
+  GROUP BY 1, 2
+),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY country ORDER BY rows DESC, description)
+                     AS INTEGER) AS rank FROM c)
+SELECT country, rank, description, rows FROM r WHERE rank <= 5"""
