@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.plans.clear_sky import clear_cities_by_year
-from stratus.plans.monthly import country_monthly_stats_all_measures
-from stratus.plans.seasonal import DEFAULT_YEAR, seasonal_gap_ranking
+from stratus.plans.monthly import (
+    COUNTRY_MONTHLY_STATS_ALL_MEASURES_SQL,
+    country_monthly_stats_all_measures,
+)
+from stratus.plans.seasonal import DEFAULT_YEAR, SEASONAL_GAP_RANKING_SQL, seasonal_gap_ranking
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -52,3 +55,17 @@ def export_documents(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEA
         F.to_json(F.struct(F.concat(F.col("country"), F.lit(" ; "), F.col("city")).alias("ID"),
                            pair.alias("value")), _KEEP_NULLS).alias("document"))
     return q1.unionByName(q2).unionByName(q3)
+
+
+# Reference SQL (DuckDB dialect) for the saved forms.
+MONTHLY_STATS_EXPORT_SQL = f"""WITH s AS ({COUNTRY_MONTHLY_STATS_ALL_MEASURES_SQL})
+SELECT measure,
+       coalesce(country, 'null') || ' ' || lpad(CAST(year AS VARCHAR), 4, '0') || '-'
+         || lpad(CAST(month AS VARCHAR), 2, '0') AS ID,
+       MAP {{'avg': avg, 'max': max, 'min': min, 'std': std}} AS value
+FROM s"""
+
+GAP_RANKING_EXPORT_SQL = f"""WITH r AS ({SEASONAL_GAP_RANKING_SQL})
+SELECT country, country || ' ; ' || city AS ID,
+       {{'_1': gap, '_2': CAST(prev_rank - 1 AS BIGINT)}} AS value, rank
+FROM r"""

@@ -9,9 +9,11 @@ from stratus.functions.parsing import NUMERIC_MEASURES, trim_ws
 from stratus.functions.timefns import hour_start
 from stratus.operators import stats
 from stratus.operators.joins import join_dimension
+from stratus.plans.archive import ARCHIVE_CELLS_CTE, ws_chars_sql
 from stratus.plans.common import bound_readings, station_dim, table
-from stratus.plans.feed import feed_ingest, feed_latest_values
-from stratus.plans.series import bound_panel
+from stratus.plans.feed import FEED_CHECKED_CTE, feed_ingest, feed_latest_values
+from stratus.plans.geo import NEAREST_PLACE_CTE
+from stratus.plans.series import PANEL_CTE, bound_panel
 
 
 def archive_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,3 +75,52 @@ def station_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     out = stations.join(archive_times, "station_id", "left").join(feed_times, "station_id", "left")
     return out.select("station_id", "archive_first", "archive_last", "feed_first", "feed_last",
                       F.coalesce("feed_messages", F.lit(0)).cast("long").alias("feed_messages"))
+
+
+# Reference SQL (DuckDB dialect) for the unified series.
+_UNIFIED_CTE = f"""{PANEL_CTE}, {FEED_CHECKED_CTE},
+archive_part AS (
+  SELECT station_id, m.measure, date_trunc('hour', ts_utc) AS hour_start, m.value,
+         CAST(1 AS BIGINT) AS readings, 'archive' AS source
+  FROM bound_panel,
+       unnest([{{'measure': 'temperature', 'value': temperature}},
+               {{'measure': 'pressure', 'value': pressure}},
+               {{'measure': 'humidity', 'value': humidity}}]) AS t(m)
+  WHERE m.value IS NOT NULL
+),
+feed_part AS (
+  SELECT station_id, measure, date_trunc('hour', observed_at) AS hour_start,
+         avg(value) AS value, count(*) AS readings, 'feed' AS source
+  FROM latest WHERE measure <> 'weather_description' GROUP BY 1, 2, 3
+),
+unified AS (
+  SELECT * FROM archive_part
+  UNION ALL
+  SELECT f.* FROM feed_part f
+  WHERE NOT EXISTS (SELECT 1 FROM archive_part a WHERE a.station_id = f.station_id
+                    AND a.measure = f.measure AND a.hour_start = f.hour_start)
+)"""
+
+UNIFIED_HOURLY_OBSERVATIONS_SQL = f"WITH {_UNIFIED_CTE} SELECT * FROM unified"
+
+CONTINUOUS_COUNTRY_MONTHLY_STATS_SQL = f"""WITH {_UNIFIED_CTE}, {NEAREST_PLACE_CTE}
+SELECT u.measure, co.country, year(hour_start) AS year, month(hour_start) AS month,
+       count(*) AS hours, min(value) AS min, max(value) AS max, avg(value) AS avg,
+       stddev_samp(value) AS std
+FROM unified u LEFT JOIN country_of co USING (station_id) GROUP BY ALL"""
+
+STATION_ACTIVITY_SQL = f"""WITH {ARCHIVE_CELLS_CTE}, {FEED_CHECKED_CTE},
+a AS (
+  SELECT station_id, min(ts_utc) AS archive_first, max(ts_utc) AS archive_last FROM bound
+  WHERE (measure = 'weather_description' AND trim(cell, {ws_chars_sql()}) <> '')
+     OR (measure <> 'weather_description' AND value IS NOT NULL)
+  GROUP BY 1
+),
+f AS (
+  SELECT station_id, min(observed_at) AS feed_first, max(observed_at) AS feed_last,
+         count(DISTINCT msg_id) AS feed_messages
+  FROM valid GROUP BY 1
+)
+SELECT s.station_id, a.archive_first, a.archive_last, f.feed_first, f.feed_last,
+       coalesce(f.feed_messages, 0) AS feed_messages
+FROM stations s LEFT JOIN a USING (station_id) LEFT JOIN f USING (station_id)"""

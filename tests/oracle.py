@@ -24,7 +24,17 @@ def duckdb_result(base_dir: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
+def _as_mapping(v):
+    """Spark rows (structs) and DuckDB structs or maps as plain dicts."""
+    if hasattr(v, "asDict"):
+        return v.asDict()
+    if isinstance(v, dict) and set(v) == {"key", "value"} and isinstance(v["key"], list):
+        return dict(zip(v["key"], v["value"]))
+    return v
+
+
 def _exact(v):
+    v = _as_mapping(v)
     if v is None or isinstance(v, (bool, int, str)):
         return v
     if isinstance(v, (float, decimal.Decimal)):
@@ -41,6 +51,7 @@ def _exact(v):
 
 
 def _floats(v, out):
+    v = _as_mapping(v)
     if isinstance(v, bool) or v is None:
         return
     if isinstance(v, (float, decimal.Decimal)):
