@@ -9,7 +9,7 @@ from oracle import diff
 from stratus.functions.keys import split_monthly_key, split_ranking_key
 from stratus.plans import exports, monthly, seasonal
 from stratus.sources.files import read_archive_files
-from stratus.sources.views import register_views
+from stratus.plans.views import register_views
 
 
 def test_archive_files_round_trip_with_line_numbers(spark, data_root, scratch):
