@@ -8,7 +8,7 @@ country group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.parsing import NUMERIC_MEASURES, cleaned_value, within_limits
@@ -75,11 +75,13 @@ def country_stats_rollup(spark: SparkSession, base_dir: str,
 def year_over_year_monthly_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each country-month mean against the same month a year earlier, per measure."""
     monthly = country_monthly_stats_all_measures(spark, base_dir)
-    # Null countries are a group of their own, so match them with a null-safe key.
-    keyed = monthly.withColumn("_c", F.coalesce(F.col("country"), F.lit("\u0000null")))
-    prev = keyed.select("measure", "_c", (F.col("year") + 1).alias("year"), "month",
-                        F.col("avg").alias("prev_avg"))
-    joined = keyed.join(prev, ["measure", "_c", "year", "month"])
+    # One pass: within each measure, country (NULL is a group of its own) and
+    # calendar month, the previous row by year is the same month a year
+    # earlier when its year is one less.
+    history = Window.partitionBy("measure", "country", "month").orderBy("year")
+    with_prev = monthly.withColumn("_prev_year", F.lag("year").over(history)).withColumn(
+        "prev_avg", F.lag("avg").over(history))
+    joined = with_prev.where(F.col("_prev_year") == F.col("year") - 1)
     return joined.select("measure", "country", "year", "month", "avg", "prev_avg",
                          (F.col("avg") - F.col("prev_avg")).alias("change"))
 

@@ -79,9 +79,10 @@ def seasonal_means_of(cells: DataFrame) -> DataFrame:
     lo, hi = AFTERNOON_HOURS
     afternoon = cells.where(F.hour("ts_local").between(lo, hi)).withColumn(
         "season", _season(F.col("ts_local"))).where(F.col("season").isNotNull())
-    return afternoon.groupBy("country", "station_id", F.year("ts_local").cast("int").alias("year"),
-                             "season").agg(
-        F.first("station_city").alias("city"),
+    # The station's name depends on its id alone, so grouping by it costs
+    # nothing and keeps the aggregation hash-based.
+    return afternoon.groupBy("country", F.col("station_city").alias("city"), "station_id",
+                             F.year("ts_local").cast("int").alias("year"), "season").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("value").alias("mean")).select(
         "country", "city", "station_id", "year", "season", "readings", "mean")
 
@@ -111,13 +112,22 @@ def _gap_rank(df: DataFrame, name: str = "rank") -> F.Column:
 
 
 def ranking_of(gaps: DataFrame, year: int) -> DataFrame:
-    """The ranking of ``year`` with previous-year positions, from seasonal gaps."""
-    prev = gaps.where(F.col("year") == year - 1).select(
-        "country", "city", "station_id", "gap")
-    prev = prev.select("country", "station_id", _gap_rank(prev, "prev_rank"))
-    cur = gaps.where(F.col("year") == year).select("country", "city", "station_id", "gap")
-    both = cur.join(prev, ["country", "station_id"])
-    return both.select("country", _gap_rank(both), "city", "gap", "prev_rank")
+    """The ranking of ``year`` with previous-year positions, from seasonal gaps.
+
+    Both years are ranked in one pass over the (small) gaps table: positions
+    within each country and year, the previous-year position carried to the
+    station's current row by a window, then the current rank among stations
+    having both years.
+    """
+    both_years = gaps.where(F.col("year").isin(year - 1, year)).select(
+        "country", "city", "station_id", "year", "gap")
+    by_year = Window.partitionBy("country", "year").orderBy(F.desc("gap"), F.asc("city"))
+    per_station = Window.partitionBy("country", "station_id")
+    ranked = both_years.withColumn("_pos", F.row_number().over(by_year)).withColumn(
+        "prev_rank", F.max(F.when(F.col("year") == year - 1, F.col("_pos"))).over(per_station)
+        .cast("int"))
+    cur = ranked.where((F.col("year") == year) & F.col("prev_rank").isNotNull())
+    return cur.select("country", _gap_rank(cur), "city", "gap", "prev_rank")
 
 
 def seasonal_gap_ranking(spark: SparkSession, base_dir: str,
@@ -180,9 +190,10 @@ def gap_rank_movement(spark: SparkSession, base_dir: str) -> DataFrame:
     order = Window.partitionBy("country", "year").orderBy(F.desc("gap"), F.asc("city"))
     ranked = gaps.select("country", "city", "station_id", "year",
                          F.row_number().over(order).cast("int").alias("rank"))
-    prev = ranked.select("station_id", (F.col("year") + 1).alias("year"),
-                         F.col("rank").alias("prev_rank"))
-    moved = ranked.join(prev, ["station_id", "year"])
+    history = Window.partitionBy("station_id").orderBy("year")
+    ranked = ranked.withColumn("_prev_year", F.lag("year").over(history)).withColumn(
+        "prev_rank", F.lag("rank").over(history))
+    moved = ranked.where(F.col("_prev_year") == F.col("year") - 1)
     return moved.select("country", "city", "station_id", "year", "rank", "prev_rank",
                         (F.col("prev_rank") - F.col("rank")).cast("int").alias("moved"))
 

@@ -39,10 +39,17 @@ def feed_hourly(latest: DataFrame) -> DataFrame:
 
 
 def unify(archive_part: DataFrame, feed_part: DataFrame) -> DataFrame:
-    """Archive rows win; feed rows fill the hours the archive lacks."""
+    """Archive rows win; feed rows fill the hours the archive lacks.
+
+    Both parts are read once: they are unioned with a priority and each
+    station, measure and hour keeps its highest-priority row.
+    """
     keys = ["station_id", "measure", "hour_start"]
-    fill = feed_part.join(archive_part.select(*keys), keys, "left_anti")
-    return archive_part.unionByName(fill.select(*archive_part.columns))
+    cols = ["value", "readings", "source"]
+    both = archive_part.withColumn("_prio", F.lit(0)).unionByName(
+        feed_part.select(*keys, *cols).withColumn("_prio", F.lit(1)))
+    best = both.groupBy(*keys).agg(F.min_by(F.struct(*cols), F.col("_prio")).alias("_row"))
+    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def unified_hourly_observations(spark: SparkSession, base_dir: str) -> DataFrame:
