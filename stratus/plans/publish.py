@@ -82,9 +82,6 @@ def build_unified_store(spark: SparkSession, base_dir: str, out: str) -> None:
     writers.write_store(unified, out, ["measure", "month"])
 
 
-LATEST_KEY = ["station_id", "measure", "observed_at"]
-
-
 def merge_latest_values(increment: DataFrame, store: str) -> None:
     """Upsert valid feed messages into the keyed store (partitioned by measure and day).
 
