@@ -114,3 +114,26 @@ def test_forecast_is_no_worse_than_persistence(spark, base):
     test = feats[feats["target_hour"] >= cut]
     persistence = (test["now"] - test["label"]).abs().mean()
     assert scored["error"].abs().mean() <= persistence * 1.05
+
+
+def test_spatial_outliers_match_brute_force(spark, base):
+    from stratus.plans.geo import nearby_stations
+
+    temps = series.bound_panel(spark, base).where("temperature IS NOT NULL").select(
+        "station_id", "ts_utc", "temperature").toPandas()
+    value = {(r.station_id, r.ts_utc): r.temperature for r in temps.itertuples()}
+    nbrs = {}
+    for r in nearby_stations(spark, base).collect():
+        nbrs.setdefault(r.station_id, []).append(r.neighbour_id)
+    want = set()
+    for (sid, ts), v in value.items():
+        vals = sorted(value[(n, ts)] for n in nbrs.get(sid, []) if (n, ts) in value)
+        if len(vals) < 3:
+            continue
+        mid = len(vals) // 2
+        med = vals[mid] if len(vals) % 2 else (vals[mid - 1] + vals[mid]) / 2
+        if abs(v - med) > 15:
+            want.add((sid, ts, len(vals)))
+    got = {(r.station_id, r.ts_utc, r.neighbours)
+           for r in series.spatial_outliers(spark, base).collect()}
+    assert got == want
