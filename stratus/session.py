@@ -9,10 +9,10 @@ checkpoints and streaming state.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job relies on. Adaptive execution re-plans joins from
 # runtime sizes, splits skewed shuffle partitions and coalesces small ones.
@@ -28,6 +28,7 @@ DEFAULT_CONF = {
     # large inputs are split by maxPartitionBytes either way.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -82,27 +83,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty folder for one run of a job under the checkpoint root."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        import uuid
+    """A new path for one run of a job under the checkpoint root.
 
-        return f"{root}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    The folder itself is created by whichever job writes to it, on the file
+    system that the path names.
+    """
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialise(df):
+def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
-    The rows are cached while the checkpoint is written, so the plan runs once
-    rather than once for the action and again for the write; afterwards the
-    checkpoint files are the durable copy, which survives a lost executor.
+    The files survive a lost executor. Spark's context cleaner deletes them
+    once nothing refers to the result any more
+    (``spark.cleaner.referenceTracking.cleanCheckpoints``).
     """
     checkpoint_root(df.sparkSession)
-    cached = df.persist()
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return saved
+    return df.checkpoint(eager=True)
