@@ -37,7 +37,7 @@ from stratus.llm.words import (
     window_hashes,
 )
 from stratus.operators.graph import component_stars
-from stratus.operators.joins import join_dimension
+from stratus.operators.joins import join_dimension, sized_broadcast
 from stratus.session import materialise
 
 SHINGLE_WORDS = 5
@@ -274,6 +274,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each group of near duplicates, that with the smallest id, as it was.
+
+    Rows that share an id stay or go together; rows without an id stay.
+    """
+    dropped = near_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(id_col).distinct()
+    return docs.join(sized_broadcast(dropped), id_col, "left_anti").select(docs.columns)
+
+
 def _families(classes: DataFrame) -> DataFrame:
     """(id, family) of the classes that share a band value, directly or by a chain."""
     bands = classes.select("id", F.explode("bands").alias("band"))
