@@ -7,14 +7,14 @@ into memory and gets any sequence without copying or parsing. A second file
 per shard says where each document lies.
 
 Texts are encoded with the ``tokenizers`` library. Its time goes into the same
-words again and again, so a text is cut at blanks, where the tokenizer's own
-split pattern always cuts too, and each distinct piece is encoded once.
+words again and again, so a text is cut at blanks, line breaks, commas and full
+stops, where the tokenizer's own split pattern always cuts too, and each
+distinct piece is encoded once.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.llm.words import slices
+from stratus.llm.words import hash_spans, slices, text_buffer
 from stratus.session import materialise, run_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -37,14 +37,36 @@ SEQUENCE, BATCH = 2048, 256
 #: Id that ends every document.
 END_ID = 2
 #: Distinct pieces remembered by a worker.
-PIECES = 400_000
+PIECES = 500_000
 
-# A blank with white space, or nothing more, on both sides may lie inside a pre-token.
-_UNSURE_BLANK = re.compile(r"\s (?=\s|\Z)")
+_CODES = np.arange(256)
+#: ASCII characters that are surely not white space, and the letters and digits among them.
+_SIGN = (_CODES > 32) & (_CODES < 127)
+_LETTER = np.array([chr(code).isalnum() and code < 128 for code in range(256)])
+#: First bytes of characters that are never white space.
+_SOLID_LEAD = (_CODES >= 0xC3) & (_CODES < 0xE0) | (_CODES >= 0xE4)
+
+
+def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 texts where pre-tokens always begin; every filled text's start is one.
+
+    These are blanks with something solid on either side, both ends of a line
+    break between solid characters, and commas and full stops after a letter.
+    """
+    around = np.concatenate([[10, 10], data, [10]]).astype(np.uint8)
+    before, after, last_but_one = around[1:-2], around[3:], around[:-3]
+    solid_before = _SIGN[before] | (before >= 128) & (last_but_one >= 0xC3) & (last_but_one < 0xE0)
+    solid_after = _SIGN[after] | _SOLID_LEAD[after]
+    is_break = (data == 10) & solid_before & solid_after
+    cut = (data == 32) & (solid_before | solid_after) | is_break
+    cut |= ((data == 44) | (data == 46)) & _LETTER[before]
+    cut[1:] |= is_break[:-1]
+    cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
+    return np.flatnonzero(cut)
 
 
 class PieceEncoder:
-    """Encodes texts without special tokens, remembering the pieces between blanks."""
+    """Encodes texts without special tokens, remembering the pieces that they are cut into."""
 
     def __init__(self, vocabulary: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
@@ -55,40 +77,40 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.ids, self.starts, self.counts = [np.zeros(0, np.uint32)], [], []
-        self.size = 0
-
-    def _learn(self, pieces: list[str]) -> None:
-        found = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
-        for piece, encoding in zip(pieces, found, strict=True):
-            ids = encoding.ids
-            self.places[piece] = len(self.starts)
-            self.starts.append(self.size)
-            self.counts.append(len(ids))
-            self.ids.append(np.array(ids, dtype=np.uint32))
-            self.size += len(ids)
-        self.ids = [np.concatenate(self.ids)]
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self.keys = np.zeros(0, np.uint64)  # sorted hashes of the known pieces
+        self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        new = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(counts.sum()))
+        places = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, places, keys)
+        self.starts = np.insert(self.starts, places, len(self.ids) + np.cumsum(counts) - counts)
+        self.counts = np.insert(self.counts, places, counts)
+        self.ids = np.concatenate([self.ids, new])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, one text after another, and each text's bounds in them."""
-        if len(self.places) > PIECES:
+        data, offsets = text_buffer(texts)
+        if not len(data):
+            return np.zeros(0, np.uint32), offsets
+        if len(self.keys) > PIECES:
             self.forget()
-        # Cut before every blank; a text with unsure ones stays in one piece.
-        pieces = [
-            [text] if "\0" in text or _UNSURE_BLANK.search(text)
-            else text.replace(" ", "\0 ").split("\0") for text in texts]
-        flat = list(chain.from_iterable(pieces))
-        new = set(flat).difference(self.places)
-        if new:
-            self._learn(sorted(new))
-        places = np.fromiter(map(self.places.__getitem__, flat), dtype=np.int64, count=len(flat))
-        counts = np.array(self.counts, dtype=np.int64)[places]
-        ends = np.cumsum(counts)
-        begins = np.array(self.starts, dtype=np.int64)[places] - (ends - counts)
-        ids = self.ids[0][np.repeat(begins, counts) + np.arange(ends[-1] if len(ends) else 0)]
-        last = np.cumsum([len(own) for own in pieces])
-        return ids, np.concatenate([[0], ends[last - 1]]) if len(texts) else np.zeros(1, np.int64)
+        starts = cuts(data, offsets)
+        ends = np.append(starts[1:], len(data))
+        keys, examples, places = np.unique(
+            hash_spans(data, starts, ends), return_index=True, return_inverse=True)
+        new = ~np.isin(keys, self.keys, assume_unique=True)
+        if new.any():
+            self._learn(keys[new], [
+                data[starts[at] : ends[at]].tobytes().decode() for at in examples[new].tolist()])
+        known = np.searchsorted(self.keys, keys)[places]
+        counts = self.counts[known]
+        last = np.cumsum(counts)
+        ids = self.ids[np.repeat(self.starts[known] - (last - counts), counts) + np.arange(last[-1])]
+        return ids, np.concatenate([[0], last])[np.searchsorted(starts, offsets)]
 
 
 @lru_cache(maxsize=1)
@@ -178,8 +200,7 @@ def _writer(folder: str, vocabulary, wide: bool):
             sequences = SequenceWriter(tokens_sink, wide)
             for batch in batches:
                 for part in slices(batch, "text"):
-                    texts = [text or "" for text in part.column("text").to_pylist()]
-                    ids, bounds = _encoder(vocabulary.value).encode(texts)
+                    ids, bounds = _encoder(vocabulary.value).encode(part.column("text"))
                     ids = np.insert(ids, bounds[1:], END_ID)
                     lengths = np.diff(bounds) + 1
                     sequences.add(ids)

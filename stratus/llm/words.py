@@ -51,7 +51,7 @@ NOT_SPACE = _table(_is_not_space)
 _BYTE_VALUES = np.random.default_rng(20011).integers(
     1, 1 << 63, size=256, dtype=np.uint64
 ) * np.uint64(2) + np.uint64(1)
-_BYTE_VALUES = _BYTE_VALUES[[_lower(byte) for byte in range(256)]]
+_LOWER_VALUES = _BYTE_VALUES[[_lower(byte) for byte in range(256)]]
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -108,55 +108,60 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[start:end], offsets - start
 
 
-def _hash_piece(data: np.ndarray, inside: np.ndarray, starts: np.ndarray, ends: np.ndarray):
-    """Hashes of the words ``starts[i]:ends[i]`` of a short run of bytes."""
-    sums = np.empty(len(data) + 1, dtype=np.uint64)
-    sums[0] = 0
-    np.cumsum(_BYTE_VALUES[data] * _POWERS[: len(data)], out=sums[1:])
-    return (sums[ends] - sums[starts]) * _INVERSES[starts]
+def hash_spans(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False
+) -> np.ndarray:
+    """Hashes of the bytes ``starts[i]:ends[i]``, ascending spans that don't overlap.
 
-
-def hash_words(column: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Hash every word of every text; ``word_bytes`` says which bytes form words."""
-    data, offsets = text_buffer(column)
-    if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-    inside = word_bytes[data]
-    cut = np.zeros(len(data) + 1, dtype=bool)  # a text begins here
-    cut[offsets] = True
-    starts_here = inside.copy()
-    starts_here[1:] &= ~inside[:-1] | cut[1:-1]
-    ends_here = inside.copy()
-    ends_here[:-1] &= ~inside[1:] | cut[1:-1]
-    starts = np.flatnonzero(starts_here)
-    ends = np.flatnonzero(ends_here) + 1
+    With ``lower``, A-Z count as a-z.
+    """
+    values = _LOWER_VALUES if lower else _BYTE_VALUES
     hashes = np.empty(len(starts), dtype=np.uint64)
     first = 0
     while first < len(starts):
         begin = starts[first]
         last = int(np.searchsorted(ends, begin + PIECE, side="right"))
-        if last == first:  # one word longer than a piece
-            hashes[first] = _hash_long_word(data[begin : ends[first]])
+        if last <= first:  # one span longer than a piece
+            hashes[first] = _hash_long_span(data[begin : ends[first]], values)
             first += 1
             continue
-        end = ends[last - 1]
-        hashes[first:last] = _hash_piece(
-            data[begin:end], inside, starts[first:last] - begin, ends[first:last] - begin
-        )
+        part = data[begin : ends[last - 1]]
+        sums = np.empty(len(part) + 1, dtype=np.uint64)
+        sums[0] = 0
+        np.cumsum(values[part] * _POWERS[: len(part)], out=sums[1:])
+        own = starts[first:last] - begin
+        hashes[first:last] = (sums[ends[first:last] - begin] - sums[own]) * _INVERSES[own]
         first = last
-    return Words(mix(hashes), np.searchsorted(starts, offsets))
+    return mix(hashes)
 
 
-def _hash_long_word(data: np.ndarray) -> int:
+def _hash_long_span(data: np.ndarray, values: np.ndarray) -> np.uint64:
     total, scale = 0, 1
     for at in range(0, len(data), PIECE):
         part = data[at : at + PIECE]
-        value = int((_BYTE_VALUES[part] * _POWERS[: len(part)]).sum(dtype=np.uint64))
+        value = int((values[part] * _POWERS[: len(part)]).sum(dtype=np.uint64))
         total = (total + value * scale) % (1 << 64)
         scale = scale * pow(_BASE, PIECE, 1 << 64) % (1 << 64)
     return np.uint64(total)
 
 
+def hash_words(column: pa.Array, word_bytes: np.ndarray) -> Words:
+    """Hash every word of every text; ``word_bytes`` says which bytes form words."""
+    data, offsets = text_buffer(column)
+    if not len(data):
+        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
+    inside = word_bytes[data]
+    cut = np.zeros(len(data) + 1, dtype=bool)  # a text begins here
+    cut[offsets] = True
+    starts_here = inside.copy()
+    starts_here[1:] &= ~inside[:-1] | cut[1:-1]
+    ends_here = inside.copy()
+    ends_here[:-1] &= ~inside[1:] | cut[1:-1]
+    starts = np.flatnonzero(starts_here)
+    ends = np.flatnonzero(ends_here) + 1
+    return Words(hash_spans(data, starts, ends, lower=True), np.searchsorted(starts, offsets))
+
+
 def window_hashes(words: Words, width: int) -> Words:
     """Hash every run of ``width`` words within a text.
 
