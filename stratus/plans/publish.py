@@ -92,10 +92,7 @@ def merge_latest_values(increment: DataFrame, store: str) -> None:
     spark = increment.sparkSession
     inc = increment.withColumn("day", F.to_date("observed_at"))
     merged = inc
-    try:
-        existing = spark.read.parquet(store)
-    except Exception:  # an empty store: the increment is the whole store
-        existing = None
+    existing = writers.read_existing(spark, store)
     if existing is not None:
         touched = inc.select("measure", "day").distinct()
         old = existing.join(touched, ["measure", "day"], "left_semi")

@@ -10,12 +10,14 @@ import random
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import diff
 from stratus.operators import feed
 from stratus.plans import feed as feed_jobs
 from stratus.plans.quality import ingest_observations
+from stratus.sinks.writers import read_existing
 from stratus.sources.tables import SCHEMAS
 from stratus.streaming import archive as archive_stream
 from stratus.streaming import feed as feed_stream
@@ -100,7 +102,8 @@ def test_streaming_ingest_resumes_without_loss_or_duplicates(spark, data_root, s
     parts = _split_readings(data_root, staged, 3)
     stations = spark.read.parquet(f"{data_root}/sf0.01/stations.parquet")
     out = f"{scratch}/run"
-    for i, part in enumerate(parts):
+    # The newest part comes first and the oldest last, with a stop after each.
+    for i, part in enumerate(reversed(parts)):
         os.link(part, f"{src}/part-{i:03d}.parquet")
         q = feed_stream.run_feed_ingest(feed_stream.read_stream(spark, scratch, "readings"),
                                         stations, f"{out}/store", f"{out}/quarantine",
@@ -153,3 +156,31 @@ def test_archive_ingest_processes_each_file_once(spark, data_root, scratch):
     got = archive_stream.read_archive_store(spark, folder)
     want = ingest_observations(spark, f"{data_root}/sf0.001")
     assert not diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_archive_file_split_over_batches_and_repeated(spark, scratch):
+    """Lines made up for the test: the header comes last, and every line comes twice."""
+    lines = [(1, "datetime,Aville,Btown"), (2, "2016-01-01 00:00:00,280.1,281.2"),
+             (3, "2016-01-01 01:00:00,280.3,281.4")]
+    src, folder = f"{scratch}/wide_lines.parquet", f"{scratch}/out"
+    os.makedirs(src)
+    for number, part in enumerate([lines[2:], lines[1:2] * 2, lines[:1], lines]):
+        pq.write_table(pa.table({
+            "file_name": ["temperature_0.csv"] * len(part),
+            "line_no": pa.array([no for no, _ in part], pa.int64()),
+            "line": [text for _, text in part]}), f"{src}/{number}.parquet")
+        stream = feed_stream.read_stream(spark, scratch, "wide_lines")
+        archive_stream.run_archive_ingest(stream, folder, f"{folder}/checkpoint").awaitTermination()
+    got = archive_stream.read_archive_store(spark, folder)
+    assert sorted((r.line_no, r.city, r.value) for r in got.collect()) == [
+        (2, "Aville", 280.1), (2, "Btown", 281.2), (3, "Aville", 280.3), (3, "Btown", 281.4)]
+
+
+def test_unreadable_store_is_not_taken_for_an_empty_one(spark, scratch):
+    store = f"{scratch}/store"
+    os.makedirs(store)
+    assert read_existing(spark, f"{scratch}/none") is None
+    with open(f"{store}/part-0.parquet", "wb") as file:
+        file.write(b"corrupted for the test")
+    with pytest.raises(Exception):
+        read_existing(spark, store).count()

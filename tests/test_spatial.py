@@ -125,3 +125,12 @@ def test_nearest_on_real_tables_is_exact(spark, data_root, k):
     for sid, la, lo in pts:
         best = sorted((haversine((la, lo), (a, b)), pid) for pid, a, b in cands)[:k]
         assert [got[(sid, i + 1)] for i in range(k)] == [pid for _, pid in best]
+
+
+def test_components_of_a_long_shuffled_chain(spark):
+    order = list(range(3000))
+    random.Random(11).shuffle(order)
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    found = connected_components(spark.range(3001), edges).collect()
+    assert {r.component for r in found if r.id < 3000} == {0}
+    assert [r.component for r in found if r.id == 3000] == [3000]
