@@ -65,7 +65,9 @@ def decoder(ranks: bytes, pattern: str = SPLIT_PATTERN):
     def decode(lists: pa.Array) -> pa.Array:
         codec = _codec(ranks, pattern)
         return pa.array(
-            (None if ids is None else codec.decode_bytes(ids) for ids in lists.to_pylist()),
+            # One text at a time: a batch's ids as Python numbers would take much memory.
+            (codec.decode_bytes(ids.values.to_numpy().tolist()) if ids.is_valid else None
+             for ids in lists),
             pa.binary())
 
     return F.arrow_udf(decode, returnType=T.BinaryType()).asNondeterministic()
