@@ -80,19 +80,25 @@ def clear_streaks(daily: DataFrame, key: str = "city", rule: str = "by_ratio") -
 
     Runs are found with the gaps-and-islands pattern: for clear days in date
     order, ``day - row_number`` is constant along a run. Runs belong to the
-    year of their first day.
+    year of their first day. A later year that such a run reaches, and in which
+    no run begins, has a longest run of 0 days and no start.
     """
     clear = daily.where(F.col(rule)).select(key, "day")
     order = Window.partitionBy(key).orderBy("day")
     islands = clear.withColumn(
         "_grp", F.date_sub(F.col("day"), F.row_number().over(order).cast("int")))
     runs = islands.groupBy(key, "_grp").agg(
-        F.min("day").alias("start_day"), F.count(F.lit(1)).cast("int").alias("length"))
-    best = runs.groupBy(key, F.year("start_day").cast("int").alias("year")).agg(
-        F.max_by(F.struct("length", F.date_diff(F.lit("9999-12-31").cast("date"),
-                                                  F.col("start_day")).alias("_neg"),
-                          "start_day"),
-                 F.struct("length", F.date_diff(F.lit("9999-12-31").cast("date"),
-                                                  F.col("start_day")))).alias("_b"))
+        F.min("day").alias("start_day"), F.max("day").alias("end_day"),
+        F.count(F.lit(1)).cast("int").alias("length"))
+    reached = runs.select(key, "start_day", "length", F.explode(
+        F.sequence(F.year("start_day"), F.year("end_day"))).alias("year"))
+    begun = F.year("start_day") == F.col("year")
+    per_year = reached.select(
+        key, F.col("year").cast("int").alias("year"),
+        F.when(begun, F.col("length")).otherwise(0).alias("length"),
+        F.when(begun, F.col("start_day")).alias("start_day"))
+    best = per_year.groupBy(key, "year").agg(F.max_by(
+        F.struct("length", "start_day"),
+        F.struct("length", -F.unix_date("start_day"))).alias("_b"))
     return best.select(key, "year", F.col("_b.length").alias("longest"),
                        F.col("_b.start_day").alias("start_day"))

@@ -93,6 +93,25 @@ SELECT city, year(day) AS year, month(day) AS month, count(*) AS days,
        count(*) FILTER (WHERE by_hours) >= 15 AS passes_hours
 FROM flags GROUP BY 1, 2, 3"""
 
+CLEAR_DAY_STREAKS_SQL = f"""WITH {_DAILY_CTE},
+clear AS (
+  SELECT city, day,
+         day - CAST(row_number() OVER (PARTITION BY city ORDER BY day) AS INTEGER) AS grp
+  FROM flags WHERE by_ratio
+),
+runs AS (
+  SELECT city, min(day) AS start_day, CAST(count(*) AS INTEGER) AS length
+  FROM clear GROUP BY city, grp
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY city, year(start_day)
+                               ORDER BY length DESC, start_day) AS rn
+  FROM runs
+)
+SELECT y.city, y.year, coalesce(r.length, 0) AS longest, r.start_day
+FROM (SELECT DISTINCT city, year(day) AS year FROM clear) y
+LEFT JOIN ranked r ON r.city = y.city AND year(r.start_day) = y.year AND r.rn = 1"""
+
 
 def _qualifying_sql(rule: str) -> str:
     return f"""{_DAILY_CTE},

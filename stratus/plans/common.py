@@ -12,10 +12,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.parsing import NUMERIC_MEASURES
+from stratus.functions.parsing import NUMERIC_MEASURES, cleaned_value, within_limits
 from stratus.operators import binding
 from stratus.sources.tables import load_table
 
+#: Session setting that names a stored station dimension for jobs to join.
+STATION_DIMENSION = "stratus.stationDimension"
+
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return load_table(spark, base_dir, name)
@@ -23,7 +26,16 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def station_dim(spark: SparkSession, base_dir: str, country: bool = False,
                 tz: bool = False) -> DataFrame:
-    """station_id with trimmed ``station_city`` and optionally country and tz."""
+    """station_id with trimmed ``station_city`` and optionally country and tz.
+
+    Country and zone come from the stored dimension if the session setting
+    ``stratus.stationDimension`` names one, and are derived otherwise.
+    """
+    stored = spark.conf.get(STATION_DIMENSION, None)
+    if stored:
+        return spark.read.parquet(stored).select(
+            "station_id", F.col("city").alias("station_city"),
+            *["country"] * country, *["tz"] * tz)
     stations = table(spark, base_dir, "stations")
     places = table(spark, base_dir, "places") if country else None
     zones = table(spark, base_dir, "tz_zones") if tz else None
@@ -42,3 +54,17 @@ def bound_readings(spark: SparkSession, base_dir: str,
     if with_value:
         cells = cells.where(F.col("value").isNotNull())
     return cells
+
+
+def plausible(cells: DataFrame) -> DataFrame:
+    """Numeric cells with their decimal point repaired, where ``value`` is within the limits."""
+    return cells.withColumn("value", cleaned_value("cell", "measure")).where(
+        within_limits("value", "measure"))
+
+
+def clean_readings(spark: SparkSession, base_dir: str,
+                   measures: Iterable[str] = NUMERIC_MEASURES,
+                   lines: str = "wide_lines") -> DataFrame:
+    """Plausible archive values bound to stations, from the archive lines of one table."""
+    return plausible(binding.bound_cells(table(spark, base_dir, lines),
+                                         table(spark, base_dir, "stations"), list(measures)))

@@ -132,6 +132,27 @@ def feed_country_monthly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.monthly_stats(with_country, ["measure", "country"], ts="observed_at")
 
 
+def monthly_stats_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each country-month's feed statistics as known when the month closed, and today's.
+
+    The closing version knows the messages received before the next month
+    began, so a correction that came later leaves the older value in it.
+    """
+    valid = feed_ingest(spark, base_dir).where(F.col("measure").isin(*NUMERIC_MEASURES))
+    arrival = F.struct("received_at", "msg_id")
+    closes = F.add_months(F.trunc("observed_at", "month"), 1).cast("timestamp_ntz")
+    versions = valid.groupBy("station_id", "measure", "observed_at").agg(
+        F.max_by("value", F.when(F.col("received_at") < closes, arrival)).alias("closing"),
+        F.max_by("value", arrival).alias("final"))
+    dim = station_dim(spark, base_dir, country=True).select("station_id", "country")
+    rows = stats.with_year_month(join_dimension(versions, dim, "station_id", "left"), "observed_at")
+    keys = ["measure", "country", "year", "month"]
+    names = ["n", "min", "max", "avg", "std"]
+    return rows.groupBy(*keys).agg(*[
+        column.alias(f"{version}_{name}") for version in ("closing", "final")
+        for name, column in zip(names, stats.summary_aggs(version))])
+
+
 def feed_jump_alerts(spark: SparkSession, base_dir: str, jump: float = JUMP_KELVIN,
                      window_hours: float = JUMP_WINDOW_HOURS) -> DataFrame:
     """Temperatures more than ``jump`` K from the station's previous reading within the window."""
@@ -270,3 +291,20 @@ SELECT l.measure, co.country, year(l.observed_at) AS year, month(l.observed_at)
        stddev_samp(value) AS std
 FROM latest l LEFT JOIN country_of co USING (station_id)
 WHERE l.measure <> 'weather_description' GROUP BY ALL"""
+
+MONTHLY_STATS_REVISIONS_SQL = f"""WITH {FEED_CHECKED_CTE}, {NEAREST_PLACE_CTE},
+closing AS (
+  SELECT * FROM valid
+  WHERE received_at < date_trunc('month', observed_at) + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY station_id, measure, observed_at
+                             ORDER BY received_at DESC, msg_id DESC) = 1
+)
+SELECT l.measure, co.country, year(l.observed_at) AS year, month(l.observed_at) AS month,
+       count(c.value) AS closing_n, min(c.value) AS closing_min, max(c.value) AS closing_max,
+       avg(c.value) AS closing_avg, stddev_samp(c.value) AS closing_std,
+       count(*) AS final_n, min(l.value) AS final_min, max(l.value) AS final_max,
+       avg(l.value) AS final_avg, stddev_samp(l.value) AS final_std
+FROM latest l LEFT JOIN country_of co USING (station_id)
+LEFT JOIN closing c ON c.station_id = l.station_id AND c.measure = l.measure
+                   AND c.observed_at = l.observed_at
+WHERE l.measure <> 'weather_description' GROUP BY ALL"""

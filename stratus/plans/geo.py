@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.parsing import WHITESPACE, trim_ws
+from stratus.functions.parsing import WHITESPACE
 from stratus.operators import binding
 from stratus.operators.graph import connected_components
 from stratus.operators.spatial import nearest_neighbours, pairs_within
-from stratus.plans.common import table
+from stratus.plans.common import station_dim, table
+from stratus.session import run_folder
+from stratus.sinks.writers import write_store
 
 # Neighbour count and network link distance (km).
 NEIGHBOURS = 5
@@ -41,6 +43,20 @@ def enrich_stations(spark: SparkSession, base_dir: str) -> DataFrame:
                                    table(spark, base_dir, "tz_zones"))
 
 
+def store_station_dimension(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
+    """Write the station dimension to ``out``, in place of an earlier one, and read it back.
+
+    Jobs join it once the session setting ``stratus.stationDimension`` names ``out``.
+    """
+    write_store(enrich_stations(spark, base_dir), out, [])
+    return spark.read.parquet(out)
+
+
+def station_dimension_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The station dimension, stored in a new folder and read back."""
+    return store_station_dimension(spark, base_dir, run_folder(spark, "station-dimension"))
+
+
 def nearby_stations(spark: SparkSession, base_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """For every located station, its ``k`` nearest other stations."""
     pts = _located(spark, base_dir)
@@ -62,19 +78,16 @@ def station_network_components(spark: SparkSession, base_dir: str,
 
 def station_countries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Countries having stations, with station rows and distinct trimmed city names."""
-    stations = table(spark, base_dir, "stations")
-    countries = binding.nearest_place_country(stations, table(spark, base_dir, "places"))
-    named = stations.select("station_id", trim_ws("city").alias("city")).join(
-        countries.select("station_id", "country"), "station_id")
+    named = station_dim(spark, base_dir, country=True)
     return named.where(F.col("country").isNotNull()).groupBy("country").agg(
-        F.count(F.lit(1)).alias("stations"), F.countDistinct("city").alias("cities"))
+        F.count(F.lit(1)).alias("stations"), F.countDistinct("station_city").alias("cities"))
 
 
 def _ws_sql() -> str:
     return "(" + " || ".join(f"chr({ord(c)})" for c in WHITESPACE) + ")"
 
 
-def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return (f"2 * 6371.0088 * asin(least(1.0, sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)"
             f" + cos(radians({lat1})) * cos(radians({lat2}))"
             f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))))")
@@ -85,7 +98,7 @@ def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 NEAREST_PLACE_CTE = f"""
 nn AS (
   SELECT s.station_id, p.place_id, p.country,
-         {_haversine_sql('s.latitude', 's.longitude', 'p.latitude', 'p.longitude')} AS distance_km
+         {haversine_sql('s.latitude', 's.longitude', 'p.latitude', 'p.longitude')} AS distance_km
   FROM stations s, places p
   WHERE s.latitude IS NOT NULL AND s.longitude IS NOT NULL
 ),
@@ -112,7 +125,7 @@ NEARBY_STATIONS_SQL = f"""
 WITH located AS (SELECT * FROM stations WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
 pairs AS (
   SELECT a.station_id, b.station_id AS neighbour_id,
-         {_haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_km
+         {haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} AS distance_km
   FROM located a, located b WHERE a.station_id <> b.station_id
 ),
 ranked AS (

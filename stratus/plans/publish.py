@@ -6,6 +6,9 @@ returns what a caller needs to report (validation findings, counts).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from stratus.plans import archive as archive_jobs
 from stratus.plans.clear_sky import clear_cities_by_year
 from stratus.plans.common import table
 from stratus.plans.exports import export_documents, monthly_stats_export
+from stratus.plans.monthly import country_monthly_stats_decimal
 from stratus.plans.quality import clean_cells, dropped_line_counts, rejected_cells
 from stratus.plans.seasonal import DEFAULT_YEAR, gap_ranking_export
 from stratus.plans.unified import unified_hourly_observations
@@ -38,10 +42,19 @@ def publish_monthly_stats(spark: SparkSession, base_dir: str, out: str,
     missing = materialise(archive_jobs.missing_stations(spark, base_dir).where(
         F.col("measure").isin(*NUMERIC_MEASURES)))
     docs = monthly_stats_export(spark, base_dir)
-    writers.write_json_per_run(docs, out, run_id, by=["measure"])
+    writers.write_json_per_run(docs, out, run_id, "measure", ["ID"])
     return missing
 
 
+def publish_decimal_stats(spark: SparkSession, base_dir: str, out: str, run_id: str,
+                          measures: Iterable[str] = NUMERIC_MEASURES) -> None:
+    """Country-month statistics as decimals, one JSON Lines output per measure and run."""
+    results = [country_monthly_stats_decimal(spark, base_dir, measure).withColumn(
+        "measure", F.lit(measure)) for measure in measures]
+    writers.write_json_per_run(reduce(DataFrame.unionByName, results), out, run_id, "measure",
+                               ["country", "year", "month"])
+
+
 def publish_gap_ranking(spark: SparkSession, base_dir: str, out: str,
                         year: int = DEFAULT_YEAR) -> None:
     """One ranking per country, rows ordered by rank: ID and (gap, previous position)."""

@@ -9,24 +9,28 @@ from stratus.functions.parsing import NUMERIC_MEASURES, trim_ws
 from stratus.functions.timefns import hour_start
 from stratus.operators import stats
 from stratus.operators.joins import join_dimension
-from stratus.plans.archive import ARCHIVE_CELLS_CTE, ws_chars_sql
-from stratus.plans.common import bound_readings, station_dim, table
+from stratus.plans.archive import (
+    ARCHIVE_CELLS_CTE,
+    CLEANED_VALUE_SQL,
+    WITHIN_LIMITS_SQL,
+    ws_chars_sql,
+)
+from stratus.plans.common import bound_readings, clean_readings, station_dim, table
 from stratus.plans.feed import FEED_CHECKED_CTE, feed_ingest, feed_latest_values
 from stratus.plans.geo import NEAREST_PLACE_CTE
-from stratus.plans.series import PANEL_CTE, bound_panel
+
+
+def first_of_hour(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """One value per keys and UTC hour: the earliest, then the smallest file, line and column."""
+    order = F.struct("ts_utc", "file_name", "line_no", "col_no")
+    return cells.groupBy(*keys, hour_start("ts_utc").alias("hour_start")).agg(
+        F.min_by("value", order).alias("value"))
 
 
 def archive_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Archive part: bound panel values, one row per station, measure and hour."""
-    panel = bound_panel(spark, base_dir)
-    long = panel.select(
-        "station_id", "ts_utc",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"))
-                            for m in NUMERIC_MEASURES])).alias("m"))
-    return long.where(F.col("m.value").isNotNull()).select(
-        "station_id", F.col("m.measure").alias("measure"),
-        hour_start("ts_utc").alias("hour_start"), F.col("m.value").alias("value"),
-        F.lit(1).cast("long").alias("readings"), F.lit("archive").alias("source"))
+    """Archive part: plausible values, one row per station, measure and hour."""
+    return first_of_hour(clean_readings(spark, base_dir), ["station_id", "measure"]).select(
+        "*", F.lit(1).cast("long").alias("readings"), F.lit("archive").alias("source"))
 
 
 def feed_hourly(latest: DataFrame) -> DataFrame:
@@ -85,20 +89,26 @@ def station_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the unified series.
-_UNIFIED_CTE = f"""{PANEL_CTE}, {FEED_CHECKED_CTE},
-archive_part AS (
-  SELECT station_id, m.measure, date_trunc('hour', ts_utc) AS hour_start, m.value,
-         CAST(1 AS BIGINT) AS readings, 'archive' AS source
-  FROM bound_panel,
-       unnest([{{'measure': 'temperature', 'value': temperature}},
-               {{'measure': 'pressure', 'value': pressure}},
-               {{'measure': 'humidity', 'value': humidity}}]) AS t(m)
-  WHERE m.value IS NOT NULL
-),
+CLEAN_CELLS_SQL = f"""
+  SELECT * REPLACE (clean AS value) FROM (
+    SELECT *, {CLEANED_VALUE_SQL.format(cell='cell', measure='measure')} AS clean
+    FROM {{cells}} WHERE measure IN ('temperature', 'pressure', 'humidity'))
+  WHERE {WITHIN_LIMITS_SQL.format(value='clean', measure='measure')}"""
+
+FIRST_OF_HOUR_SQL = "first(value ORDER BY ts_utc, file_name, line_no, col_no)"
+
+FEED_HOURLY_CTE = """
 feed_part AS (
   SELECT station_id, measure, date_trunc('hour', observed_at) AS hour_start,
          avg(value) AS value, count(*) AS readings, 'feed' AS source
   FROM latest WHERE measure <> 'weather_description' GROUP BY 1, 2, 3
+)"""
+
+_UNIFIED_CTE = f"""{ARCHIVE_CELLS_CTE}, {FEED_CHECKED_CTE}, {FEED_HOURLY_CTE},
+archive_part AS (
+  SELECT station_id, measure, date_trunc('hour', ts_utc) AS hour_start,
+         {FIRST_OF_HOUR_SQL} AS value, CAST(1 AS BIGINT) AS readings, 'archive' AS source
+  FROM ({CLEAN_CELLS_SQL.format(cells='bound')}) GROUP BY 1, 2, 3
 ),
 unified AS (
   SELECT * FROM archive_part

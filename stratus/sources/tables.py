@@ -15,6 +15,12 @@ POINT = T.StructType([
     T.StructField("lat", T.DoubleType()),
 ])
 
+ARCHIVE_LINES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "stations": T.StructType([
         T.StructField("station_id", T.LongType()),
@@ -22,11 +28,8 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("latitude", T.DoubleType()),
         T.StructField("longitude", T.DoubleType()),
     ]),
-    "wide_lines": T.StructType([
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ]),
+    "wide_lines": ARCHIVE_LINES,
+    "parallel_lines": ARCHIVE_LINES,
     "readings": T.StructType([
         T.StructField("msg_id", T.LongType()),
         T.StructField("station_id", T.LongType()),

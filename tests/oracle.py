@@ -11,16 +11,20 @@ import collections
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
-TABLES = ("stations", "wide_lines", "readings", "places", "tz_zones")
+TABLES = ("stations", "wide_lines", "parallel_lines", "readings", "places", "tz_zones")
 
 
 def duckdb_result(base_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
+        path = f"{base_dir}/{t}.parquet"
+        if os.path.isdir(path):
+            path += "/*.parquet"
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchall()
 
 

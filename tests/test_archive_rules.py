@@ -166,3 +166,11 @@ def test_streaks_take_longest_then_earliest(spark):
     df = spark.createDataFrame(rows, "city string, day date, by_ratio boolean, by_hours boolean")
     row = clear_sky.clear_streaks(df).first()
     assert (row.longest, row.start_day) == (3, dt.date(2017, 1, 1))
+
+
+def test_a_year_reached_only_by_an_earlier_run_has_no_streak_of_its_own(spark):
+    days = [dt.date(2016, 12, 30) + dt.timedelta(days=i) for i in range(5)]
+    rows = [("A", d, True, True) for d in days]
+    df = spark.createDataFrame(rows, "city string, day date, by_ratio boolean, by_hours boolean")
+    got = {r.year: (r.longest, r.start_day) for r in clear_sky.clear_streaks(df).collect()}
+    assert got == {2016: (5, days[0]), 2017: (0, None)}

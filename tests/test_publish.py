@@ -6,7 +6,8 @@ import json
 from pyspark.sql import functions as F
 
 from oracle import diff
-from stratus.plans import clear_sky, feed, publish, seasonal
+from stratus.plans import clear_sky, exports, feed, geo, monthly, publish, seasonal
+from stratus.plans.common import STATION_DIMENSION
 
 
 def test_clear_cities_single_ordered_file(spark, data_root, scratch):
@@ -37,16 +38,45 @@ def test_gap_ranking_one_output_per_country_in_rank_order(spark, data_root, scra
             assert set(r["value"]) == {"_1", "_2"}
 
 
+def _written_rows(folder: str) -> list[dict]:
+    return [json.loads(line) for path in sorted(glob.glob(f"{folder}/part-*.json"))
+            for line in open(path)]
+
+
 def test_monthly_stats_runs_are_kept_apart(spark, data_root, scratch):
     base = f"{data_root}/sf0.01"
     out = f"{scratch}/q2"
-    missing = publish.publish_monthly_stats(spark, base, out, "run-1")
-    publish.publish_monthly_stats(spark, base, out, "run-2")
-    assert missing.count() >= 0
-    back = spark.read.json(out)
-    assert back.select("run_id").distinct().count() == 2
-    assert back.where(F.col("run_id") == "run-1").count() == back.where(
-        F.col("run_id") == "run-2").count()
+    for run in ("first", "second", "first"):
+        publish.publish_monthly_stats(spark, base, out, run)
+    want = exports.monthly_stats_export(spark, base).groupBy("measure").count().collect()
+    for run in ("first", "second"):
+        for measure, count in want:
+            ids = [r["ID"] for r in _written_rows(f"{out}/run_id={run}/measure={measure}")]
+            assert ids == sorted(ids) and len(ids) == count
+
+
+def test_decimal_stats_have_one_output_per_measure(spark, data_root, scratch):
+    base = f"{data_root}/sf0.01"
+    publish.publish_decimal_stats(spark, base, scratch, "r", ["temperature", "humidity"])
+    rows = _written_rows(f"{scratch}/run_id=r/measure=temperature")
+    want = monthly.country_monthly_stats_decimal(spark, base).collect()
+    assert [(r["country"], r["year"], r["month"]) for r in rows] == sorted(
+        (r.country, r.year, r.month) for r in want)
+    assert _written_rows(f"{scratch}/run_id=r/measure=humidity")
+
+
+def test_jobs_join_the_stored_station_dimension(spark, data_root, scratch):
+    base, out = f"{data_root}/odd", f"{scratch}/dimension"
+    derived = geo.station_countries(spark, base).collect()
+    geo.store_station_dimension(spark, f"{data_root}/sf0.001", out)
+    geo.store_station_dimension(spark, base, out)
+    spark.conf.set(STATION_DIMENSION, out)
+    try:
+        joined = geo.station_countries(spark, base)
+        assert sorted(joined.collect()) == sorted(derived)
+        assert out in joined.inputFiles()[0]
+    finally:
+        spark.conf.unset(STATION_DIMENSION)
 
 
 def test_latest_values_merged_in_increments_equal_one_pass(spark, data_root, scratch):
