@@ -24,10 +24,11 @@ from stratus.plans.series import bound_panel
 from stratus.plans.unified import unified_hourly_observations
 from stratus.session import materialise
 
-# Share of hours held out for scoring, the split seed, and the forecast cut-off.
+# Share of hours held out for scoring, the split seed, and the last share of the
+# time covered that forecasts are scored on.
 HOLDOUT_SHARE = 0.2
 SPLIT_SEED = 17
-FORECAST_TEST_FROM = "2017-10-01 00:00:00"
+FORECAST_TEST_SHARE = 0.1
 FORECAST_LAGS = (1, 2)
 
 
@@ -92,13 +93,15 @@ def forecast_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("*", *_cyclic("hour", 24.0, "hour"))
 
 
-def next_hour_temperature_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+def next_hour_temperature_forecast(spark: SparkSession, base_dir: str,
+                                   test_share: float = FORECAST_TEST_SHARE) -> DataFrame:
     """Next-hour temperature forecasts for hours after the training period, with errors."""
     data = materialise(forecast_features(spark, base_dir))
     inputs = ["now", *[f"lag{lag}" for lag in FORECAST_LAGS], "neighbours_now",
               "hour_sin", "hour_cos"]
     assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(data)
-    cut = F.lit(FORECAST_TEST_FROM).cast("timestamp_ntz")
+    first, last = data.agg(F.min("target_hour"), F.max("target_hour")).first()
+    cut = F.lit(last - (last - first) * test_share).cast("timestamp_ntz")
     train = assembled.where(F.col("target_hour") < cut)
     test = assembled.where(F.col("target_hour") >= cut)
     model = LinearRegression(maxIter=50, regParam=0.0).fit(train)

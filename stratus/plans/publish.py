@@ -18,6 +18,7 @@ from stratus.plans import archive as archive_jobs
 from stratus.plans.clear_sky import clear_cities_by_year
 from stratus.plans.common import table
 from stratus.plans.exports import export_documents, monthly_stats_export
+from stratus.plans.feed import daily_extremes_of
 from stratus.plans.monthly import country_monthly_stats_decimal
 from stratus.plans.quality import clean_cells, dropped_line_counts, rejected_cells
 from stratus.plans.seasonal import DEFAULT_YEAR, gap_ranking_export
@@ -113,3 +114,17 @@ def merge_latest_values(increment: DataFrame, store: str) -> None:
     latest = feed_ops.latest_values(merged.drop("day")).withColumn(
         "day", F.to_date("observed_at"))
     writers.write_store(materialise(latest), store, ["measure", "day"])
+
+
+def update_daily_extremes(increment: DataFrame, latest_store: str, out: str) -> None:
+    """Upsert valid feed messages and renew the daily extremes of the days they touch.
+
+    A correction replaces its reading in ``latest_store`` first, so a day's row
+    in ``out`` (partitioned by day) never keeps a value that was withdrawn.
+    """
+    merge_latest_values(increment, latest_store)
+    touched = increment.where(F.col("measure") == "temperature").select(
+        F.to_date("observed_at").alias("day")).distinct()
+    latest = increment.sparkSession.read.parquet(latest_store).where(
+        F.col("measure") == "temperature").join(touched, "day", "left_semi")
+    writers.write_store(daily_extremes_of(latest.drop("day")), out, ["day"])

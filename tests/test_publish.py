@@ -82,12 +82,15 @@ def test_jobs_join_the_stored_station_dimension(spark, data_root, scratch):
 def test_latest_values_merged_in_increments_equal_one_pass(spark, data_root, scratch):
     base = f"{data_root}/sf0.01"
     valid = feed.feed_ingest(spark, base)
-    store = f"{scratch}/latest"
+    store, extremes = f"{scratch}/latest", f"{scratch}/extremes"
     # Three increments in arrival order, the last one carrying late corrections.
     for lo, hi in [(0, 1_020_000), (1_020_000, 1_040_000), (1_040_000, 10**12)]:
         part = valid.where((F.col("msg_id") >= lo) & (F.col("msg_id") < hi))
-        publish.merge_latest_values(part, store)
+        publish.update_daily_extremes(part, store, extremes)
     got = spark.read.parquet(store).select(
         "station_id", "measure", "observed_at", "msg_id", "received_at", "value", "description")
     want = feed.feed_latest_values(spark, base)
     assert not diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+    want = feed.feed_daily_extremes(spark, base)
+    got = spark.read.parquet(extremes).select(*want.columns)
+    assert not diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])

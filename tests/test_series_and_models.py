@@ -110,7 +110,8 @@ def test_forecast_is_no_worse_than_persistence(spark, base):
     scored = learning.next_hour_temperature_forecast(spark, base).toPandas()
     feats = learning.forecast_features(spark, base).toPandas()
     assert len(scored) > 100
-    cut = dt.datetime.fromisoformat(learning.FORECAST_TEST_FROM)
+    cut = scored["hour_start"].min()
+    assert feats["target_hour"].min() < cut
     test = feats[feats["target_hour"] >= cut]
     persistence = (test["now"] - test["label"]).abs().mean()
     assert scored["error"].abs().mean() <= persistence * 1.05
