@@ -59,10 +59,17 @@ def validate(readings: DataFrame, stations: DataFrame) -> DataFrame:
         "value", F.when(numeric, value)).withColumn("reason", reason).drop("_known")
 
 
+def valid_deliveries(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Valid messages in the store's shape, once for each time they were delivered.
+
+    Jobs that repeated rows don't change start here and save a shuffle of the feed.
+    """
+    return store_shape(validate(readings, stations).where(F.col("reason").isNull()))
+
+
 def valid_messages(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per valid msg_id in the store's shape."""
-    checked = validate(readings.dropDuplicates(["msg_id"]), stations)
-    return store_shape(checked.where(F.col("reason").isNull()))
+    return valid_deliveries(readings.dropDuplicates(["msg_id"]), stations)
 
 
 def store_shape(checked: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from stratus.operators import feed as feed_ops
 from stratus.operators.joins import join_dimension
 from stratus.plans.archive import ARCHIVE_CELLS_CTE, ws_chars_sql
 from stratus.plans.common import clean_readings, plausible, table
-from stratus.plans.feed import FEED_CHECKED_CTE, feed_ingest, feed_latest_values
+from stratus.plans.feed import FEED_CHECKED_CTE, feed_latest_values, valid_deliveries
 from stratus.plans.unified import (
     CLEAN_CELLS_SQL,
     FEED_HOURLY_CTE,
@@ -65,7 +65,7 @@ def name_owners(spark: SparkSession, base_dir: str) -> DataFrame:
     cells = plausible(archive.unpivot_with_columns(archive.data_lines(lines), columns))
     column_hours = first_of_hour(cells.withColumn("block", _block()), ["block", "city"])
 
-    sent = feed_ingest(spark, base_dir).where(F.col("measure") == "temperature")
+    sent = valid_deliveries(spark, base_dir).where(F.col("measure") == "temperature")
     sent = join_dimension(sent, namesakes.select("station_id"), "station_id", "left_semi")
     feed_hours = feed_hourly(feed_ops.latest_values(sent)).select(
         "station_id", "hour_start", F.col("value").alias("feed"))

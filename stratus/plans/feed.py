@@ -44,6 +44,11 @@ def feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.valid_messages(_readings(spark, base_dir), _stations(spark, base_dir))
 
 
+def valid_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid feed messages in the store's shape, redeliveries included."""
+    return feed.valid_deliveries(_readings(spark, base_dir), _stations(spark, base_dir))
+
+
 def feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages failing validation, once each, with the first failing check."""
     checked = feed.validate(_readings(spark, base_dir).dropDuplicates(["msg_id"]),
@@ -58,13 +63,13 @@ def feed_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keyed store: per station, measure and observation time, the latest correction."""
-    return feed.latest_values(feed_ingest(spark, base_dir))
+    return feed.latest_values(valid_deliveries(spark, base_dir))
 
 
 def feed_hourly_means(spark: SparkSession, base_dir: str,
                       lateness_hours: int = WINDOW_LATENESS_HOURS) -> DataFrame:
     """Hourly windows per station and measure on observation time, late data bounded."""
-    valid = feed_ingest(spark, base_dir).where(F.col("measure").isin(*NUMERIC_MEASURES))
+    valid = valid_deliveries(spark, base_dir).where(F.col("measure").isin(*NUMERIC_MEASURES))
     return hourly_means_of(valid, lateness_hours)
 
 
@@ -93,7 +98,7 @@ def feed_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_station_silence(spark: SparkSession, base_dir: str,
                          hours: float = SILENCE_HOURS) -> DataFrame:
     """Gaps of more than ``hours`` between consecutive observation times of a station."""
-    times = feed_ingest(spark, base_dir).select("station_id", "observed_at").distinct()
+    times = valid_deliveries(spark, base_dir).select("station_id", "observed_at").distinct()
     paired = feed.with_previous(times, "station_id", "observed_at", [])
     gap_h = feed.delay_seconds("observed_at", "prev_observed_at") / 3600.0
     return paired.where(F.col("prev_observed_at").isNotNull() & (gap_h > hours)).select(
@@ -138,7 +143,7 @@ def monthly_stats_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     The closing version knows the messages received before the next month
     began, so a correction that came later leaves the older value in it.
     """
-    valid = feed_ingest(spark, base_dir).where(F.col("measure").isin(*NUMERIC_MEASURES))
+    valid = valid_deliveries(spark, base_dir).where(F.col("measure").isin(*NUMERIC_MEASURES))
     arrival = F.struct("received_at", "msg_id")
     closes = F.add_months(F.trunc("observed_at", "month"), 1).cast("timestamp_ntz")
     versions = valid.groupBy("station_id", "measure", "observed_at").agg(
@@ -175,7 +180,7 @@ def feed_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_active_stations_per_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct reporting stations per observation hour (HyperLogLog++)."""
-    valid = feed_ingest(spark, base_dir)
+    valid = valid_deliveries(spark, base_dir)
     return valid.groupBy(hour_start("observed_at").alias("hour_start")).agg(
         F.approx_count_distinct("station_id", ACTIVE_STATIONS_RSD).cast("double")
         .alias("stations_est"))
