@@ -9,6 +9,7 @@ array is exploded, so no join ever runs on the cell level.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,7 @@ from stratus.operators.spatial import containing_polygon, nearest_neighbours
 from stratus.sources.archive import (
     data_lines,
     header_columns,
+    lines_between,
     restrict_measures,
     unpivot_with_columns,
 )
@@ -46,10 +48,12 @@ def bind_columns(columns: DataFrame, stations: DataFrame,
 
 
 def bound_cells(lines: DataFrame, stations: DataFrame, measures: Iterable[str],
-                station_attrs: DataFrame | None = None) -> DataFrame:
+                station_attrs: DataFrame | None = None,
+                between: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
     """Unpivoted cells of columns bound to a station, with station attributes.
 
-    Blank cells are kept; callers filter on ``value`` or ``cell``.
+    Blank cells are kept; callers filter on ``value`` or ``cell``. With
+    ``between`` only cells from the first to the last of its UTC times are read.
     """
     lines = restrict_measures(lines, list(measures))
     columns = bind_columns(header_columns(lines), stations, station_attrs)
@@ -57,7 +61,11 @@ def bound_cells(lines: DataFrame, stations: DataFrame, measures: Iterable[str],
     attrs = ["station_id"]
     if station_attrs is not None:
         attrs += [c for c in station_attrs.columns if c != "station_id"]
-    return unpivot_with_columns(data_lines(lines), columns, attrs)
+    if between is None:
+        return unpivot_with_columns(data_lines(lines), columns, attrs)
+    first, last = (F.lit(t).cast("timestamp_ntz") for t in between)
+    data = data_lines(lines_between(lines, *between)).where(F.col("ts_utc").between(first, last))
+    return unpivot_with_columns(data, columns, attrs)
 
 
 def bound_observations(lines: DataFrame, stations: DataFrame,

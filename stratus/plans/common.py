@@ -7,6 +7,7 @@ many questions attach to readings.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +46,13 @@ def station_dim(spark: SparkSession, base_dir: str, country: bool = False,
 def bound_readings(spark: SparkSession, base_dir: str,
                    measures: Iterable[str] = NUMERIC_MEASURES,
                    country: bool = False, tz: bool = False,
-                   with_value: bool = True) -> DataFrame:
+                   with_value: bool = True,
+                   between: tuple[dt.datetime, dt.datetime] | None = None) -> DataFrame:
     """Archive cells bound to stations, with the requested station attributes."""
     lines = table(spark, base_dir, "wide_lines")
     stations = table(spark, base_dir, "stations")
     attrs = station_dim(spark, base_dir, country, tz) if (country or tz) else None
-    cells = binding.bound_cells(lines, stations, list(measures), attrs)
+    cells = binding.bound_cells(lines, stations, list(measures), attrs, between)
     if with_value:
         cells = cells.where(F.col("value").isNotNull())
     return cells

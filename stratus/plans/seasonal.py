@@ -32,17 +32,16 @@ DEFAULT_OFFSET_INSTANT = "2017-01-15 12:00:00"
 
 def _local_temperatures(spark: SparkSession, base_dir: str, country: bool,
                         years: tuple[int, ...] | None = None) -> DataFrame:
-    cells = bound_readings(spark, base_dir, ["temperature"], country=country, tz=True)
+    # A coarse UTC range, padded by a day on each side, prunes lines in the scan;
+    # the exact local filter follows.
+    between = None if not years else (
+        dt.datetime(min(years), 1, 1) - dt.timedelta(days=1),
+        dt.datetime(max(years) + 1, 1, 1) + dt.timedelta(days=1))
+    cells = bound_readings(spark, base_dir, ["temperature"], country=country, tz=True,
+                           between=between)
     cells = cells.where(F.col("tz").isNotNull())
     if country:
         cells = cells.where(F.col("country").isNotNull())
-    if years:
-        # A coarse UTC range, padded by a day on each side, prunes rows before
-        # the per-row zone conversion; the exact local filter follows.
-        lo = dt.datetime(min(years), 1, 1) - dt.timedelta(days=1)
-        hi = dt.datetime(max(years) + 1, 1, 1) + dt.timedelta(days=1)
-        cells = cells.where(F.col("ts_utc").between(F.lit(lo).cast("timestamp_ntz"),
-                                                    F.lit(hi).cast("timestamp_ntz")))
     return cells.withColumn("ts_local", utc_to_local("ts_utc", "tz"))
 
 

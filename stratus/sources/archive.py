@@ -15,6 +15,7 @@ never shuffled for the unpivot.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -117,6 +118,17 @@ def header_columns(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_between(lines: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """Data lines of a time range, told by their text before anything is parsed.
+
+    Lines begin with their time, so the test reaches the Parquet scan. Lines
+    beginning with a quote stay; their times are for the caller to check.
+    """
+    low, high = (t.strftime("%Y-%m-%d %H:%M:%S") for t in (first, last + dt.timedelta(seconds=1)))
+    line = F.col("line")
+    return lines.where(((line >= low) & (line < high)) | line.startswith('"'))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines carrying an hour: first field a valid ``yyyy-MM-dd HH:mm:ss`` time."""
     parsed = lines.select(
