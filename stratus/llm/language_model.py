@@ -4,8 +4,9 @@ The filter holds how often words and word pairs occur, without the words. A
 count is rounded to a level, the number of binary digits it has, and an n-gram
 is entered once for each level up to its own. Probing level after level until
 one is missing gives the count back within a factor of two, in a few bits per
-n-gram. The filter is built in segments on the workers and broadcast within a
-fixed size; where a corpus has more pairs than fit, the rarest counts give way.
+n-gram. The filter is built in segments on the workers. Where a corpus has more
+pairs than a broadcast of bounded size can hold, the frequent ones are in the
+filter, and pairs that it doesn't have are looked up among the others by a join.
 
 Probabilities interpolate pairs with single words; the mass of words seen once
 stands for all unseen ones.
@@ -32,7 +33,7 @@ from stratus.session import materialise
 
 #: Words that are frequent enough to be sent to every worker, at most.
 FREQUENT = 1 << 19
-#: Size of the filter, at most.
+#: Size of the filter as far as pairs fill it; pairs beyond it are joined.
 FILTER_BYTES = 96 << 20
 BITS_PER_ENTRY, PROBES = 8, 3
 #: Pairs seen once are not kept.
@@ -45,6 +46,8 @@ _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _PROBE_STEPS = np.arange(PROBES, dtype=np.uint64) * _PAIR
 #: Bytes of a pair's key that are kept beside its segment.
 _KEY_BYTES = 6
+#: More often than any pair occurs.
+_NO_PAIRS = 1 << 62
 
 
 def tokens_of(texts: pa.Array) -> Words:
@@ -69,6 +72,7 @@ def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _segment(keys: np.ndarray, segments: int) -> np.ndarray:
+    """The part of the filter, by their top bits, that keys belong to."""
     return (keys >> np.uint64(65 - segments.bit_length())).astype(np.int64) if segments > 1 else (
         np.zeros(len(keys), np.int64))
 
@@ -187,6 +191,12 @@ class CountFilter:
     starts: np.ndarray  # in bits, by n-gram size and segment
     sizes: np.ndarray
 
+    def stored_pairs(self, keys: np.ndarray) -> np.ndarray:
+        """Pair keys as ``_pairs_from`` names them: the segment, then the bytes kept."""
+        segment = _segment(keys, self.sizes.shape[1]).astype(np.uint64)
+        low = np.uint64(8 * _KEY_BYTES)
+        return (segment << low | keys & ((np.uint64(1) << low) - np.uint64(1))).view(np.int64)
+
     def level(self, keys: np.ndarray, size: int) -> np.ndarray:
         """Probe level after level; the last one present is the count's, and 0 means none."""
         segment = _segment(keys, self.sizes.shape[1])
@@ -205,6 +215,20 @@ class CountFilter:
         return found
 
 
+@dataclass
+class OpenPairs:
+    """Pairs that the filter doesn't have but the rarer ones may.
+
+    A pair's count ``n`` multiplies its token's chance by
+    ``1 + min(n / before, 1) * gain``.
+    """
+
+    tokens: np.ndarray  # places of the second words
+    pairs: np.ndarray
+    before: np.ndarray
+    gain: np.ndarray
+
+
 @dataclass
 class Model:
     """What a corpus says about its words: the filter, totals, and frequent words' exact counts."""
@@ -216,9 +240,14 @@ class Model:
     unseen: float  # chance of a word that the corpus doesn't have
     frequent: np.ndarray  # sorted hashes
     frequent_counts: np.ndarray
+    least_pairs: int  # pairs seen less often are not in the filter
+
+    def log_chances(self, tokens: Words) -> tuple[np.ndarray, OpenPairs]:
+        """log10 probability of every token given the one before it in its text.
 
-    def log_chances(self, tokens: Words) -> np.ndarray:
-        """log10 probability of every token given the one before it in its text."""
+        Pairs missing from the filter count as unseen here and are returned if
+        they may be among the rarer ones.
+        """
         distinct, places = np.unique(tokens.hashes, return_inverse=True)
         count = typical_counts(self.counts.level(distinct, 1))[places]
         chance = np.where(
@@ -227,11 +256,17 @@ class Model:
         later[tokens.offsets[:-1]] = False
         later = np.flatnonzero(later)
         before = count[later - 1]
-        pair = typical_counts(self.counts.level(pair_keys(tokens), 2))
+        keys = pair_keys(tokens)
+        pair = typical_counts(self.counts.level(keys, 2))
         share = np.minimum(pair / np.maximum(before, 1), 1)
         trust = np.where(before > 0, PAIR_TRUST * before / (before + HALF_TRUST), 0)
-        chance[later] = trust * share + (1 - trust) * chance[later]
-        return np.log10(np.maximum(chance, 1e-300))
+        alone = np.maximum((1 - trust) * chance[later], 1e-300)
+        # Both words of a repeated pair are repeated themselves.
+        is_open = (pair == 0) & (before > 1) & (count[later] > 1) & (self.least_pairs > LEAST_PAIRS)
+        chance[later] = trust * share + alone
+        return np.log10(np.maximum(chance, 1e-300)), OpenPairs(
+            later[is_open], self.counts.stored_pairs(keys[is_open]), before[is_open],
+            (trust / alone)[is_open])
 
 
 def _segments(docs: DataFrame) -> int:
@@ -239,37 +274,50 @@ def _segments(docs: DataFrame) -> int:
     return 1 << min(2 * docs.rdd.getNumPartitions(), 1 << 15).bit_length()
 
 
-def count_ngrams(texts: DataFrame) -> DataFrame:
+def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
     """Exact counts of all words and of repeated pairs, one row per size and segment of keys."""
-    packed = texts.select("text").mapInArrow(_count(_segments(texts)), (
+    packed = texts.select("text").mapInArrow(_count(segments), (
         "size int, segment int, once binary, often binary, counts binary"))
     return materialise(packed.groupBy("size", "segment").applyInArrow(
         _merge, "size int, segment int, keys array<long>, counts array<long>"))
 
 
-def learn(counted: DataFrame, words: DataFrame, filter_bytes: int = FILTER_BYTES) -> Model:
+def _typical(n: Column) -> Column:
+    """``typical_counts`` of the level of a count."""
+    return F.when(n > 1, F.sqrt(F.lit(0.5)) * F.pow(F.lit(2.0), F.length(F.bin(n)))).otherwise(1.0)
+
+
+def _pairs_from(counted: DataFrame) -> DataFrame:
+    """(pair, n) of all repeated pairs."""
+    return counted.where("size = 2").select(
+        "segment", F.explode(F.arrays_zip("keys", "counts")).alias("p")).select(
+        F.shiftleft(F.col("segment").cast("long"), 8 * _KEY_BYTES).bitwiseOR(F.col("p.keys")).alias("pair"),
+        F.col("p.counts").alias("n"))
+
+
+def learn(counted: DataFrame, words: DataFrame, segments: int, filter_bytes: int) -> Model:
     """Gather the model from ``count_ngrams`` and its table of single words."""
-    digits = F.length(F.bin("n"))
-    typical = F.when(F.col("n") > 1, F.sqrt(F.lit(0.5)) * F.pow(F.lit(2.0), digits)).otherwise(1.0)
+    digits, typical = F.length(F.bin("n")), _typical(F.col("n"))
     tokens, distinct, once, levels_sum, all_typical = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
         F.coalesce(F.sum(digits), F.lit(0)), F.coalesce(F.sum(typical), F.lit(0.0))).first()
-    # The rarest pairs give way until the rest fits.
+    # Pairs enter from the most frequent down, as long as they fit.
     pairs = counted.where("size = 2").select(F.explode("counts").alias("n")).groupBy(
         F.least("n", F.lit(1 << 16)).alias("n")).agg(F.sum(F.length(F.bin("n")) - 1).alias("entries"))
     room = filter_bytes * 8 // BITS_PER_ENTRY - levels_sum
-    least = 1 << 16
+    least = _NO_PAIRS
     for row in pairs.orderBy(F.desc("n")).collect():
         room -= row["entries"]
         if room < 0:
             break
         least = row["n"]
-    rows = counted.mapInArrow(_build(max(least, LEAST_PAIRS)), "size int, segment int, bits binary")
+    else:
+        least = LEAST_PAIRS
+    rows = counted.mapInArrow(_build(least), "size int, segment int, bits binary")
     parts = rows.toArrow()
     size, segment = (parts.column(name).to_numpy() for name in ("size", "segment"))
     bits = [np.frombuffer(part.as_py(), np.uint8) for part in parts.column("bits")]
-    count = 1 << int(segment.max(initial=0)).bit_length()
-    starts, sizes = np.zeros((2, count), np.int64), np.zeros((2, count), np.int64)
+    starts, sizes = np.zeros((2, segments), np.int64), np.zeros((2, segments), np.int64)
     lengths = np.array([8 * len(part) for part in bits], dtype=np.int64)
     sizes[size - 1, segment] = lengths
     starts[size - 1, segment] = np.cumsum(lengths) - lengths
@@ -279,7 +327,7 @@ def learn(counted: DataFrame, words: DataFrame, filter_bytes: int = FILTER_BYTES
     return Model(
         CountFilter(np.concatenate(bits) if bits else np.zeros(0, np.uint8), starts, sizes),
         int(tokens), int(distinct), float(all_typical), (once + 1) / (tokens + 2),
-        hashes, frequent.column("n").to_numpy())
+        hashes, frequent.column("n").to_numpy(), least)
 
 
 def _score(model):
@@ -297,6 +345,8 @@ def _score(model):
                 counts = np.where(known, own.frequent_counts[places] if len(own.frequent) else 0, 0)
                 rare = np.flatnonzero(~known)
                 bounds = np.searchsorted(rare, tokens.offsets)
+                chances, unsettled = own.log_chances(tokens)
+                pair_bounds = np.searchsorted(unsettled.tokens, tokens.offsets)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.arange(number, number + part.num_rows)),
@@ -304,18 +354,32 @@ def _score(model):
                         pa.array(tokens.counts),
                         pa.array(np.add.reduceat(known.astype(np.int64), starts)),
                         pa.array(np.add.reduceat(np.log10(counts + 1.0), starts)),
-                        pa.array(np.add.reduceat(own.log_chances(tokens), starts)),
+                        pa.array(np.add.reduceat(chances, starts)),
                         pa.ListArray.from_arrays(
                             pa.array(bounds.astype(np.int32)), pa.array(words[rare])),
+                        pa.ListArray.from_arrays(
+                            pa.array(pair_bounds.astype(np.int32)), pa.StructArray.from_arrays(
+                                [pa.array(unsettled.pairs), pa.array(unsettled.before.astype(np.float64)),
+                                 pa.array(unsettled.gain)], ["pair", "before", "gain"])),
                     ],
-                    names=["row", "id", "n_tokens", "n_known", "base", "score", "rare"])
+                    names=["row", "id", "n_tokens", "n_known", "base", "score", "rare", "open"])
                 number += part.num_rows
 
     return score
 
 
+def _with_rarer_pairs(scored: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add to the scores what pairs outside the filter contribute."""
+    share = F.least(_typical(F.col("n")) / F.col("before"), F.lit(1.0))
+    gained = scored.select("row", F.inline("open")).join(pairs, "pair").groupBy("row").agg(
+        F.sum(F.log10(1 + share * F.col("gain"))).alias("_gained"))
+    return scored.join(gained, "row", "left").withColumn(
+        "score", F.col("score") + F.coalesce("_gained", F.lit(0.0)))
+
+
 def score_texts(
-    docs: DataFrame, learnt_from: Column, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, learnt_from: Column, id_col: str = "doc_id", text_col: str = "text",
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Score all texts with a model of those rows where ``learnt_from`` holds.
 
@@ -324,15 +388,17 @@ def score_texts(
     the log10 probability by exact single-word counts plus one; ``score``, the
     log10 probability by the model. Null and empty texts have just their end.
     Every row gives one row, repeated and null ids included. If nothing can be
-    learnt from, all words are unseen.
+    learnt from, all words are unseen. ``filter_bytes`` decides which pairs are
+    broadcast and which are joined; all of them count.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     corpus = docs.where(learnt_from).select(F.col(text_col).alias("text"))
-    counted = count_ngrams(corpus)
+    segments = _segments(corpus)
+    counted = count_ngrams(corpus, segments)
     words = counted.where("size = 1").select(
         F.explode(F.arrays_zip("keys", "counts")).alias("w")).select(
         F.col("w.keys").alias("word"), F.col("w.counts").alias("n"))
-    model = learn(counted, words)
+    model = learn(counted, words, segments, filter_bytes)
     long, double = T.LongType(), T.DoubleType()
     scored = materialise(texts.mapInArrow(
         _score(docs.sparkSession.sparkContext.broadcast(model)), T.StructType([
@@ -343,9 +409,14 @@ def score_texts(
             T.StructField("base", double),
             T.StructField("score", double),
             T.StructField("rare", T.ArrayType(long)),
+            T.StructField("open", T.ArrayType(T.StructType([
+                T.StructField("pair", long), T.StructField("before", double),
+                T.StructField("gain", double)]))),
         ])))
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row").agg(
         F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_base"))
+    if model.least_pairs > LEAST_PAIRS:
+        scored = _with_rarer_pairs(scored, _pairs_from(counted).where(F.col("n") < model.least_pairs))
     total = F.log10(F.lit(float(model.tokens + model.words + 1)))
     return scored.join(rare, "row", "left").select(
         F.col("id").alias(id_col),

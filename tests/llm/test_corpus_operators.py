@@ -212,6 +212,17 @@ def test_language_model_baseline_is_exact(spark, docs, monkeypatch):
     assert all(np.isfinite(r.score) and r.score < 0 for r in found)
 
 
+def test_pairs_beyond_the_filter_still_count(spark, docs):
+    def scores(filter_bytes):
+        found = language_model.score_texts(docs, F.col("doc_id") != 4, filter_bytes=filter_bytes)
+        return sorted((row.n_tokens, row.score) for row in found.collect())
+
+    # Absent pairs pass for present ones at times, in a filter only.
+    for (n, whole), (m, joined) in zip(scores(96 << 20), scores(0), strict=True):
+        assert n == m
+        assert joined == pytest.approx(whole, rel=0.03, abs=0.5)
+
+
 def test_word_hashes_tell_texts_apart():
     from stratus.llm.words import NOT_SPACE, hash_words
 
