@@ -32,8 +32,3 @@ def unit_vector(lat, lon) -> tuple[Column, Column, Column]:
 def chord_for_km(km: float) -> float:
     """Straight-line distance through the unit sphere for a surface distance."""
     return 2.0 * math.sin(min(math.pi, km / EARTH_RADIUS_KM) / 2.0)
-
-
-def km_for_chord(chord: float) -> float:
-    """Surface distance (km) for a chord of the unit sphere."""
-    return EARTH_RADIUS_KM * 2.0 * math.asin(min(1.0, chord / 2.0))

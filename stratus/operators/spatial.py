@@ -1,14 +1,14 @@
-"""Distributed spatial joins: exact k-nearest neighbours, radius pairs and
-point-in-polygon lookup.
-
-Nearest neighbours use a grid over the unit sphere in 3-D. A point on the
-sphere maps to a cube cell ``floor(u / s)``; every candidate within chord
-distance ``s`` of a point lies in the 27 cells around the point's own cell.
-A point whose k-th best candidate is within that bound is therefore proven
-exact; the others move on to a grid twice as coarse. No special case is
-needed at the poles or across the antimeridian, and there is no cross join:
-each round is an equi-join on the cell key, with the candidate side bucketed
-once per level and never duplicated.
+"""Distributed spatial joins: exact k-nearest neighbours, links within a radius
+and point-in-polygon lookup.
+
+Points lie on the unit sphere in 3-D, cut into cubes that split further where
+needed, so nothing special happens at the poles or across the antimeridian.
+
+Nearest neighbours descend from large cubes to small ones. A cube's bounding
+box says how near and how far its candidates can be. Once the boxes that surely
+lie within some distance hold ``k`` candidates, boxes beyond it are left out.
+Only a few cubes per point remain at each step, in a crowded city as in an
+empty sea, and only their candidates are compared.
 
 Polygons are bucketed by the grid cells their bounding box covers; a point
 joins only the polygons of its own cell and the exact even-odd test then runs
@@ -17,38 +17,40 @@ on Spark's higher-order array functions.
 
 from __future__ import annotations
 
+import itertools
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.geo import chord_for_km, haversine_km, km_for_chord, unit_vector
+from stratus.functions.geo import chord_for_km, haversine_km, unit_vector
 from stratus.operators.joins import join_dimension
 from stratus.session import materialise
 
-_OFFSETS = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
-# Finest grid considered, as a chord of the unit sphere (about 50 m).
-_FINEST_CHORD = 2.0 ** -17
-_PROOF_MARGIN = 1.0 - 1e-9
+_AXES = ("_ux", "_uy", "_uz")
+#: Candidates in a cube that are compared rather than split further.
+_CUBE_CANDIDATES = 32
+#: Edges of the cubes from one step of the search to the next; the smallest are about 12 m.
+_EDGES = [2.0 ** -(2 * step + 1) for step in range(10)]
+#: Room for rounding errors when squared chords are compared.
+_SLACK = 1e-14
 
 
 def _with_unit(df: DataFrame, lat: str, lon: str) -> DataFrame:
-    x, y, z = unit_vector(lat, lon)
-    return df.withColumn("_ux", x).withColumn("_uy", y).withColumn("_uz", z)
+    return df.withColumns(dict(zip(_AXES, unit_vector(lat, lon))))
+
 
+def _cube(edge: float) -> Column:
+    return F.struct(*[F.floor(F.col(axis) / F.lit(edge)).alias(axis[-1]) for axis in _AXES])
 
-def _cell(prefix: str, size: float) -> list:
-    return [F.floor(F.col(c) / F.lit(size)).alias(f"{prefix}{c[-1]}")
-            for c in ("_ux", "_uy", "_uz")]
 
+def _box() -> list[Column]:
+    return [bound(axis).alias(f"{name}{axis[-1]}")
+            for axis in _AXES for name, bound in (("_lo", F.min), ("_hi", F.max))]
 
-def _start_chord(n_candidates: int, per_cell: float = 4.0) -> float:
-    """Grid size at which a cell holds a few candidates on average."""
-    if n_candidates <= 0:
-        return 2.0
-    s = math.sqrt(4 * math.pi * per_cell / n_candidates)
-    level = max(_FINEST_CHORD, min(2.0, s))
-    return 2.0 ** math.floor(math.log2(level))
+
+def _square_sum(parts: list[Column]) -> Column:
+    return sum((part * part for part in parts[1:]), parts[0] * parts[0])
 
 
 def nearest_neighbours(
@@ -68,99 +70,116 @@ def nearest_neighbours(
     candidate id. With ``exclude_self`` a candidate with the point's own id is
     skipped. Returns point_id, rank (1-based), cand_id, distance_km, *payload.
     """
-    pts = _with_unit(points.select(F.col(point_id).alias("_pid"),
-                                   F.col("lat").alias("_plat"),
-                                   F.col("lon").alias("_plon")), "_plat", "_plon")
+    wanted = k + 1 if exclude_self else k
     # Candidates at one exact position are equally distant from any point, so
     # only the smallest ids there can ever be chosen.
-    keep = k + 1 if exclude_self else k
     cands = (candidates.select(F.col(cand_id).alias("_cid"), "lat", "lon", *payload)
              .withColumn("_pos_rank", F.row_number().over(
                  Window.partitionBy("lat", "lon").orderBy("_cid")))
-             .where(F.col("_pos_rank") <= keep).drop("_pos_rank"))
-    cands = _with_unit(cands.withColumnRenamed("lat", "_clat").withColumnRenamed("lon", "_clon"),
-                       "_clat", "_clon")
-    n_cands = candidates.count()
-    size = _start_chord(n_cands)
-
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
-                        for a, b, c in _OFFSETS])
-    left = pts
-    found = []
-    while True:
-        final = size >= 2.0
-        bound_km = km_for_chord(size) * _PROOF_MARGIN
-        pcell = left.select("*", *_cell("_p", size)).select(
-            "*", F.explode(offsets).alias("_o")).select(
-            "_pid", "_plat", "_plon",
-            (F.col("_px") + F.col("_o.a")).alias("_gx"),
-            (F.col("_py") + F.col("_o.b")).alias("_gy"),
-            (F.col("_pz") + F.col("_o.c")).alias("_gz"))
-        ccell = cands.select("*", *_cell("_g", size))
-        pairs = pcell.join(ccell, ["_gx", "_gy", "_gz"])
-        if exclude_self:
-            pairs = pairs.where(F.col("_pid") != F.col("_cid"))
-        pairs = pairs.select(
-            "_pid", "_cid", *payload,
-            haversine_km("_plat", "_plon", "_clat", "_clon").alias("distance_km"))
-        order = Window.partitionBy("_pid").orderBy("distance_km", "_cid")
-        ranked = pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        if final:
-            found.append(ranked)
-            break
-        # One materialised table per round holds each remaining point with its
-        # best candidates and whether they are proven; both the answer and the
-        # next round's points are read from it.
-        per_point = Window.partitionBy("_pid")
-        judged = materialise(left.join(ranked, "_pid", "left").withColumn(
-            "_proven",
-            (F.count("_cid").over(per_point) >= k)
-            & (F.max("distance_km").over(per_point) <= F.lit(bound_km))))
-        found.append(judged.where(F.col("_proven")).select("_pid", "_cid", *payload,
-                                                             "distance_km", "rank"))
-        left = judged.where(~F.col("_proven")).select(
-            "_pid", "_plat", "_plon", "_ux", "_uy", "_uz").distinct()
-        if left.isEmpty():
-            break
-        size *= 2.0
-
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result.select(
+             .where(F.col("_pos_rank") <= wanted).drop("_pos_rank"))
+    cands = materialise(_with_unit(
+        cands.withColumnsRenamed({"lat": "_clat", "lon": "_clon"}), "_clat", "_clon"))
+    fullest = {row["step"]: row["n"] for row in cands.select(F.posexplode(
+        F.array(*[_cube(edge) for edge in _EDGES])).alias("step", "_in")).groupBy(
+        "step", "_in").count().groupBy("step").agg(F.max("count").alias("n")).collect()}
+    steps = next((step for step in range(len(_EDGES))
+                  if fullest.get(step, 0) <= _CUBE_CANDIDATES), len(_EDGES) - 1)
+
+    # Points at one position have the same neighbours and are searched once.
+    places = _with_unit(points.select(F.col("lat").alias("_plat"), F.col("lon").alias("_plon")).distinct(),
+                        "_plat", "_plon")
+    place = Window.partitionBy("_plat", "_plon")
+    left = places.withColumn("_in", F.lit(0))
+    for step in range(steps + 1):
+        parent = _cube(_EDGES[step - 1]) if step else F.lit(0)
+        cubes = cands.groupBy(parent.alias("_in"), _cube(_EDGES[step]).alias("_cube")).agg(
+            F.count("*").alias("_n"), *_box())
+        if step == 0:
+            cubes = F.broadcast(cubes)  # 5 x 5 x 5 cubes hold the whole sphere
+        boxes = [(F.col(axis), F.col(f"_lo{axis[-1]}"), F.col(f"_hi{axis[-1]}")) for axis in _AXES]
+        left = left.join(cubes, "_in").withColumns({
+            "_near": _square_sum([F.greatest(lo - u, u - hi, F.lit(0.0)) for u, lo, hi in boxes]),
+            "_far": _square_sum([F.greatest(hi - u, u - lo) for u, lo, hi in boxes]),
+        }).withColumn("_within", F.sum("_n").over(place.orderBy("_far"))).withColumn(
+            "_reach", F.min(F.when(F.col("_within") >= wanted, F.col("_far"))).over(place)).where(
+            F.col("_reach").isNull() | (F.col("_near") <= F.col("_reach") * (1 + 1e-9) + _SLACK)).select(
+            "_plat", "_plon", *_AXES, F.col("_cube").alias("_in"))
+    found = left.drop(*_AXES).join(cands.withColumn("_in", _cube(_EDGES[steps])), "_in").withColumn(
+        "distance_km", haversine_km("_plat", "_plon", "_clat", "_clon"))
+    nearest = Window.orderBy("distance_km", "_cid")
+    found = found.withColumn("rank", F.row_number().over(
+        nearest.partitionBy("_plat", "_plon"))).where(F.col("rank") <= wanted)
+    found = points.select(F.col(point_id).alias("_pid"), F.col("lat").alias("_plat"),
+                          F.col("lon").alias("_plon")).join(found, ["_plat", "_plon"])
+    if exclude_self:
+        found = found.where(F.col("_pid") != F.col("_cid")).withColumn(
+            "rank", F.row_number().over(nearest.partitionBy("_pid"))).where(F.col("rank") <= k)
+    return found.select(
         F.col("_pid").alias(point_id), F.col("rank").cast("int").alias("rank"),
         F.col("_cid").alias(cand_id), "distance_km", *payload)
 
 
-def pairs_within(points: DataFrame, radius_km: float, point_id: str = "point_id") -> DataFrame:
-    """Links (a, b), a < b, joining every two points at most ``radius_km`` apart.
+def links_within(points: DataFrame, radius_km: float, point_id: str = "point_id",
+                 group: str | None = None) -> DataFrame:
+    """Links (a, b) that connect the same points as all pairs at most ``radius_km`` apart.
 
-    Points at one exact position are linked only to the smallest id there (a
-    star), so a crowd at one spot gives a linear number of links instead of
-    all its pairs; pairs of distinct positions are found through the 27
-    neighbouring grid cells and linked by those smallest ids. The links have
-    the same connected components as the full pair graph.
+    Points in a cube that is no wider than the radius are linked to its
+    smallest id. Two cubes need one link, if any of their points are near
+    enough: one point of each is tried, and only cubes that this leaves
+    undecided are split and tried again. A crowd thus gives about as many links
+    as it has points. With ``group`` only points that agree in this column are
+    linked; a point may be in several groups.
     """
-    pts = points.select(F.col(point_id).alias("_pid"), "lat", "lon")
-    rep = pts.groupBy("lat", "lon").agg(F.min("_pid").alias("_rep"))
-    star = pts.join(rep, ["lat", "lon"]).where(F.col("_pid") != F.col("_rep")).select(
-        F.col("_rep").alias("a"), F.col("_pid").alias("b"))
-    reps = _with_unit(rep, "lat", "lon")
-    size = max(chord_for_km(radius_km), 1e-9) / _PROOF_MARGIN
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
-                        for a, b, c in _OFFSETS])
-    left = reps.select(F.col("_rep").alias("_l"), F.col("lat").alias("_llat"),
-                       F.col("lon").alias("_llon"), *_cell("_p", size)).select(
-        "*", F.explode(offsets).alias("_o")).select(
-        "_l", "_llat", "_llon",
-        (F.col("_px") + F.col("_o.a")).alias("_gx"),
-        (F.col("_py") + F.col("_o.b")).alias("_gy"),
-        (F.col("_pz") + F.col("_o.c")).alias("_gz"))
-    right = reps.select(F.col("_rep").alias("_r"), F.col("lat").alias("_rlat"),
-                        F.col("lon").alias("_rlon"), *_cell("_g", size))
-    linked = left.join(right, ["_gx", "_gy", "_gz"]).where(F.col("_l") < F.col("_r")).where(
-        haversine_km("_llat", "_llon", "_rlat", "_rlon") <= F.lit(radius_km))
-    return star.unionByName(linked.select(F.col("_l").alias("a"), F.col("_r").alias("b")))
+    chord = max(chord_for_km(radius_km), 1e-9)
+    edge = chord / math.sqrt(3) * (1 - 1e-9)
+    pts = _with_unit(points.select(
+        F.col(point_id).alias("_id"), (F.col(group) if group else F.lit(0)).alias("_group"),
+        "lat", "lon"), "lat", "lon")
+    pts = materialise(pts)
+
+    def cubes(edge: float, side: str, parent: float | None = None) -> DataFrame:
+        keys = {"_group": F.col("_group"), f"{side}_cube": _cube(edge)}
+        if parent:
+            keys[f"{side}_parent"] = _cube(parent)
+        found = pts.groupBy(*[key.alias(name) for name, key in keys.items()]).agg(
+            F.min_by(F.struct(F.col("_id").alias("id"), "lat", "lon"), "_id").alias(f"{side}_one"), *_box())
+        return found.withColumnsRenamed({
+            f"{end}{axis}": f"{side}{end}{axis}" for end in ("_lo", "_hi") for axis in "xyz"})
+
+    def judged(pairs: DataFrame) -> DataFrame:
+        a, b = F.col("a_one"), F.col("b_one")
+        lo, hi = ({side: [F.col(f"{side}{end}{axis}") for axis in "xyz"] for side in "ab"}
+                  for end in ("_lo", "_hi"))
+        gap = _square_sum([F.greatest(a_lo - b_hi, b_lo - a_hi, F.lit(0.0)) for a_lo, a_hi, b_lo, b_hi
+                           in zip(lo["a"], hi["a"], lo["b"], hi["b"])])
+        spread = sum((h - low for side in "ab" for h, low in zip(hi[side], lo[side])), F.lit(0.0))
+        near = haversine_km(a["lat"], a["lon"], b["lat"], b["lon"]) <= F.lit(radius_km)
+        return materialise(pairs.select(
+            "a", "b", "_group", "a_cube", "b_cube", near.alias("near"),
+            (~near & (spread > 0) & (gap <= chord * chord * (1 + 1e-9) + _SLACK)).alias("open")).where(
+            "near or open"))
+
+    homes = cubes(edge, "a")
+    links = pts.withColumn("a_cube", _cube(edge)).join(homes, ["_group", "a_cube"]).select(
+        F.col("a_one.id").alias("a"), F.col("_id").alias("b")).where(F.col("a") != F.col("b"))
+    # Points of cubes more than two apart are farther from each other than the radius.
+    steps = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+    around = F.explode(F.array(*[
+        F.struct(*[(F.col(f"a_cube.{axis}") + by).alias(axis) for axis, by in zip("xyz", step)])
+        for step in steps]))
+    pairs = judged(homes.withColumn("b_cube", around).join(cubes(edge, "b"), ["_group", "b_cube"]).withColumns(
+        {"a": F.col("a_one.id"), "b": F.col("b_one.id")}))
+    while True:
+        linked = pairs.where("near").select("a", "b").distinct()
+        links = links.unionByName(linked)
+        undecided = pairs.where("open").join(linked, ["a", "b"], "left_anti")
+        if undecided.isEmpty():
+            return links
+        undecided = undecided.select("a", "b", "_group", F.col("a_cube").alias("a_parent"),
+                                     F.col("b_cube").alias("b_parent"))
+        pairs = judged(undecided.join(cubes(edge / 4, "a", edge), ["_group", "a_parent"]).join(
+            cubes(edge / 4, "b", edge), ["_group", "b_parent"]))
+        edge /= 4
 
 
 # Grid used to bucket polygons by bounding box, in degrees.

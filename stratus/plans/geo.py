@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stratus.functions.parsing import WHITESPACE
 from stratus.operators import binding
 from stratus.operators.graph import connected_components
-from stratus.operators.spatial import nearest_neighbours, pairs_within
+from stratus.operators.spatial import links_within, nearest_neighbours
 from stratus.plans.common import station_dim, table
 from stratus.session import run_folder
 from stratus.sinks.writers import write_store
@@ -69,7 +69,7 @@ def station_network_components(spark: SparkSession, base_dir: str,
                                link_km: float = NETWORK_LINK_KM) -> DataFrame:
     """Connected groups of stations linked when at most ``link_km`` apart."""
     pts = _located(spark, base_dir)
-    edges = pairs_within(pts, link_km, point_id="station_id")
+    edges = links_within(pts, link_km, point_id="station_id")
     comps = connected_components(pts.select("station_id"), edges, node="station_id")
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comps.join(sizes, "component").select(

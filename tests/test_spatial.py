@@ -7,7 +7,7 @@ import pytest
 
 from stratus.functions.geo import EARTH_RADIUS_KM
 from stratus.operators.graph import connected_components
-from stratus.operators.spatial import containing_polygon, nearest_neighbours, pairs_within
+from stratus.operators.spatial import containing_polygon, links_within, nearest_neighbours
 
 
 def haversine(a, b):
@@ -55,40 +55,59 @@ def test_nearest_excluding_self_with_few_candidates(spark):
     assert rows == [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 1), (2, 2, 0)]
 
 
-def test_pairs_within_and_components_match_brute_force(spark):
+def plain_components(pts, near):
+    """The smallest index reachable from each point over pairs for which ``near`` holds."""
+    found = list(range(len(pts)))
+    for start in range(len(pts)):
+        if found[start] == start:
+            reached = [start]
+            for i in reached:
+                for j in range(start + 1, len(pts)):
+                    if found[j] == j and near(i, j):
+                        found[j] = start
+                        reached.append(j)
+    return dict(enumerate(found))
+
+
+@pytest.mark.parametrize("radius, spread", [(25.0, 2.0), (12.0, 2.0), (40.0, 0.3)])
+def test_links_connect_what_all_pairs_do(spark, radius, spread):
     rng = random.Random(5)
-    pts = [(rng.uniform(10, 12), rng.uniform(20, 22)) for _ in range(60)]
-    pts += [pts[0], pts[0]]  # repeated positions
+    pts = [(rng.uniform(10, 10 + spread), rng.uniform(20, 20 + spread)) for _ in range(150)]
+    pts += [pts[0], pts[0], (11.0, 179.99), (11.0, -179.99)]  # repeated; across the antimeridian
     df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pts)],
                                "point_id long, lat double, lon double")
-    got = {(r.a, r.b) for r in pairs_within(df, 25.0).collect()}
-    expected = {(i, j) for i in range(len(pts)) for j in range(i + 1, len(pts))
-                if haversine(pts[i], pts[j]) <= 25.0}
-    # Co-located points are linked through the smallest id at their position,
-    # so pairs between distinct positions are compared on those ids.
-    rep = {}
-    for i, p in enumerate(pts):
-        rep.setdefault(p, i)
-    assert {(a, b) for a, b in got if pts[a] != pts[b]} == {
-        tuple(sorted((rep[pts[a]], rep[pts[b]]))) for a, b in expected if pts[a] != pts[b]}
-    assert {(a, b) for a, b in got if pts[a] == pts[b]} == {(0, 60), (0, 61)}
-    parent = list(range(len(pts)))
-
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    for a, b in expected:
-        parent[find(a)] = find(b)
-    groups = {}
-    for i in range(len(pts)):
-        groups.setdefault(find(i), []).append(i)
-    want = {i: min(g) for g in groups.values() for i in g}
-    edges = spark.createDataFrame(sorted(got), "a long, b long")
-    comps = connected_components(df.select("point_id"), edges, node="point_id")
-    assert {r.point_id: r.component for r in comps.collect()} == want
+    links = links_within(df, radius).collect()
+    # Far fewer than the pairs in reach, of which the densest case has all 11,000.
+    assert len(links) < 10 * len(pts)
+    comps = connected_components(df.select("point_id"), spark.createDataFrame(links), node="point_id")
+    assert {r.point_id: r.component for r in comps.collect()} == plain_components(
+        pts, lambda i, j: haversine(pts[i], pts[j]) <= radius)
+
+
+def test_two_crowds_just_apart_stay_apart(spark):
+    # Their nearest points are 10.0 km apart, most others farther.
+    km = math.degrees(1 / EARTH_RADIUS_KM)
+    pts = [(side * (5 + i % 20 / 10) * km, i * km / 50) for i in range(100) for side in (-1, 1)]
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pts)],
+                               "point_id long, lat double, lon double")
+    for radius, groups in ((9.99, 2), (10.01, 1)):
+        edges = links_within(df, radius)
+        comps = connected_components(df.select("point_id"), edges, node="point_id")
+        assert comps.select("component").distinct().count() == groups
+
+
+def test_neighbours_in_and_around_a_crowded_city(spark):
+    rng = random.Random(9)
+    city = [(48 + rng.gauss(0, 0.01), 11 + rng.gauss(0, 0.01)) for _ in range(1500)]
+    pts = city + [(48.5, 11.5), (48.6, 11.2), (-48.0, -169.0)] + random_points(40, 4)
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pts)],
+                               "point_id long, lat double, lon double")
+    found = nearest_neighbours(df, df.withColumnRenamed("point_id", "cand_id"), 3, exclude_self=True)
+    got = {(r.point_id, r.rank): r.cand_id for r in found.collect()}
+    assert len(got) == 3 * len(pts)
+    for i in [*range(0, 1500, 25), *range(1500, len(pts))]:
+        best = sorted((haversine(pts[i], c), j) for j, c in enumerate(pts) if j != i)[:3]
+        assert [got[(i, k + 1)] for k in range(3)] == [j for _, j in best]
 
 
 def test_point_in_polygon_even_odd_with_hole(spark):
