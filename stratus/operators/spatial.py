@@ -32,6 +32,8 @@ _AXES = ("_ux", "_uy", "_uz")
 _CUBE_CANDIDATES = 32
 #: Edges of the cubes from one step of the search to the next; the smallest are about 12 m.
 _EDGES = [2.0 ** -(2 * step + 1) for step in range(10)]
+#: Edge of the eight cubes around the centre, where the search starts.
+_EIGHTH = 2.0
 #: Room for rounding errors when squared chords are compared.
 _SLACK = 1e-14
 
@@ -89,9 +91,11 @@ def nearest_neighbours(
     places = _with_unit(points.select(F.col("lat").alias("_plat"), F.col("lon").alias("_plon")).distinct(),
                         "_plat", "_plon")
     place = Window.partitionBy("_plat", "_plon")
-    left = places.withColumn("_in", F.lit(0))
+    left = places.withColumn("_in", F.explode(F.array(*[
+        F.struct(*[F.lit(at).cast("long").alias(axis) for axis, at in zip("xyz", eighth)])
+        for eighth in itertools.product((-1, 0), repeat=3)])))
     for step in range(steps + 1):
-        parent = _cube(_EDGES[step - 1]) if step else F.lit(0)
+        parent = _cube(_EDGES[step - 1] if step else _EIGHTH)
         cubes = cands.groupBy(parent.alias("_in"), _cube(_EDGES[step]).alias("_cube")).agg(
             F.count("*").alias("_n"), *_box())
         if step == 0:

@@ -19,7 +19,7 @@ from stratus.functions.text import shortest_float_text
 from stratus.functions.timefns import offset_hours, utc_to_local
 from stratus.operators.binding import enrich_stations, station_timezones
 from stratus.plans.archive import ARCHIVE_CELLS_CTE, ws_chars_sql
-from stratus.plans.common import bound_readings, table
+from stratus.plans.common import bound_readings, plausible, table
 from stratus.plans.geo import NEAREST_PLACE_CTE, ZONE_CTE
 
 # Season months and afternoon hours of the gap question (local time).
@@ -31,15 +31,16 @@ DEFAULT_OFFSET_INSTANT = "2017-01-15 12:00:00"
 
 
 def _local_temperatures(spark: SparkSession, base_dir: str, country: bool,
-                        years: tuple[int, ...] | None = None) -> DataFrame:
+                        years: tuple[int, ...] | None = None,
+                        clean: bool = False) -> DataFrame:
     # A coarse UTC range, padded by a day on each side, prunes lines in the scan;
     # the exact local filter follows.
     between = None if not years else (
         dt.datetime(min(years), 1, 1) - dt.timedelta(days=1),
         dt.datetime(max(years) + 1, 1, 1) + dt.timedelta(days=1))
     cells = bound_readings(spark, base_dir, ["temperature"], country=country, tz=True,
-                           between=between)
-    cells = cells.where(F.col("tz").isNotNull())
+                           with_value=not clean, between=between)
+    cells = (plausible(cells) if clean else cells).where(F.col("tz").isNotNull())
     if country:
         cells = cells.where(F.col("country").isNotNull())
     return cells.withColumn("ts_local", utc_to_local("ts_utc", "tz"))
@@ -52,9 +53,12 @@ def local_time_observations(spark: SparkSession, base_dir: str) -> DataFrame:
                         "ts_local", "value")
 
 
-def local_daily_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per station and local date: readings, min, max and mean temperature."""
-    cells = _local_temperatures(spark, base_dir, country=False)
+def local_daily_extremes(spark: SparkSession, base_dir: str, clean: bool = False) -> DataFrame:
+    """Per station and local date: readings, min, max and mean temperature.
+
+    With ``clean`` lost decimal points are restored and implausible values left out.
+    """
+    cells = _local_temperatures(spark, base_dir, country=False, clean=clean)
     return cells.groupBy("station_id", F.to_date("ts_local").alias("local_date")).agg(
         F.count(F.lit(1)).alias("readings"), F.min("value").alias("min"),
         F.max("value").alias("max"), F.avg("value").alias("mean"))

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from plain_geometry import haversine, plain_components
 
 from stratus.operators.kmeans import kmeans_fixed_start
 from stratus.plans import learning, seasonal, series
@@ -66,6 +67,35 @@ def test_heat_spells_match_brute_force(spark, base):
     assert got == want
 
 
+def test_heat_waves_chain_over_stations_and_days(spark):
+    rng = random.Random(3)
+    places = {i: (rng.uniform(0, 12), rng.uniform(0, 12)) for i in range(40)}
+    first = dt.date(2020, 7, 1)
+    spells = []
+    for station in places:
+        for start in rng.sample(range(0, 60, 6), 3):
+            spells.append((station, first + dt.timedelta(days=start),
+                           first + dt.timedelta(days=start + rng.randint(2, 4)), 300 + rng.random()))
+    days = [(start + dt.timedelta(days=n), station, peak) for station, start, end, peak in spells
+            for n in range((end - start).days + 1)]
+    days.sort()
+
+    def near(i, j):
+        return abs((days[i][0] - days[j][0]).days) <= 1 and haversine(places[days[i][1]], places[days[j][1]]) <= 200
+
+    events = {}
+    for i, event in plain_components(days, near).items():
+        events.setdefault(event, []).append(days[i])
+    want = {(*own[0][:2], own[-1][0], len({d[1] for d in own}), len(own), max(d[2] for d in own))
+            for own in events.values()}
+    assert 5 < len(want) < len(spells)
+    found = series.heat_waves_of(
+        spark.createDataFrame(spells, "station_id long, start_day date, end_day date, peak double"),
+        spark.createDataFrame([(i, *place) for i, place in places.items()],
+                              "station_id long, latitude double, longitude double"))
+    assert {tuple(row) for row in found.collect()} == want
+
+
 def test_gap_fill_matches_brute_force(spark, base):
     panel = series.station_hourly_panel(spark, base).toPandas()
     panel = panel[panel["temperature"].notna()]

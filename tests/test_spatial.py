@@ -4,19 +4,13 @@ import math
 import random
 
 import pytest
+from plain_geometry import haversine, plain_components
 
 from stratus.functions.geo import EARTH_RADIUS_KM
 from stratus.operators.graph import connected_components
 from stratus.operators.spatial import containing_polygon, links_within, nearest_neighbours
 
 
-def haversine(a, b):
-    p1, p2 = math.radians(a[0]), math.radians(b[0])
-    dp, dl = p2 - p1, math.radians(b[1]) - math.radians(a[1])
-    h = math.sin(dp / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(dl / 2) ** 2
-    return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(h)))
-
-
 def random_points(n, seed):
     rng = random.Random(seed)
     pts = []
@@ -55,20 +49,6 @@ def test_nearest_excluding_self_with_few_candidates(spark):
     assert rows == [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 1), (2, 2, 0)]
 
 
-def plain_components(pts, near):
-    """The smallest index reachable from each point over pairs for which ``near`` holds."""
-    found = list(range(len(pts)))
-    for start in range(len(pts)):
-        if found[start] == start:
-            reached = [start]
-            for i in reached:
-                for j in range(start + 1, len(pts)):
-                    if found[j] == j and near(i, j):
-                        found[j] = start
-                        reached.append(j)
-    return dict(enumerate(found))
-
-
 @pytest.mark.parametrize("radius, spread", [(25.0, 2.0), (12.0, 2.0), (40.0, 0.3)])
 def test_links_connect_what_all_pairs_do(spark, radius, spread):
     rng = random.Random(5)
