@@ -357,12 +357,12 @@ def _score(model):
                         pa.array(np.add.reduceat(chances, starts)),
                         pa.ListArray.from_arrays(
                             pa.array(bounds.astype(np.int32)), pa.array(words[rare])),
-                        pa.ListArray.from_arrays(
-                            pa.array(pair_bounds.astype(np.int32)), pa.StructArray.from_arrays(
-                                [pa.array(unsettled.pairs), pa.array(unsettled.before.astype(np.float64)),
-                                 pa.array(unsettled.gain)], ["pair", "before", "gain"])),
+                        *(pa.ListArray.from_arrays(pa.array(pair_bounds.astype(np.int32)), pa.array(values))
+                          for values in (unsettled.pairs, unsettled.before.astype(np.float32),
+                                         unsettled.gain.astype(np.float32))),
                     ],
-                    names=["row", "id", "n_tokens", "n_known", "base", "score", "rare", "open"])
+                    names=["row", "id", "n_tokens", "n_known", "base", "score", "rare",
+                           "pair", "before", "gain"])
                 number += part.num_rows
 
     return score
@@ -371,7 +371,7 @@ def _score(model):
 def _with_rarer_pairs(scored: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add to the scores what pairs outside the filter contribute."""
     share = F.least(_typical(F.col("n")) / F.col("before"), F.lit(1.0))
-    gained = scored.select("row", F.inline("open")).join(pairs, "pair").groupBy("row").agg(
+    gained = scored.select("row", F.inline(F.arrays_zip("pair", "before", "gain"))).join(pairs, "pair").groupBy("row").agg(
         F.sum(F.log10(1 + share * F.col("gain"))).alias("_gained"))
     return scored.join(gained, "row", "left").withColumn(
         "score", F.col("score") + F.coalesce("_gained", F.lit(0.0)))
@@ -409,9 +409,9 @@ def score_texts(
             T.StructField("base", double),
             T.StructField("score", double),
             T.StructField("rare", T.ArrayType(long)),
-            T.StructField("open", T.ArrayType(T.StructType([
-                T.StructField("pair", long), T.StructField("before", double),
-                T.StructField("gain", double)]))),
+            T.StructField("pair", T.ArrayType(long)),
+            T.StructField("before", T.ArrayType(T.FloatType())),
+            T.StructField("gain", T.ArrayType(T.FloatType())),
         ])))
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row").agg(
         F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_base"))
