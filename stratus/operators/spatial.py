@@ -29,7 +29,7 @@ from stratus.session import materialise
 
 _AXES = ("_ux", "_uy", "_uz")
 #: Candidates in a cube that are compared rather than split further.
-_CUBE_CANDIDATES = 32
+_CUBE_CANDIDATES = 256
 #: Edges of the cubes from one step of the search to the next; the smallest are about 12 m.
 _EDGES = [2.0 ** -(2 * step + 1) for step in range(10)]
 #: Edge of the eight cubes around the centre, where the search starts.
