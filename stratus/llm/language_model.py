@@ -36,8 +36,6 @@ FREQUENT = 1 << 19
 #: Size of the filter as far as pairs fill it; pairs beyond it are joined.
 FILTER_BYTES = 96 << 20
 BITS_PER_ENTRY, PROBES = 8, 3
-#: Pairs seen once are not kept.
-LEAST_PAIRS = 2
 #: Trust in a pair's share after a word seen often, and the count at which half of it is reached.
 PAIR_TRUST, HALF_TRUST = 0.7, 4.0
 
@@ -82,14 +80,23 @@ _PARTS = pa.schema([
     ("often", pa.binary()), ("counts", pa.binary())])
 
 
+def _pack_pairs(keys: np.ndarray) -> bytes:
+    """Pair keys without their top bytes, which the segment tells in part."""
+    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]).tobytes()
+
+
+def _unpack_pairs(packed: bytes) -> np.ndarray:
+    data = np.frombuffer(packed, dtype=np.uint8).reshape(-1, _KEY_BYTES)
+    keys = np.zeros((len(data), 8), dtype=np.uint8)
+    keys[:, :_KEY_BYTES] = data
+    return keys.view(np.uint64).reshape(-1)
+
+
 def _count(segments: int):
     """Count words (size 1) and pairs (size 2) of a slice, packed by segment of their keys."""
 
     def pack(keys: np.ndarray, size: int) -> bytes:
-        if size == 1:
-            return keys.tobytes()
-        # Without the top bytes, which the segment tells in part.
-        return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]).tobytes()
+        return keys.tobytes() if size == 1 else _pack_pairs(keys)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,16 +118,12 @@ def _count(segments: int):
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    """Add up the counts of one segment; of pairs only the repeated ones are kept."""
+    """Add up the counts of one segment; pairs that occur once are packed without a count."""
     size, segment = table.column("size")[0].as_py(), table.column("segment")[0].as_py()
 
     def unpack(name: str) -> np.ndarray:
-        data = np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=np.uint8)
-        if size == 1:
-            return data.view(np.uint64)
-        keys = np.zeros((len(data) // _KEY_BYTES, 8), dtype=np.uint8)
-        keys[:, :_KEY_BYTES] = data.reshape(-1, _KEY_BYTES)
-        return keys.view(np.uint64).reshape(-1)
+        data = b"".join(table.column(name).to_pylist())
+        return np.frombuffer(data, dtype=np.uint64) if size == 1 else _unpack_pairs(data)
 
     once, often = unpack("once"), unpack("often")
     counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), dtype=np.int64)
@@ -130,12 +133,15 @@ def _merge(table: pa.Table) -> pa.Table:
     keys, counts = keys[order], counts[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     keys, counts = keys[starts], np.add.reduceat(counts, starts)
+    single = b""
     if size == 2:
-        keys, counts = keys[counts >= LEAST_PAIRS], counts[counts >= LEAST_PAIRS]
+        single = _pack_pairs(keys[counts == 1])
+        keys, counts = keys[counts > 1], counts[counts > 1]
     return pa.table({
         "size": pa.array([size], pa.int32()), "segment": pa.array([segment], pa.int32()),
         "keys": pa.array([keys.view(np.int64)], pa.list_(pa.int64())),
-        "counts": pa.array([counts], pa.list_(pa.int64()))})
+        "counts": pa.array([counts], pa.list_(pa.int64())),
+        "once": pa.array([single], pa.binary())})
 
 
 def levels(counts: np.ndarray) -> np.ndarray:
@@ -155,12 +161,12 @@ def _places(keys: np.ndarray, level, probe: int, sizes) -> np.ndarray:
 
 
 def _build(least_pairs: int):
-    """Turn each segment's counts into bits; words enter from level 1 on, pairs from level 2."""
+    """Turn each segment's counts into bits, for all words and for pairs of ``least_pairs`` on."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, segments, keys, counts = (batch.column(name) for name in (
-                "size", "segment", "keys", "counts"))
+            sizes, segments, keys, counts, once = (batch.column(name) for name in (
+                "size", "segment", "keys", "counts", "once"))
             for row in range(batch.num_rows):
                 size = sizes[row].as_py()
                 own = keys[row].values.to_numpy().view(np.uint64)
@@ -168,10 +174,14 @@ def _build(least_pairs: int):
                 if size == 2:
                     kept = counts[row].values.to_numpy() >= least_pairs
                     own, level = own[kept], level[kept]
-                entries = int(np.maximum(level - size + 1, 0).sum())
+                    if least_pairs == 1:
+                        single = _unpack_pairs(once[row].as_py())
+                        own = np.concatenate([own, single])
+                        level = np.concatenate([level, np.ones(len(single), level.dtype)])
+                entries = int(level.sum())
                 places = (entries * BITS_PER_ENTRY + 7) // 8 * 8
                 bits = np.zeros(places, dtype=bool)
-                for at in range(size, int(level.max(initial=0)) + 1):
+                for at in range(1, int(level.max(initial=0)) + 1):
                     entered = own[level >= at]
                     for probe in range(PROBES):
                         bits[_places(entered, at, probe, places)] = True
@@ -205,7 +215,7 @@ class CountFilter:
         starts, sizes = self.starts[size - 1, segment], self.sizes[size - 1, segment]
         found = np.zeros(len(keys), dtype=np.int64)
         active = np.flatnonzero(sizes > 0)
-        level = size
+        level = 1
         while len(active):
             for probe in range(PROBES):
                 places = starts[active] + _places(keys[active], level, probe, sizes[active])
@@ -261,8 +271,8 @@ class Model:
         share = np.minimum(pair / np.maximum(before, 1), 1)
         trust = np.where(before > 0, PAIR_TRUST * before / (before + HALF_TRUST), 0)
         alone = np.maximum((1 - trust) * chance[later], 1e-300)
-        # Both words of a repeated pair are repeated themselves.
-        is_open = (pair == 0) & (before > 1) & (count[later] > 1) & (self.least_pairs > LEAST_PAIRS)
+        # The corpus has both words of each of its pairs.
+        is_open = (pair == 0) & (before > 0) & (count[later] > 0) & (self.least_pairs > 1)
         chance[later] = trust * share + alone
         return np.log10(np.maximum(chance, 1e-300)), OpenPairs(
             later[is_open], self.counts.stored_pairs(keys[is_open]), before[is_open],
@@ -275,11 +285,14 @@ def _segments(docs: DataFrame) -> int:
 
 
 def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
-    """Exact counts of all words and of repeated pairs, one row per size and segment of keys."""
+    """Exact counts of all words and pairs, one row per size and segment of keys.
+
+    ``once`` has the pairs that occur once, ``keys`` and ``counts`` all else.
+    """
     packed = texts.select("text").mapInArrow(_count(segments), (
         "size int, segment int, once binary, often binary, counts binary"))
     return materialise(packed.groupBy("size", "segment").applyInArrow(
-        _merge, "size int, segment int, keys array<long>, counts array<long>"))
+        _merge, "size int, segment int, keys array<long>, counts array<long>, once binary"))
 
 
 def _typical(n: Column) -> Column:
@@ -287,12 +300,21 @@ def _typical(n: Column) -> Column:
     return F.when(n > 1, F.sqrt(F.lit(0.5)) * F.pow(F.lit(2.0), F.length(F.bin(n)))).otherwise(1.0)
 
 
+def _single_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for segment, once in zip(batch.column("segment"), batch.column("once"), strict=True):
+            pairs = _unpack_pairs(once.as_py()) | np.uint64(segment.as_py() << 8 * _KEY_BYTES)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(pairs.view(np.int64)), pa.array(np.ones(len(pairs), np.int64))], names=["pair", "n"])
+
+
 def _pairs_from(counted: DataFrame) -> DataFrame:
-    """(pair, n) of all repeated pairs."""
-    return counted.where("size = 2").select(
-        "segment", F.explode(F.arrays_zip("keys", "counts")).alias("p")).select(
+    """(pair, n) of all pairs."""
+    pairs = counted.where("size = 2")
+    repeated = pairs.select("segment", F.explode(F.arrays_zip("keys", "counts")).alias("p")).select(
         F.shiftleft(F.col("segment").cast("long"), 8 * _KEY_BYTES).bitwiseOR(F.col("p.keys")).alias("pair"),
         F.col("p.counts").alias("n"))
+    return repeated.unionAll(pairs.select("segment", "once").mapInArrow(_single_pairs, "pair long, n long"))
 
 
 def learn(counted: DataFrame, words: DataFrame, segments: int, filter_bytes: int) -> Model:
@@ -302,17 +324,17 @@ def learn(counted: DataFrame, words: DataFrame, segments: int, filter_bytes: int
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
         F.coalesce(F.sum(digits), F.lit(0)), F.coalesce(F.sum(typical), F.lit(0.0))).first()
     # Pairs enter from the most frequent down, as long as they fit.
-    pairs = counted.where("size = 2").select(F.explode("counts").alias("n")).groupBy(
-        F.least("n", F.lit(1 << 16)).alias("n")).agg(F.sum(F.length(F.bin("n")) - 1).alias("entries"))
+    pairs = counted.where("size = 2")
+    repeated = pairs.select(F.explode("counts").alias("n")).groupBy(
+        F.least("n", F.lit(1 << 16)).alias("n")).agg(F.sum(F.length(F.bin("n"))).alias("entries"))
+    single = pairs.agg(F.coalesce(F.sum(F.length("once")), F.lit(0))).first()[0] // _KEY_BYTES
     room = filter_bytes * 8 // BITS_PER_ENTRY - levels_sum
     least = _NO_PAIRS
-    for row in pairs.orderBy(F.desc("n")).collect():
-        room -= row["entries"]
+    for n, entries in [*repeated.orderBy(F.desc("n")).collect(), (1, single)]:
+        room -= entries
         if room < 0:
             break
-        least = row["n"]
-    else:
-        least = LEAST_PAIRS
+        least = n
     rows = counted.mapInArrow(_build(least), "size int, segment int, bits binary")
     parts = rows.toArrow()
     size, segment = (parts.column(name).to_numpy() for name in ("size", "segment"))
@@ -415,7 +437,7 @@ def score_texts(
         ])))
     rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word").groupBy("row").agg(
         F.count("*").alias("_known"), F.sum(F.log10(F.col("n") + 1)).alias("_base"))
-    if model.least_pairs > LEAST_PAIRS:
+    if model.least_pairs > 1:
         scored = _with_rarer_pairs(scored, _pairs_from(counted).where(F.col("n") < model.least_pairs))
     total = F.log10(F.lit(float(model.tokens + model.words + 1)))
     return scored.join(rare, "row", "left").select(

@@ -223,6 +223,17 @@ def test_pairs_beyond_the_filter_still_count(spark, docs):
         assert joined == pytest.approx(whole, rel=0.03, abs=0.5)
 
 
+@pytest.mark.parametrize("filter_bytes", [96 << 20, 0])
+def test_pairs_that_occur_once_count(spark, filter_bytes):
+    own = [f"w{n}" for n in range(400)]
+    rows = [(1, " ".join(own)), (2, " ".join(own)), (3, " ".join(own[::2] + own[1::2]))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = language_model.score_texts(frame, F.col("doc_id") == 1, filter_bytes=filter_bytes).collect()
+    score = {row.doc_id: row.score for row in found}
+    # The same words in the learnt order and in another.
+    assert score[2] == pytest.approx(score[1]) and score[2] > score[3] + 300
+
+
 def test_word_hashes_tell_texts_apart():
     from stratus.llm.words import NOT_SPACE, hash_words
 
