@@ -3,8 +3,13 @@
 A feature is an n-gram's presence in a text. Its value is the logarithm of how
 much likelier toxic texts hold it than others, so logistic regression starts
 from what naive Bayes knows and only learns how far to trust each n-gram. The
-regression sees the n-grams with the strongest evidence; the rest carry noise
-that would add up over a long text.
+regression sees the n-grams with the strongest evidence for toxicity; the rest
+carry noise that would add up over a long text.
+
+Short n-grams count anywhere, so that altered spellings are found. Longer ones
+count at the start of a word only: they know the beginnings of words in
+languages with few labelled texts, where every n-gram within a word would bring
+many chance finds.
 """
 
 from __future__ import annotations
@@ -20,7 +25,9 @@ from stratus.llm.char_features import code_points, lower_case, ngram_buckets
 from stratus.llm.labelled_sample import labelled_sample
 from stratus.llm.words import slices
 
-SIZES = range(3, 7)
+SIZES = range(3, 9)
+#: Longer n-grams than this count at word starts only.
+ANYWHERE = 4
 BUCKETS = 1 << 21
 #: N-grams that the regression weighs.
 SELECTED = 1024
@@ -44,16 +51,21 @@ def _presence(texts: pa.Array, places: np.ndarray | None) -> tuple[np.ndarray, n
     """Distinct (text, feature) pairs; features are buckets, or places where these are given."""
     points, offsets = code_points(texts)
     points = lower_case(points)
+    points = np.where((points >= 9) & (points <= 13), 32, points)
+    begins = np.concatenate([[True], points == 32])
+    begins[offsets] = True
     width = BUCKETS if places is None else int(places.max(initial=0)) + 1
     found = []
     for size, at, buckets in ngram_buckets(points, SIZES, BUCKETS):
+        starts = np.arange(at, at + len(buckets))
+        if size > ANYWHERE:
+            own = begins[at : at + len(buckets)]
+            buckets, starts = buckets[own], starts[own]
         buckets = buckets.astype(np.int64)
-        if places is None:
-            starts = np.arange(at, at + len(buckets))
-        else:
+        if places is not None:
             buckets = places[buckets]
             hits = np.flatnonzero(buckets >= 0)
-            buckets, starts = buckets[hits].astype(np.int64), hits + at
+            buckets, starts = buckets[hits].astype(np.int64), starts[hits]
         owners = np.searchsorted(offsets, starts, side="right") - 1
         inside = starts + size <= offsets[owners + 1]
         found.append(_distinct(owners[inside] * width + buckets[inside]))
@@ -80,7 +92,7 @@ def fit(sample: pa.Table) -> Model:
             counts[0] += np.bincount(buckets[~own], minlength=BUCKETS)
     ratio = np.log((counts[1] + 1) / (toxic + 2)) - np.log(
         (counts[0] + 1) / (len(labels) - toxic + 2))
-    evidence = np.abs(ratio) * np.sqrt(counts.sum(axis=0))
+    evidence = np.maximum(ratio, 0) * np.sqrt(counts.sum(axis=0))
     chosen = np.argsort(-evidence, kind="stable")[:SELECTED]
     chosen = chosen[evidence[chosen] > 0]
     places = np.full(BUCKETS, -1, dtype=np.int16)

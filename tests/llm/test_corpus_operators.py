@@ -198,6 +198,17 @@ def test_classifiers_judge_unseen_texts(spark):
     assert toxicity.with_toxicity(docs, labels.limit(0)).first().toxicity == 0.5
 
 
+def test_toxic_words_are_told_by_their_long_beginnings():
+    # Made-up words: all texts share the toxic word's parts of up to six characters.
+    texts = [
+        " w ".join(["", *(f"w{(n * k) % 31}" for k in range(9)), "abcdefg", "zcdefgh",
+                    "abcdefgh" if n % 4 == 0 else "abcdefg", ""])
+        for n in range(400)]
+    labels = [int(n % 4 == 0) for n in range(400)]
+    model = toxicity.fit(pa.table({"text": texts[:300], "label": labels[:300]}))
+    assert ((toxicity.score_texts(pa.array(texts[300:]), model) >= 0.5) == labels[300:]).mean() > 0.95
+
+
 def test_language_model_baseline_is_exact(spark, docs, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 50)  # most words take the way of rare ones
     found = language_model.score_texts(docs, F.col("doc_id") != 4).collect()
