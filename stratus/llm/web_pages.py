@@ -11,7 +11,8 @@ from each page.
 Where the markup itself names a part (a navigation element, a footer, a class
 such as ``ad``), that settles the matter: named frame parts go however much
 their text varies, and the inside of a named article stays however often it is
-copied.
+copied. Only a whole name counts, as ``with-sidebar`` may well name the article's
+column, and what holds the article is no frame, whatever its name.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ VOID = frozenset("area base col embed hr param source track wbr br img input met
 ARTICLE = frozenset("article main".split())
 # Elements that belong to a page's frame.
 FRAME_TAGS = frozenset("nav footer aside form header menu dialog".split())
-# Words in classes, ids and roles that name a part of a page's frame.
+# Classes, ids and roles that name a part of a page's frame.
 FRAME_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent"
     " contentinfo cookie cookies disqus footer gdpr header login masthead menu menubar modal nav navbar"
@@ -74,8 +75,11 @@ class Node:
 
     tag: str
     path: int
-    in_article: bool
-    in_frame: bool
+    parent: Node | None = None
+    is_article: bool = False
+    in_article: bool = False
+    is_frame: bool = False
+    in_frame: bool = False
     children: int = 0
 
 
@@ -86,19 +90,38 @@ class Block:
 
 
 def _open(tag: str, attributes: str, parent: Node) -> Node:
-    words = [] if not attributes else _WORD.findall(
-        " ".join("".join(found) for found in _NAMES.findall(attributes)).lower())
+    names = [] if not attributes else " ".join("".join(found) for found in _NAMES.findall(attributes)).lower().split()
+    words = _WORD.findall(" ".join(names))
     path = zlib.crc32(f"{tag} {' '.join(words)}".encode(), parent.path)
-    is_article = tag in ARTICLE or "main" in words and "role" in attributes.lower()
-    named = not FRAME_WORDS.isdisjoint(words)
+    is_article = tag in ARTICLE or "main" in names and "role" in attributes.lower()
     # An article's own header holds its title.
-    frame = named or tag in FRAME_TAGS and not (tag == "header" and parent.in_article)
-    return Node(tag, path, parent.in_article or is_article, parent.in_frame or frame)
+    frame = {name for name in names if name in FRAME_WORDS} | ({tag} & FRAME_TAGS)
+    if parent.in_article:
+        frame.discard("header")
+    return Node(tag, path, parent, is_article, parent.in_article or is_article, bool(frame))
+
+
+def _settle_frame(nodes: list[Node]) -> None:
+    """Mark what stands in frame elements; ``nodes`` has parents before their children."""
+
+    def spread() -> None:
+        for node in nodes:
+            node.in_frame = node.is_frame or node.parent is not None and node.parent.in_frame
+
+    spread()
+    articles = [node for node in nodes if node.is_article and not node.is_frame]
+    if articles and all(node.in_frame for node in articles):
+        # The page's article comes first; later ones may be comments or teasers.
+        around = articles[0].parent
+        while around is not None:
+            around.is_frame = False
+            around = around.parent
+        spread()
 
 
 def parse(page: str) -> tuple[list[Block], list[Node]]:
     """The text blocks of a page in order, and all its elements."""
-    root = Node("", 0, False, False)
+    root = Node("", 0)
     open_, nodes, blocks, text = [root], [root], [], []
 
     def flush() -> None:
@@ -134,6 +157,7 @@ def parse(page: str) -> tuple[list[Block], list[Node]]:
             open_.append(node)
     text.append(page[at:])
     flush()
+    _settle_frame(nodes)
     return blocks, nodes
 
 

@@ -158,6 +158,17 @@ def test_pages_lose_their_frame(spark):
     assert got == {n: f"Story & more {n} End {n}" for n in range(8)} | {8: "", 9: "", 10: "T a b c"}
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><article>Story</article><div class='sidebar'>x</div>",
+    "<body class='sidebar'><article>Story</article><div id='comments'><article>x</article></div>",
+    "<div class='content with-sidebar'><p>Story</div><div class='wide ad'>x</div>",
+    "<article><h1 class='entry-header'>Story</h1><div class='ad'>x</div></article>",
+    "<form id='search'><main>Story</main></form><footer>x</footer>",
+])
+def test_names_that_only_mention_a_frame_part_keep_their_text(page):
+    assert web_pages._main_text(pa.array([page]), pa.array([None], pa.list_(pa.int64()))).to_pylist() == ["Story"]
+
+
 def test_neighbours_are_nearly_those_of_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16))
