@@ -158,12 +158,15 @@ def _find(words: Words, tests: TestSuffixes, hit: np.ndarray):
         np.add.at(edges, starts + width, -1)
         owners = np.unique(np.searchsorted(words.offsets, starts, side="right") - 1)
         names = {int(tests.items[suffix]) for suffix in suffixes}
-        # Matches beyond the window's end are followed word by word from here.
-        deepest = int(reached[suffixes].max())
         longest[owners] = np.maximum(longest[owners], width)
-        if deepest > width:
-            best = suffixes[int(np.argmax(reached[suffixes]))]
-            _extend(words, array, tests, best, low, high, width, longest)
+        # Matches beyond the window's end are followed word by word, once for each way to go on.
+        ways = {}
+        for suffix in suffixes:
+            if reached[suffix] > width:
+                start = int(tests.starts[suffix])
+                ways[tests.codes[start + width : start + int(reached[suffix])].tobytes()] = suffix
+        for suffix in ways.values():
+            _extend(words, array, tests, suffix, low, high, width, longest)
         for owner in owners.tolist():
             items[owner] |= names
     hit |= np.cumsum(edges[:-1]) > 0

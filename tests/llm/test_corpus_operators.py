@@ -107,6 +107,17 @@ def test_benchmark_matches_equal_plain_search(spark, docs, texts, block):
     assert decontamination.decontaminate(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_longest_match_follows_every_item_that_begins_alike():
+    from stratus.llm.words import ALNUM, hash_words
+
+    begin = " ".join(words(10, 1))
+    texts = pa.array([f"{begin} a b c d e", f"{begin} f g", f"{begin} x"])
+    own = hash_words(texts, ALNUM)
+    tests = decontamination.prepare(texts[:2], 10)
+    _, longest = decontamination._find(own, tests, np.zeros(len(own.hashes), dtype=bool))
+    assert longest.tolist() == [15, 12, 10]
+
+
 def test_chunked_encoding_equals_encoding_whole_texts(spark, docs, texts):
     ranks = byte_pairs.read_ranks()
     codec = byte_pairs._codec(ranks, byte_pairs.SPLIT_PATTERN)
