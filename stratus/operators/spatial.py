@@ -10,9 +10,9 @@ lie within some distance hold ``k`` candidates, boxes beyond it are left out.
 Only a few cubes per point remain at each step, in a crowded city as in an
 empty sea, and only their candidates are compared.
 
-Polygons are bucketed by the grid cells their bounding box covers; a point
-joins only the polygons of its own cell and the exact even-odd test then runs
-on Spark's higher-order array functions.
+Polygons become a grid of cells, each wholly inside a zone or cut by its edge. A
+point joins the cells first; only in a cut cell does the exact even-odd test run,
+against the edges that reach the point's grid row.
 """
 
 from __future__ import annotations
@@ -186,17 +186,71 @@ def links_within(points: DataFrame, radius_km: float, point_id: str = "point_id"
         edge /= 4
 
 
-# Grid used to bucket polygons by bounding box, in degrees.
+#: Cells of the polygon index, in degrees.
 POLYGON_CELL_DEG = 2.0
+#: Edges this close to a cell count as cutting it, whichever way they were rounded.
+_TOUCH_DEG = 1e-9
 
-_CROSSINGS = """
-aggregate(rings, 0, (acc, ring) -> acc + IF(size(ring) < 2, 0, size(filter(
-  sequence(0, size(ring) - 1),
-  i -> CASE WHEN (ring[i].lat > _py) <> (ring[(i + 1) % size(ring)].lat > _py)
-            THEN _px < (ring[(i + 1) % size(ring)].lon - ring[i].lon) * (_py - ring[i].lat)
-                       / (ring[(i + 1) % size(ring)].lat - ring[i].lat) + ring[i].lon
-            ELSE false END))))
-"""
+
+def _crosses(edge: Column, x: Column, y: Column) -> Column:
+    """Whether a ray from (x, y) towards larger x crosses the edge."""
+    at = (edge["x2"] - edge["x1"]) * (y - edge["y1"]) / (edge["y2"] - edge["y1"]) + edge["x1"]
+    return F.when((edge["y1"] > y) != (edge["y2"] > y), x < at).otherwise(F.lit(False))
+
+
+def _is_inside(edges: Column, x: Column, y: Column) -> Column:
+    return F.size(F.filter(edges, lambda edge: _crosses(edge, x, y))) % 2 == 1
+
+
+def _cells_cut(edge: Column, row: Column, cell: float) -> Column:
+    """The columns of all cells of a grid row that the edge runs through."""
+    def x_at(y: Column) -> Column:
+        y = F.greatest(F.least(y, F.greatest(edge["y1"], edge["y2"])), F.least(edge["y1"], edge["y2"]))
+        return edge["x1"] + (y - edge["y1"]) * (edge["x2"] - edge["x1"]) / (edge["y2"] - edge["y1"])
+
+    level = edge["y1"] == edge["y2"]
+    ends = [F.when(level, edge[end]).otherwise(x_at(y))
+            for end, y in (("x1", row * cell), ("x2", (row + 1) * cell))]
+    return F.sequence(F.floor((F.least(*ends) - _TOUCH_DEG) / cell),
+                      F.floor((F.greatest(*ends) + _TOUCH_DEG) / cell))
+
+
+def _polygon_rows(zones: DataFrame, cell: float) -> DataFrame:
+    """Each zone's edges by grid row: (zone_id, tz, _cy, _edges).
+
+    An edge is in every row it reaches, and a row's edges are all that can
+    cross a ray from a point in it.
+    """
+    edge = """transform(ring, (p, i) -> named_struct(
+      'x1', p.lon, 'y1', p.lat,
+      'x2', ring[(i + 1) % size(ring)].lon, 'y2', ring[(i + 1) % size(ring)].lat))"""
+    edges = zones.select("zone_id", "tz", F.explode("rings").alias("ring")).where(
+        F.size("ring") > 1).select("zone_id", "tz", F.explode(F.expr(edge)).alias("edge"))
+    low, high = (F.floor((pick("edge.y1", "edge.y2") + by) / cell)
+                 for pick, by in ((F.least, -_TOUCH_DEG), (F.greatest, _TOUCH_DEG)))
+    return edges.withColumn("_cy", F.explode(F.sequence(low, high))).groupBy("zone_id", "tz", "_cy").agg(
+        F.collect_list("edge").alias("_edges"))
+
+
+def _marked(is_cut: bool):
+    return lambda x: F.struct(x.alias("_cx"), F.lit(is_cut).alias("_cut"))
+
+
+def _polygon_cells(rows: DataFrame, cell: float) -> DataFrame:
+    """(_cx, _cy, zone_id, tz, _cut): cells wholly inside a zone, and those its edge cuts.
+
+    No edge runs through the other cells of a row, so each lies inside or
+    outside as a whole, and its centre tells which.
+    """
+    cut = F.array_distinct(F.flatten(F.transform(
+        "_edges", lambda edge: _cells_cut(edge, F.col("_cy"), cell))))
+    between = F.array_except(F.sequence(F.array_min("_cut"), F.array_max("_cut")), "_cut")
+    whole = F.filter(between, lambda x: _is_inside(
+        F.col("_edges"), (x + 0.5) * cell, (F.col("_cy") + 0.5) * cell))
+    marked = F.concat(*(
+        F.transform(cells, _marked(is_cut))
+        for cells, is_cut in ((F.col("_cut"), True), (whole, False))))
+    return rows.withColumn("_cut", cut).select("zone_id", "tz", "_cy", F.inline(marked))
 
 
 def containing_polygon(points: DataFrame, zones: DataFrame, point_id: str = "point_id",
@@ -204,33 +258,23 @@ def containing_polygon(points: DataFrame, zones: DataFrame, point_id: str = "poi
     """For each point, the zone whose rings contain it (even-odd over all rings).
 
     ``points`` has (point_id, lat, lon); ``zones`` (zone_id, tz, rings) with
-    plane coordinates x = lon, y = lat. When several zones contain a point the
-    smallest zone_id wins. Points in no zone are absent from the result.
+    plane coordinates x = lon, y = lat and no zone_id twice. When several zones
+    contain a point the smallest zone_id wins. Points in no zone are absent from
+    the result.
+
+    Most points lie in cells wholly inside a zone and need no geometry. Only
+    those in cells that an edge cuts are tested, against that zone's edges in
+    their own grid row, so a continent's outline is never compared as a whole.
     """
-    bbox = zones.select(
-        "zone_id", "tz", "rings",
-        F.flatten("rings").alias("_v"))
-    bbox = bbox.select(
-        "zone_id", "tz", "rings",
-        F.array_min(F.transform("_v", lambda p: p["lon"])).alias("_x0"),
-        F.array_max(F.transform("_v", lambda p: p["lon"])).alias("_x1"),
-        F.array_min(F.transform("_v", lambda p: p["lat"])).alias("_y0"),
-        F.array_max(F.transform("_v", lambda p: p["lat"])).alias("_y1"))
-    g = F.lit(cell_deg)
-    cells = bbox.select(
-        "zone_id", "tz", "rings", "_x0", "_x1", "_y0", "_y1",
-        F.explode(F.sequence(F.floor(F.col("_x0") / g), F.floor(F.col("_x1") / g))).alias("_cx"),
-    ).select(
-        "zone_id", "tz", "rings", "_x0", "_x1", "_y0", "_y1", "_cx",
-        F.explode(F.sequence(F.floor(F.col("_y0") / g), F.floor(F.col("_y1") / g))).alias("_cy"))
-    pts = points.select(F.col(point_id).alias("_pid"), F.col("lon").alias("_px"),
-                        F.col("lat").alias("_py"),
-                        F.floor(F.col("lon") / g).alias("_cx"),
-                        F.floor(F.col("lat") / g).alias("_cy"))
-    cand = join_dimension(pts, cells, ["_cx", "_cy"])
-    cand = cand.where(F.col("_px").between(F.col("_x0"), F.col("_x1"))
-                      & F.col("_py").between(F.col("_y0"), F.col("_y1")))
-    inside = cand.where(F.expr(_CROSSINGS) % 2 == 1)
+    rows = materialise(_polygon_rows(zones, cell_deg))
+    cells = _polygon_cells(rows, cell_deg)
+    placed = points.select(
+        F.col(point_id).alias("_pid"), F.col("lon").alias("_px"), F.col("lat").alias("_py"),
+        F.floor(F.col("lon") / cell_deg).alias("_cx"), F.floor(F.col("lat") / cell_deg).alias("_cy"))
+    near = join_dimension(placed, cells, ["_cx", "_cy"])
+    edges = rows.select("zone_id", "_cy", F.lit(True).alias("_cut"), "_edges")
+    inside = join_dimension(near, edges, ["zone_id", "_cy", "_cut"], "left").where(
+        ~F.col("_cut") | _is_inside(F.col("_edges"), F.col("_px"), F.col("_py")))
     return inside.groupBy("_pid").agg(
         F.min_by(F.struct("zone_id", "tz"), "zone_id").alias("z")).select(
         F.col("_pid").alias(point_id), F.col("z.zone_id").alias("zone_id"),

@@ -109,6 +109,38 @@ def test_point_in_polygon_even_odd_with_hole(spark):
     assert got == {1: "Zone/L", 2: "Zone/L", 3: "Zone/L", 6: "Zone/Inner", 7: "Zone/Hole"}
 
 
+def plain_inside(rings, x, y):
+    inside = False
+    for ring in rings:
+        for (x1, y1), (x2, y2) in zip(ring, ring[1:] + ring[:1]):
+            if (y1 > y) != (y2 > y) and x < (x2 - x1) * (y - y1) / (y2 - y1) + x1:
+                inside = not inside
+    return inside
+
+
+def test_point_in_a_continent_with_a_ragged_coast(spark):
+    rng = random.Random(21)
+    coast = []
+    for n in range(2500):  # many edges within one cell, a few across several
+        angle, far = 2 * math.pi * n / 2500, 55 + rng.uniform(-3, 3) - 25 * (n % 500 == 0)
+        coast.append((far * math.cos(angle) * 1.6, far * math.sin(angle)))
+    lake = [(-10.0, -10.0), (14.0, -10.0), (14.0, 6.0), (-10.0, 6.0)]  # on cell borders
+    island = [(-2.0, -2.0), (3.5, -2.0), (0.5, 3.0)]
+    shapes = {7: [coast, lake], 3: [island], 9: [[(100.2, 60.2), (100.4, 60.2), (100.3, 60.5)]], 11: [[]]}
+    zones = spark.createDataFrame(
+        [(name, f"Zone/{name}", [[{"lon": x, "lat": y} for x, y in ring] for ring in rings])
+         for name, rings in shapes.items()],
+        "zone_id long, tz string, rings array<array<struct<lon:double,lat:double>>>")
+    pts = [(rng.uniform(-100, 110), rng.uniform(-70, 70)) for _ in range(3000)]
+    pts += [(100.3, 60.3), (0.0, 0.0), (50.0, 0.0)]
+    df = spark.createDataFrame([(i, y, x) for i, (x, y) in enumerate(pts)], "point_id long, lat double, lon double")
+    want = {i: min(found) for i, (x, y) in enumerate(pts)
+            if (found := [name for name, rings in shapes.items() if plain_inside(rings, x, y)])}
+    for cell in (2.0, 7.3):
+        got = {r.point_id: r.zone_id for r in containing_polygon(df, zones, cell_deg=cell).collect()}
+        assert got == want
+
+
 @pytest.mark.parametrize("k", [1, 5])
 def test_nearest_on_real_tables_is_exact(spark, data_root, k):
     base = f"{data_root}/sf0.1"
