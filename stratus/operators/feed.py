@@ -21,6 +21,7 @@ from stratus.functions.parsing import (
     trim_ws,
     within_limits,
 )
+from stratus.functions.timefns import seconds_between
 from stratus.operators.joins import join_dimension
 
 # Earliest plausible observation time; earlier ones come from clock resets.
@@ -96,9 +97,7 @@ def latest_values(valid: DataFrame) -> DataFrame:
 
 def delay_seconds(received: Column | str = "received_at",
                   observed: Column | str = "observed_at") -> Column:
-    r = F.col(received) if isinstance(received, str) else received
-    o = F.col(observed) if isinstance(observed, str) else observed
-    return (F.unix_micros(r.cast("timestamp")) - F.unix_micros(o.cast("timestamp"))) / 1e6
+    return seconds_between(observed, received)
 
 
 def with_previous(df: DataFrame, key: str, ts: str, carry: list[str]) -> DataFrame:

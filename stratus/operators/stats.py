@@ -7,9 +7,11 @@ all readings costs one partial row per task, not a list of its values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.operators.joins import join_dimension
+
 
 def summary_aggs(value: str = "value", count_name: str = "n") -> list[Column]:
     """Count, min, max, mean and sample standard deviation (NULL for one value)."""
@@ -53,18 +55,26 @@ def daily_summary(df: DataFrame, keys: list[str], ts: str = "ts_utc",
 def merge_summaries(df: DataFrame, keys: list[str]) -> DataFrame:
     """Merge (n, min, max, mean, m2) rows into n, min, max, avg, std per keys.
 
-    Uses the pooled identity m2 = sum(m2_i + n_i * (mean_i - mean)^2), written
-    as sum(m2_i) + sum(n_i * mean_i^2) - n * mean^2 over aggregated sums.
+    Deviations are taken from a value that all of a group's rows share, its
+    minimum, so readings far from zero lose no digits: constant readings give a
+    deviation of exactly 0.
     """
-    agg = df.groupBy(*keys).agg(
+    # A struct of keys equals another one where both hold nulls in the same places.
+    rows = df.withColumn("_group", F.struct(*keys))
+    least = rows.groupBy("_group").agg(F.min("min").alias("_base"))
+    off = F.col("mean") - F.col("_base")
+    agg = join_dimension(rows, least, "_group").groupBy(*keys).agg(
         F.sum("n").alias("n"), F.min("min").alias("min"), F.max("max").alias("max"),
-        F.sum(F.col("n") * F.col("mean")).alias("_s1"),
-        F.sum(F.col("m2") + F.col("n") * F.col("mean") * F.col("mean")).alias("_s2"))
+        F.min("_base").alias("_base"), F.sum(F.col("n") * off).alias("_s1"),
+        F.sum(F.col("m2") + F.col("n") * off * off).alias("_s2"))
+    constant = F.col("min") == F.col("max")
     mean = F.col("_s1") / F.col("n")
     m2 = F.greatest(F.col("_s2") - F.col("n") * mean * mean, F.lit(0.0))
     return agg.select(
-        *keys, "n", "min", "max", mean.alias("avg"),
-        F.when(F.col("n") > 1, F.sqrt(m2 / (F.col("n") - 1))).alias("std"))
+        *keys, "n", "min", "max",
+        F.when(constant, F.col("min")).otherwise(F.col("_base") + mean).alias("avg"),
+        F.when(F.col("n") > 1, F.when(constant, 0.0).otherwise(
+            F.sqrt(m2 / (F.col("n") - 1)))).alias("std"))
 
 
 def to_decimal_stats(df: DataFrame, precision: int = 10, scale: int = 2) -> DataFrame:
@@ -104,17 +114,3 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str,
     grouped = df.groupBy(*keys).agg(F.count(value).alias(count_name), q)
     return grouped.select(*keys, count_name,
                           *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-
-def previous_period_change(df: DataFrame, keys: list[str], value: str = "avg") -> DataFrame:
-    """Each row joined to the same month one year earlier: prev and change."""
-    prev = df.select(*keys, (F.col("year") + 1).alias("year"), "month",
-                     F.col(value).alias("prev_" + value))
-    joined = df.select(*keys, "year", "month", value).join(prev, [*keys, "year", "month"])
-    return joined.withColumn("change", F.col(value) - F.col("prev_" + value))
-
-
-def rank_within(df: DataFrame, partition: list[str], order: list[Column],
-                name: str = "rank") -> DataFrame:
-    return df.withColumn(name, F.row_number().over(
-        Window.partitionBy(*partition).orderBy(*order)).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.parsing import NUMERIC_MEASURES, WHITESPACE, trim_ws
+from stratus.functions.parsing import NUMERIC_MEASURES, WHITESPACE, measure_of_file, trim_ws
 from stratus.operators import binding
 from stratus.plans.common import bound_readings, table
 from stratus.sources import archive
@@ -45,9 +45,10 @@ def missing_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     stations = table(spark, base_dir, "stations").select(
         "station_id", trim_ws("city").alias("city"))
     cols = archive.header_columns(lines).select("measure", "city").distinct()
-    # The set of measures is tiny metadata (one name per file kind), so it is
-    # read to the driver and attached to each station as a literal array.
-    measures = sorted(r[0] for r in cols.select("measure").distinct().collect())
+    # A file counts for its measure whatever its header holds, or without one. Its
+    # name says which; these few names are attached to each station as an array.
+    measures = sorted(r[0] for r in lines.select(
+        measure_of_file("file_name").alias("measure")).distinct().collect())
     if not measures:
         return stations.select(F.lit(None).cast("string").alias("measure"),
                                "station_id", "city").limit(0)
@@ -125,7 +126,7 @@ FROM cols c LEFT JOIN station_index s ON s.city = c.city"""
 
 MISSING_STATIONS_SQL = f"""WITH {ARCHIVE_CELLS_CTE}
 SELECT m.measure, s.station_id, trim(s.city, {ws_chars_sql()}) AS city
-FROM stations s CROSS JOIN (SELECT DISTINCT measure FROM cols) m
+FROM stations s CROSS JOIN (SELECT DISTINCT measure FROM parsed) m
 WHERE NOT EXISTS (SELECT 1 FROM cols c WHERE c.measure = m.measure
                   AND c.city = trim(s.city, {ws_chars_sql()}))"""
 

@@ -65,7 +65,7 @@ def merged_lines(lines: DataFrame) -> DataFrame:
 
     last = F.coalesce(F.get("filled", F.size("filled") - 1)["place"], F.lit(-1))
     data = hours.join(names, "measure").select("measure", "ts_utc", F.concat(
-        F.date_format("ts_utc", "yyyy-MM-dd HH:mm:ss"),
+        F.col("ts_utc").cast("string"),
         F.array_join(F.transform("filled", after_commas), ""),
         F.repeat(F.lit(","), F.size("cities") - 1 - last)).alias("line"))
     data = materialise(data)

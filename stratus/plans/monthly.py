@@ -16,6 +16,8 @@ from stratus.operators import stats
 from stratus.plans.archive import ARCHIVE_CELLS_CTE, CLEANED_VALUE_SQL, WITHIN_LIMITS_SQL
 from stratus.plans.common import bound_readings, table
 from stratus.plans.geo import NEAREST_PLACE_CTE
+from stratus.session import run_folder
+from stratus.sinks.writers import write_store
 from stratus.sources import archive
 
 # Quantiles of the dashboard view and the rank accuracy of their sketch.
@@ -57,6 +59,25 @@ def daily_station_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.daily_summary(cells, ["measure", "city"])
 
 
+def monthly_stats_from_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly statistics per measure and city, merged from stored daily summaries.
+
+    The summaries are stored by measure and month, so a late day renews its own
+    month without reading the archive again.
+    """
+    month = F.trunc("day", "month")
+    store = run_folder(spark, "daily-summaries")
+    write_store(daily_station_summary(spark, base_dir).withColumn("month_start", month), store,
+                ["measure", "month_start"])
+    return merge_stored_days(spark, store)
+
+
+def merge_stored_days(spark: SparkSession, store: str) -> DataFrame:
+    """Monthly statistics of the daily summaries in ``store``."""
+    days = spark.read.parquet(store).withColumn("year", F.year("day")).withColumn("month", F.month("day"))
+    return stats.merge_summaries(days, ["measure", "city", "year", "month"])
+
+
 def daily_value_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each city-day's readings of a measure as one ascending list (repeats kept)."""
     cells = archive.numeric_cells(table(spark, base_dir, "wide_lines")).where(
@@ -138,6 +159,12 @@ SELECT measure, city, CAST(ts_utc AS DATE) AS day, count(*) AS n, min(value) AS
 FROM cells WHERE measure IN ('temperature', 'pressure', 'humidity') AND value IS NOT NULL
 GROUP BY ALL"""
 
+MONTHLY_STATS_FROM_DAYS_SQL = f"""WITH {ARCHIVE_CELLS_CTE}
+SELECT measure, city, year(ts_utc) AS year, month(ts_utc) AS month, count(*) AS n,
+       min(value) AS min, max(value) AS max, avg(value) AS avg, stddev_samp(value) AS std
+FROM cells WHERE measure IN ('temperature', 'pressure', 'humidity') AND value IS NOT NULL
+GROUP BY ALL"""
+
 DAILY_VALUE_LISTS_SQL = f"""WITH {ARCHIVE_CELLS_CTE}
 SELECT measure, city, CAST(ts_utc AS DATE) AS day, list(value ORDER BY value) AS values
 FROM cells WHERE measure IN ('temperature', 'pressure', 'humidity') AND value IS NOT NULL

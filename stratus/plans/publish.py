@@ -92,7 +92,7 @@ def build_unified_store(spark: SparkSession, base_dir: str, out: str) -> None:
     replaces exactly the hours of the months it touches.
     """
     unified = unified_hourly_observations(spark, base_dir).withColumn(
-        "month", F.date_format("hour_start", "yyyy-MM"))
+        "month", F.substring(F.col("hour_start").cast("string"), 1, 7))
     writers.write_store(unified, out, ["measure", "month"])
 
 

@@ -21,6 +21,7 @@ from stratus.operators.binding import enrich_stations, station_timezones
 from stratus.plans.archive import ARCHIVE_CELLS_CTE, ws_chars_sql
 from stratus.plans.common import bound_readings, plausible, table
 from stratus.plans.geo import NEAREST_PLACE_CTE, ZONE_CTE
+from stratus.session import materialise
 
 # Season months and afternoon hours of the gap question (local time).
 SUMMER_MONTHS = (6, 7, 8, 9)
@@ -156,6 +157,7 @@ def country_gap_ranking(spark: SparkSession, base_dir: str, country: str | None
     """
     ranking = seasonal_gap_ranking(spark, base_dir, year)
     if country is None:
+        ranking = materialise(ranking)  # at most one row per station, read twice
         busiest = ranking.groupBy("country").count().orderBy(
             F.desc("count"), F.asc("country")).limit(1).collect()
         if not busiest:

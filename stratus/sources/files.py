@@ -12,11 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stratus.operators.joins import BROADCAST_MAX_BYTES, join_dimension
 from stratus.session import materialise
 
 
-def read_archive_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
-    """Raw archive lines (file_name, line_no, line) from the CSV files under ``path``."""
+def read_archive_files(spark: SparkSession, path: str, pattern: str = "*.csv",
+                       offset_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Raw archive lines (file_name, line_no, line) from the CSV files under ``path``.
+
+    The offsets, one row per split of a file, are broadcast up to ``offset_bytes``
+    and joined by a shuffle beyond.
+    """
     raw = (spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
            .text(path)
            .select(F.col("_metadata.file_name").alias("file_name"),
@@ -30,6 +36,6 @@ def read_archive_files(spark: SparkSession, path: str, pattern: str = "*.csv") -
     offsets = counts.select("file_name", "_block",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     in_block = Window.partitionBy("file_name", "_block").orderBy("_seq")
-    numbered = raw.join(F.broadcast(offsets), ["file_name", "_block"]).withColumn(
+    numbered = join_dimension(raw, offsets, ["file_name", "_block"], max_bytes=offset_bytes).withColumn(
         "line_no", (F.col("_offset") + F.row_number().over(in_block)).cast("long"))
     return numbered.select("file_name", "line_no", "line")

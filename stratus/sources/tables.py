@@ -30,6 +30,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
     "wide_lines": ARCHIVE_LINES,
     "parallel_lines": ARCHIVE_LINES,
+    "station_lists": ARCHIVE_LINES,
     "readings": T.StructType([
         T.StructField("msg_id", T.LongType()),
         T.StructField("station_id", T.LongType()),
@@ -45,6 +46,18 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("latitude", T.DoubleType()),
         T.StructField("longitude", T.DoubleType()),
     ]),
+    "place_changes": T.StructType([
+        T.StructField("change_id", T.LongType()),
+        T.StructField("place_id", T.LongType()),
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("country", T.StringType()),
+    ]),
+    "zone_changes": T.StructType([
+        T.StructField("change_id", T.LongType()),
+        T.StructField("zone_id", T.LongType()),
+        T.StructField("valid_from", T.TimestampNTZType()),
+        T.StructField("tz", T.StringType()),
+    ]),
     "tz_zones": T.StructType([
         T.StructField("zone_id", T.LongType()),
         T.StructField("tz", T.StringType()),
@@ -63,7 +76,3 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base_dir, name))
-
-
-def load_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
-    return [load_table(spark, base_dir, n) for n in names]

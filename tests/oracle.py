@@ -15,7 +15,8 @@ import os
 
 import duckdb
 
-TABLES = ("stations", "wide_lines", "parallel_lines", "readings", "places", "tz_zones")
+TABLES = ("stations", "wide_lines", "parallel_lines", "readings", "places", "tz_zones",
+          "station_lists", "place_changes", "zone_changes")
 
 
 def duckdb_result(base_dir: str, sql: str) -> list[tuple]:
