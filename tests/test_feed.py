@@ -6,6 +6,7 @@ Messages built here are made up for the tests.
 import datetime as dt
 import os
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -124,13 +125,9 @@ def test_streaming_dedup_matches_distinct_messages(spark, data_root):
     assert got.count() == distinct == got.select("msg_id").distinct().count()
 
 
-def test_streaming_hourly_windows_agree_with_batch(spark, data_root, scratch):
+def test_streaming_hourly_windows_agree_with_batch(spark, data_root):
     base = f"{data_root}/sf0.01"
-    q = feed_stream.run_feed_hourly_means(
-        feed_stream.read_stream(spark, base, "readings"),
-        spark.read.parquet(f"{base}/stations.parquet"), f"{scratch}/out", f"{scratch}/ck")
-    q.awaitTermination()
-    emitted = spark.read.parquet(f"{scratch}/out")
+    emitted = feed_stream.feed_hourly_means_stream(spark, base)
     batch = feed_jobs.feed_hourly_means(spark, base)
     # Windows still open at the end of the input are not emitted yet; every
     # emitted window must equal the batch answer.
@@ -158,6 +155,24 @@ def test_archive_ingest_processes_each_file_once(spark, data_root, scratch):
     assert not diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
 
 
+def test_late_batch_reads_only_its_own_files(spark, scratch):
+    def lines(names):
+        return spark.createDataFrame(
+            [(f"temperature_{n}.csv", line, "x") for n in names for line in (1, 2)], SCHEMAS["wide_lines"])
+
+    store, late = f"{scratch}/lines", lines([7])
+    archive_stream.store_lines(lines(range(300)), store, 0)
+    archive_stream.store_lines(lines(range(300, 400)), store, 1)
+    found = archive_stream.stored_lines_of(spark.read.parquet(store), late)
+    assert sorted((r.file_name, r.line_no) for r in found.collect()) == [
+        ("temperature_7.csv", 1), ("temperature_7.csv", 2)]
+    # Of the folders only one bucket is opened, and of its files those that can hold the name.
+    (scan,) = re.findall("PartitionFilters: .*", found._jdf.queryExecution().toString())[-1:]
+    bucket = late.select(archive_stream.line_bucket("file_name")).first()[0]
+    assert "(bucket#" in scan and f"= {bucket})" in scan
+    assert "GreaterThanOrEqual(file_name,temperature_7.csv)" in scan
+
+
 def test_archive_file_split_over_batches_and_repeated(spark, scratch):
     """Lines made up for the test: the header comes last, and every line comes twice."""
     lines = [(1, "datetime,Aville,Btown"), (2, "2016-01-01 00:00:00,280.1,281.2"),

@@ -1,10 +1,12 @@
 """Laws the jobs must obey whatever the data: mergeable summaries, partitioning."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import diff
+from stratus.functions import timefns
 from stratus.operators import binding, stats
-from stratus.plans import monthly
+from stratus.plans import feed, monthly, quality, seasonal, series, unified
 from stratus.plans.common import station_dim, table
 from stratus.sources import archive
 
@@ -24,6 +26,52 @@ def test_daily_summaries_merge_into_monthly_statistics(spark, data_root):
                     rel=1e-7)
 
 
+def test_constant_readings_merge_without_deviation(spark):
+    rows = [(key, 290.15, f"2016-01-{day:02d} {hour:02d}:00:00")
+            for key in ("a", None) for day in range(1, 29) for hour in range(24 - day % 3)]
+    rows += [("near", 290.15 + n % 2 * 1e-9, f"2016-01-{1 + n % 28:02d} 00:00:00") for n in range(56)]
+    frame = spark.createDataFrame(rows, "key string, value double, ts_utc string").withColumn(
+        "ts_utc", F.col("ts_utc").cast("timestamp_ntz"))
+    merged = stats.merge_summaries(stats.daily_summary(frame, ["key"]), ["key"])
+    got = {r.key: r for r in merged.collect()}
+    assert {(got[key].avg, got[key].std) for key in ("a", None)} == {(290.15, 0.0)}
+    assert abs(got["near"].std - 5.05e-10) < 1e-11
+
+
+ZONED_JOBS = {
+    "late arrivals": feed.feed_late_arrivals, "silences": feed.feed_station_silence,
+    "jumps": feed.feed_jump_alerts, "hourly means": feed.feed_hourly_means,
+    "hour gaps": quality.archive_hour_gaps, "filled gaps": series.gap_fill_interpolation,
+    "unified series": unified.unified_hourly_observations, "offsets": seasonal.station_utc_offsets}
+
+
+@pytest.mark.parametrize("name", sorted(ZONED_JOBS))
+def test_results_do_not_depend_on_the_session_zone(spark, data_root, name):
+    base = f"{data_root}/odd"
+    here = [tuple(r) for r in ZONED_JOBS[name](spark, base).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        there = [tuple(r) for r in ZONED_JOBS[name](spark, base).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert not diff(here, there)
+
+
+def test_hours_that_a_zone_skips_or_repeats_are_plain_hours(spark):
+    times = ["2017-03-12 01:59:59.5", "2017-03-12 02:30:00", "2017-03-12 03:00:00", "2017-11-05 01:30:00", "1969-12-31 23:10:00"]
+    frame = spark.createDataFrame([(t,) for t in times], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        start = F.lit("2017-03-12 01:00:00").cast("timestamp_ntz")
+        got = frame.select(
+            timefns.hour_start("t").cast("string"), timefns.seconds_between(start, "t"),
+            timefns.from_utc_instant(timefns.as_utc_instant("t")) == F.col("t")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r[0] for r in got] == [f"{t[:13]}:00:00" for t in times]
+    assert [r[1] for r in got[:3]] == [3599.5, 5400.0, 7200.0] and all(r[2] for r in got)
+
+
 def test_unpivot_ignores_input_partitioning(spark, data_root):
     base = f"{data_root}/odd"
     lines = table(spark, base, "wide_lines")

@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from oracle import diff
-from stratus.plans import clear_sky, exports, feed, geo, monthly, publish, seasonal
+from stratus.plans import clear_sky, exports, feed, geo, monthly, publish, seasonal, unified
 from stratus.plans.common import STATION_DIMENSION
 
 
@@ -94,3 +94,39 @@ def test_latest_values_merged_in_increments_equal_one_pass(spark, data_root, scr
     want = feed.feed_daily_extremes(spark, base)
     got = spark.read.parquet(extremes).select(*want.columns)
     assert not diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_documents_of_all_collections_parse(spark, data_root, scratch):
+    base = f"{data_root}/sf0.1"
+    publish.publish_documents(spark, base, scratch)
+    read = {name: [json.loads(line) for path in glob.glob(f"{scratch}/collection={name}/part-*")
+                   for line in open(path, encoding="utf-8")] for name in ("query1", "query2", "query3")}
+    cities = {r.year: sorted(r.cities) for r in clear_sky.clear_cities_by_year(spark, base).collect()}
+    assert {one["year"]: sorted(one["cities"]) for one in read["query1"]} == cities and cities
+    stats = {(r.measure, r.ID): r.value for r in exports.monthly_stats_export(spark, base).collect()}
+    assert {(one["measure"], one["ID"]): one["value"] for one in read["query2"]} == stats
+    ranking = {r.ID: r.value.asDict() for r in seasonal.gap_ranking_export(spark, base).collect()}
+    assert {one["ID"]: one["value"] for one in read["query3"]} == ranking and ranking
+
+
+def test_report_lines_and_the_ranking_of_one_country(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    ranking = seasonal.seasonal_gap_ranking(spark, base).collect()
+    lines = {(r.country, r.rank): r.line for r in seasonal.gap_ranking_report(spark, base).collect()}
+    assert lines == {(r.country, r.rank): f"{r.rank}-{r.city}: {r.gap!r}, (2016 position: {r.prev_rank})"
+                     for r in ranking if r.rank <= 3}
+    countries = [r.country for r in ranking]
+    for name in (*sorted(set(countries))[:2], "Nowhere"):
+        assert sorted(seasonal.country_gap_ranking(spark, base, name).collect()) == sorted(
+            r for r in ranking if r.country == name)
+    busiest = min(set(countries), key=lambda name: (-countries.count(name), name))
+    assert {r.country for r in seasonal.country_gap_ranking(spark, base).collect()} == {busiest}
+
+
+def test_unified_store_holds_the_series(spark, data_root, scratch):
+    base = f"{data_root}/sf0.001"
+    for _ in range(2):  # written again, it replaces itself
+        publish.build_unified_store(spark, base, f"{scratch}/unified")
+    want = unified.unified_hourly_observations(spark, base)
+    got = spark.read.parquet(f"{scratch}/unified").select(*want.columns)
+    assert not diff([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])

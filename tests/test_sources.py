@@ -3,16 +3,19 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from oracle import diff
 from stratus.functions.keys import split_monthly_key, split_ranking_key
+from stratus.operators.joins import BROADCAST_MAX_BYTES
 from stratus.plans import exports, monthly, seasonal
 from stratus.sources.files import read_archive_files
 from stratus.plans.views import register_views
 
 
-def test_archive_files_round_trip_with_line_numbers(spark, data_root, scratch):
+@pytest.mark.parametrize("offset_bytes", [BROADCAST_MAX_BYTES, 0])
+def test_archive_files_round_trip_with_line_numbers(spark, data_root, scratch, offset_bytes):
     table = pq.read_table(f"{data_root}/odd/wide_lines.parquet").to_pandas()
     folder = f"{scratch}/archive"
     os.makedirs(folder)
@@ -24,7 +27,7 @@ def test_archive_files_round_trip_with_line_numbers(spark, data_root, scratch):
     # Small splits force every file to be read by several tasks.
     spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
     try:
-        got = read_archive_files(spark, folder)
+        got = read_archive_files(spark, folder, offset_bytes=offset_bytes)
         rows = [tuple(r) for r in got.collect()]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", "128m")
