@@ -275,7 +275,8 @@ def read_documents(shards: DataFrame, folder: str, id_type: T.DataType, id_col:
                          pa.array(sums)], names=[id_col, "start", "n_tokens", "ids_crc32"])
 
     long = T.LongType()
-    return shards.repartition("shard").mapInArrow(read, T.StructType([
+    # A shard is one small row here but much to read, so the number of tasks is stated.
+    return shards.repartitionByRange(max(shards.count(), 1), "shard").mapInArrow(read, T.StructType([
         T.StructField(id_col, id_type), T.StructField("start", long),
         T.StructField("n_tokens", long), T.StructField("ids_crc32", long)]))
 

@@ -6,6 +6,7 @@ names the operators use themselves.
 
 import hashlib
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -142,7 +143,15 @@ def test_token_files_hold_the_same_ids(spark, docs, texts, scratch):
         got += np.concatenate(list(token_files.SequenceFile(scratch, row.tokens_file).read(0, row.n_tokens))).tolist()
     assert got == want
     read = token_files.read_documents(shards, scratch, docs.schema["doc_id"].dataType)
-    assert sum(r.n_tokens for r in read.collect()) == len(want)
+    assert read.rdd.getNumPartitions() == len(rows)
+    got, start = read.orderBy("start").collect(), 0
+    for (name, text), row in zip(ordered, got, strict=True):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, token_files.END_ID]
+        digest = zlib.crc32(np.array(ids, dtype="<u4").tobytes())
+        assert (row.doc_id, row.start, row.n_tokens, row.ids_crc32) == (name, start, len(ids), digest)
+        start += len(ids)
+    empty = token_files.write_token_files(docs.limit(0), vocabulary, f"{scratch}/none")
+    assert token_files.read_documents(empty, f"{scratch}/none", docs.schema["doc_id"].dataType).count() == 0
 
 
 def test_chat_turns_read_back_as_they_were(spark):
@@ -180,6 +189,36 @@ def test_names_that_only_mention_a_frame_part_keep_their_text(page):
     assert web_pages._main_text(pa.array([page]), pa.array([None], pa.list_(pa.int64()))).to_pylist() == ["Story"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>x</title><meta charset=u><body><p>Story", "Story"),
+    ("<head><style>p{}</style><p>Story", "Story"),
+    ("<datalist id=a><option>x<option>y</datalist><p>Story</p><select><option>z</select> on", "Story on"),
+    ("<div><option>x</div><p>Story<button>Buy</button> on", "Story on"),
+    ("<p title=it's>It's</p><p class='it\"s'>a <a href=x?a='b>story</a></p><p>isn't it", "It's a story isn't it"),
+    ("<article>Story<ul class='comment-list'><li>Me too</ul><div id='comments-section'>x</div></article>", "Story"),
+    ("<article class='ad-free comments-open'>Story</article><div class='ad_box'>x</div>", "Story"),
+    ("<svg>" * 2000 + "x", ""),
+])
+def test_valid_but_unusual_pages_keep_their_story(page, text):
+    assert web_pages._main_text(pa.array([page]), pa.array([None], pa.list_(pa.int64()))).to_pylist() == [text]
+
+
+def test_tree_alone_removes_what_a_site_repeats(spark):
+    def page(story):
+        return (f"<div class='zq'>Read us daily</div><article><p>{story} one<p>{story} two"
+                "<div class='kx'>This text first appeared in our print edition</div></article>")
+
+    rows = [(n, "https://b.example/x", page(f"Story {n}"), 1, 2) for n in range(6)]
+    rows += [(n, "https://b.example/y", page("Copied"), 1, 2) for n in range(10, 60)]  # copies of one page
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, _host int, path int")
+    found = web_pages.with_main_text(pages)
+    assert found.columns == [*pages.columns, "text"]
+    assert {r.page_id: r.text for r in found.collect()} == {
+        n: f"{story} one {story} two" for n, story in (
+            *((n, f"Story {n}") for n in range(6)), *((n, "Copied") for n in range(10, 60)))}
+    assert web_pages.with_main_text(pages.limit(0)).count() == 0
+
+
 def test_neighbours_are_nearly_those_of_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16))
