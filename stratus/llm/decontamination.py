@@ -1,10 +1,14 @@
 """Benchmark decontamination with suffix arrays over the training texts.
 
-Each task builds a suffix array over its shard of training words and searches
-every benchmark suffix in it. A search narrows the range of training suffixes
-that begin with the benchmark's words, one word at a time, by binary search;
-the depth it reaches is the longest verbatim match and the range gives every
-place where it stands.
+Each task builds a suffix array over its shard of training words and finds the
+place of every benchmark suffix in it by binary search. Its neighbours there
+share the longest verbatim match with it, and all suffixes that share a window
+stand next to each other, which gives every place where the window occurs.
+
+Suffixes are ranked by their first word, then by 2, 4, 8 words and so on,
+benchmark and training words together. The ranks of all steps are kept: they
+tell how many words two suffixes share in a few comparisons, so long items cost
+no more per word than short ones.
 
 Only training suffixes that begin with a benchmark word can match, and a match
 can't run past a word unknown to the benchmark. So the array holds the runs of
@@ -39,8 +43,8 @@ class TestSuffixes:
 
     vocabulary: np.ndarray  # sorted word hashes; a word's code is its place plus 1
     codes: np.ndarray
+    left: np.ndarray  # words from each place to the item's end
     starts: np.ndarray  # of the suffixes
-    lengths: np.ndarray  # words to the item's end
     windows: np.ndarray  # words of the window at the suffix's start
     items: np.ndarray  # item of each suffix
     longest: int
@@ -53,22 +57,28 @@ def prepare(texts: pa.Array, window: int) -> TestSuffixes:
     widths = np.minimum(np.repeat(words.counts, words.counts), window)
     starts = np.flatnonzero(left >= widths)
     return TestSuffixes(
-        vocabulary, places + 1, starts, left[starts], widths[starts], words.owner[starts],
+        vocabulary, places + 1, left, starts, widths[starts], words.owner[starts],
         int(words.counts.max(initial=0)))
 
 
 @dataclass
 class SuffixArray:
-    codes: np.ndarray
-    left: np.ndarray  # known words from each place to the end of its run
+    """Training suffixes in order. Benchmark words follow the training words in ``ranks``."""
+
+    ranks: list[np.ndarray]  # by the first 1, 2, 4, ... words of each suffix
+    left: np.ndarray  # words from each place to the end of its run or item
     order: np.ndarray
-    places: np.ndarray  # of the codes in the shard's words
+    places: np.ndarray  # of the training words in the shard
 
-    def word_at(self, entries: np.ndarray, depth: int) -> np.ndarray:
-        """The word ``depth`` places into the given suffixes; 0 beyond their end."""
-        at = self.order[entries]
-        inside = depth < self.left[at]
-        return np.where(inside, self.codes[np.where(inside, at + depth, 0)], 0)
+    def shared(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How many words the suffixes at ``one`` and ``other`` have in common."""
+        depth, most = np.zeros(len(one), np.int64), np.minimum(self.left[one], self.left[other])
+        for step in reversed(range(len(self.ranks))):
+            at = np.flatnonzero(most - depth >= 1 << step)
+            ranks = self.ranks[step]
+            same = ranks[one[at] + depth[at]] == ranks[other[at] + depth[at]]
+            depth[at[same]] += 1 << step
+        return depth
 
 
 def build_suffix_array(words: Words, tests: TestSuffixes) -> SuffixArray:
@@ -87,54 +97,52 @@ def build_suffix_array(words: Words, tests: TestSuffixes) -> SuffixArray:
     begins = np.maximum.accumulate(np.where(breaks[:-1], at, 0)) if size else at
     shortest = int(tests.windows.min())
     places = np.flatnonzero(known & (ends - begins >= shortest))
-    codes, left = found[places] + 1, (ends - at)[places]
-    rank, reach = codes.copy(), 1
-    while reach < tests.longest and len(rank):
+    left = np.concatenate([(ends - at)[places], tests.left])
+    ranks, reach = [np.concatenate([found[places] + 1, tests.codes]).astype(np.int32)], 1
+    while reach < tests.longest:
+        rank = ranks[-1].astype(np.int64)
         inside = reach < left
         second = np.where(inside, rank[np.where(inside, np.arange(len(rank)) + reach, 0)], 0)
         values, rank = np.unique(rank * (int(rank.max()) + 2) + second, return_inverse=True)
-        rank = rank + 1
+        ranks.append((rank + 1).astype(np.int32))
         reach *= 2
         if len(values) == len(rank):
             break
-    return SuffixArray(codes, left, np.argsort(rank, kind="stable"), places)
+    return SuffixArray(ranks, left, np.argsort(ranks[-1][: len(places)], kind="stable"), places)
 
 
-def _bound(array: SuffixArray, low, high, depth: int, wanted, after: bool) -> np.ndarray:
-    """In each range, the first entry whose word isn't before (``after``: is beyond) the wanted."""
+def _nearest(array: SuffixArray, suffixes: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each suffix belongs among ``ordered`` ones, and the most words it shares with any."""
+    last = array.ranks[-1]
+    at = np.searchsorted(last[ordered], last[suffixes])
+    before, after = ordered[np.maximum(at - 1, 0)], ordered[np.minimum(at, len(ordered) - 1)]
+    return at, np.maximum(array.shared(suffixes, before), array.shared(suffixes, after))
+
+
+def _first_sharing(array: SuffixArray, suffixes, widths, low, high, towards: bool) -> np.ndarray:
+    """The first entry between ``low`` and ``high`` that shares a width of words (``towards``), or doesn't."""
     low, high = low.copy(), high.copy()
-    while True:
-        open_ = np.flatnonzero(low < high)
-        if not len(open_):
-            return low
+    while len(open_ := np.flatnonzero(low < high)):
         middle = (low[open_] + high[open_]) // 2
-        words = array.word_at(middle, depth)
-        before = words <= wanted[open_] if after else words < wanted[open_]
+        shares = array.shared(array.order[middle], suffixes[open_]) >= widths[open_]
+        before = shares != towards
         low[open_[before]] = middle[before] + 1
         high[open_[~before]] = middle[~before]
+    return low
 
 
-def search(array: SuffixArray, tests: TestSuffixes):
-    """For each test suffix its longest match, where one stands, and its window's range."""
-    count = len(tests.starts)
-    low, high = np.zeros(count, np.int64), np.full(count, len(array.order), np.int64)
-    ranges = np.zeros((2, count), np.int64)
-    reached, example = np.zeros(count, np.int64), np.zeros(count, np.int64)
-    active = np.arange(count) if len(array.order) else np.zeros(0, np.int64)
-    depth = 0
-    while len(active):
-        wanted = tests.codes[tests.starts[active] + depth]
-        first = _bound(array, low[active], high[active], depth, wanted, after=False)
-        last = _bound(array, first, high[active], depth, wanted, after=True)
-        some = last > first
-        active = active[some]
-        low[active], high[active] = first[some], last[some]
-        depth += 1
-        reached[active], example[active] = depth, low[active]
-        full = active[tests.windows[active] == depth]
-        ranges[0, full], ranges[1, full] = low[full], high[full]
-        active = active[tests.lengths[active] > depth]
-    return reached, example, ranges
+def search(array: SuffixArray, tests: TestSuffixes) -> tuple[np.ndarray, np.ndarray]:
+    """For each test suffix the range of entries that begin with its window; empty if none does."""
+    ranges = np.zeros((2, len(tests.starts)), np.int64)
+    suffixes = len(array.places) + tests.starts
+    at, longest = _nearest(array, suffixes, array.order)
+    matched = np.flatnonzero(longest >= tests.windows)
+    suffixes, widths, at = suffixes[matched], tests.windows[matched], at[matched]
+    # An entry before the suffix's own place shares the window or less, the nearer the more.
+    ranges[0, matched] = _first_sharing(array, suffixes, widths, np.zeros_like(at), at, towards=True)
+    ranges[1, matched] = _first_sharing(
+        array, suffixes, widths, at, np.full_like(at, len(array.order)), towards=False)
+    return ranges[0], ranges[1]
 
 
 def _find(words: Words, tests: TestSuffixes, hit: np.ndarray):
@@ -145,44 +153,41 @@ def _find(words: Words, tests: TestSuffixes, hit: np.ndarray):
     if not len(words.hashes) or not len(tests.starts):
         return items, longest
     array = build_suffix_array(words, tests)
-    reached, _, ranges = search(array, tests)
-    matched = np.flatnonzero(ranges[1] > ranges[0])
+    if not len(array.order):
+        return items, longest
+    begins, stops = search(array, tests)
+    matched = np.flatnonzero(stops > begins)
     edges = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-    same: dict[tuple[int, int, int], list[int]] = {}
+    same: dict[tuple[int, int, int], set[int]] = {}
     for suffix in matched.tolist():
-        key = (int(ranges[0, suffix]), int(ranges[1, suffix]), int(tests.windows[suffix]))
-        same.setdefault(key, []).append(suffix)
-    for (low, high, width), suffixes in same.items():
+        key = (int(begins[suffix]), int(stops[suffix]), int(tests.windows[suffix]))
+        same.setdefault(key, set()).add(int(tests.items[suffix]))
+    for (low, high, width), names in same.items():
         starts = array.places[array.order[low:high]]
         np.add.at(edges, starts, 1)
         np.add.at(edges, starts + width, -1)
         owners = np.unique(np.searchsorted(words.offsets, starts, side="right") - 1)
-        names = {int(tests.items[suffix]) for suffix in suffixes}
         longest[owners] = np.maximum(longest[owners], width)
-        # Matches beyond the window's end are followed word by word, once for each way to go on.
-        ways = {}
-        for suffix in suffixes:
-            if reached[suffix] > width:
-                start = int(tests.starts[suffix])
-                ways[tests.codes[start + width : start + int(reached[suffix])].tobytes()] = suffix
-        for suffix in ways.values():
-            _extend(words, array, tests, suffix, low, high, width, longest)
         for owner in owners.tolist():
             items[owner] |= names
     hit |= np.cumsum(edges[:-1]) > 0
+    if len(matched):
+        _lengthen(words, array, tests, begins[matched], stops[matched], longest)
     return items, longest
 
 
-def _extend(words, array, tests, suffix, low, high, width, longest) -> None:
-    entries = np.arange(low, high)
-    for depth in range(width, int(tests.lengths[suffix])):
-        wanted = tests.codes[tests.starts[suffix] + depth]
-        entries = entries[array.word_at(entries, depth) == wanted]
-        if not len(entries):
-            return
-        places = array.places[array.order[entries]]
-        owners = np.searchsorted(words.offsets, places, side="right") - 1
-        longest[owners] = np.maximum(longest[owners], depth + 1)
+def _lengthen(words, array, tests, begins, stops, longest) -> None:
+    """Follow matches beyond their window: to the nearest test suffix of each place."""
+    inside = np.zeros(len(array.order) + 1, dtype=np.int64)
+    np.add.at(inside, begins, 1)
+    np.add.at(inside, stops, -1)
+    entries = array.order[np.cumsum(inside[:-1]) > 0]
+    suffixes = len(array.places) + tests.starts
+    _, shared = _nearest(array, entries, suffixes[np.argsort(array.ranks[-1][suffixes], kind="stable")])
+    # Fewer words than the longest window are a part of it at most.
+    full = shared >= tests.windows.max()
+    owners = np.searchsorted(words.offsets, array.places[entries[full]], side="right") - 1
+    np.maximum.at(longest, owners, shared[full])
 
 
 def _found_type(item_type: T.DataType) -> T.StructType:

@@ -6,6 +6,7 @@ names the operators use themselves.
 
 import hashlib
 import re
+import time
 import zlib
 
 import numpy as np
@@ -119,6 +120,20 @@ def test_longest_match_follows_every_item_that_begins_alike():
     assert longest.tolist() == [15, 12, 10]
 
 
+def test_long_items_are_found_whole_in_seconds():
+    from stratus.llm.words import ALNUM, hash_words
+
+    item = words(20_000, 4)
+    texts = pa.array([" ".join(item), " ".join(["x", *item[5:], "y"]), " ".join(item[:9]), "and " * 30_000])
+    tests = decontamination.prepare(pa.array([" ".join(item), "and " * 400]), 10)
+    own = hash_words(texts, ALNUM)
+    hit, begun = np.zeros(len(own.hashes), dtype=bool), time.process_time()
+    found, longest = decontamination._find(own, tests, hit)
+    assert time.process_time() - begun < 20
+    assert longest.tolist() == [20_000, 19_995, 0, 400] and found == [{0}, {0}, set(), {1}]
+    assert np.add.reduceat(hit, own.offsets[:-1]).tolist() == [20_000, 19_995, 0, 30_000]
+
+
 def test_chunked_encoding_equals_encoding_whole_texts(spark, docs, texts):
     ranks = byte_pairs.read_ranks()
     codec = byte_pairs._codec(ranks, byte_pairs.SPLIT_PATTERN)
