@@ -9,7 +9,10 @@ pairs than a broadcast of bounded size can hold, the frequent ones are in the
 filter, and pairs that it doesn't have are looked up among the others by a join.
 
 Probabilities interpolate pairs with single words; the mass of words seen once
-stands for all unseen ones.
+stands for all unseen ones. A pair counts with the least its level allows and the
+word before it with the most, so the chances of all words that the corpus has
+after a word never add up to more than 1. Some absent pairs, about 3%, pass the
+filter's probes and are scored as if they occurred once.
 
 Beside the model every text gets a plain baseline from exact counts. The
 counts of frequent words travel to all workers, as only ``FREQUENT`` words can
@@ -154,6 +157,11 @@ def typical_counts(level: np.ndarray) -> np.ndarray:
     return np.where(level > 1, np.sqrt(0.5) * 2.0**level, np.minimum(level, 1))
 
 
+def least_counts(level: np.ndarray) -> np.ndarray:
+    """The smallest count of a level; 0 for level 0."""
+    return np.where(level > 0, 2.0 ** (level - 1), 0.0)
+
+
 def _places(keys: np.ndarray, level, probe: int, sizes) -> np.ndarray:
     """The bit of an n-gram at a level that one of the probes looks at."""
     entry = keys + np.uint64(0xA0761D6478BD642F) * np.asarray(level, dtype=np.uint64)
@@ -229,7 +237,7 @@ class CountFilter:
 class OpenPairs:
     """Pairs that the filter doesn't have but the rarer ones may.
 
-    A pair's count ``n`` multiplies its token's chance by
+    A pair's least count ``n`` multiplies its token's chance by
     ``1 + min(n / before, 1) * gain``.
     """
 
@@ -252,6 +260,15 @@ class Model:
     frequent_counts: np.ndarray
     least_pairs: int  # pairs seen less often are not in the filter
 
+    def most_counts(self, words: np.ndarray, level: np.ndarray) -> np.ndarray:
+        """The exact counts of frequent words and the largest of their level for others."""
+        most = np.maximum(2.0**level - 1, 0)
+        if len(self.frequent):
+            own = words.view(np.int64)
+            places = np.minimum(np.searchsorted(self.frequent, own), len(self.frequent) - 1)
+            most = np.where(self.frequent[places] == own, self.frequent_counts[places], most)
+        return most
+
     def log_chances(self, tokens: Words) -> tuple[np.ndarray, OpenPairs]:
         """log10 probability of every token given the one before it in its text.
 
@@ -259,15 +276,16 @@ class Model:
         they may be among the rarer ones.
         """
         distinct, places = np.unique(tokens.hashes, return_inverse=True)
-        count = typical_counts(self.counts.level(distinct, 1))[places]
+        level = self.counts.level(distinct, 1)
+        count, most = typical_counts(level)[places], self.most_counts(distinct, level)[places]
         chance = np.where(
             count > 0, (1 - self.unseen) * count / max(self.typical, 1.0), self.unseen)
         later = np.ones(len(count), dtype=bool)
         later[tokens.offsets[:-1]] = False
         later = np.flatnonzero(later)
-        before = count[later - 1]
+        before = most[later - 1]
         keys = pair_keys(tokens)
-        pair = typical_counts(self.counts.level(keys, 2))
+        pair = least_counts(self.counts.level(keys, 2))
         share = np.minimum(pair / np.maximum(before, 1), 1)
         trust = np.where(before > 0, PAIR_TRUST * before / (before + HALF_TRUST), 0)
         alone = np.maximum((1 - trust) * chance[later], 1e-300)
@@ -392,7 +410,8 @@ def _score(model):
 
 def _with_rarer_pairs(scored: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add to the scores what pairs outside the filter contribute."""
-    share = F.least(_typical(F.col("n")) / F.col("before"), F.lit(1.0))
+    least = F.pow(F.lit(2.0), F.length(F.bin("n")) - 1)
+    share = F.least(least / F.col("before"), F.lit(1.0))
     gained = scored.select("row", F.inline(F.arrays_zip("pair", "before", "gain"))).join(pairs, "pair").groupBy("row").agg(
         F.sum(F.log10(1 + share * F.col("gain"))).alias("_gained"))
     return scored.join(gained, "row", "left").withColumn(

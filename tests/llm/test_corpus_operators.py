@@ -299,6 +299,23 @@ def test_language_model_baseline_is_exact(spark, docs, monkeypatch):
     assert all(np.isfinite(r.score) and r.score < 0 for r in found)
 
 
+def test_chances_of_known_next_words_never_exceed_one(spark):
+    # Made-up corpus: words followed by many others once, twice, four times; counts just below a level's end.
+    own = [f"w{n}" for n in range(1023)]
+    texts = [f"a {word}" for word in own] + [f"b {word}" for word in own[:100] * 2] + [f"c {word}" for word in own[:64] * 4]
+    corpus = spark.createDataFrame([(text,) for text in texts], "text string")
+    counted = language_model.count_ngrams(corpus, 4)
+    words_ = counted.where("size = 1").select(F.explode(F.arrays_zip("keys", "counts")).alias("w")).select(
+        F.col("w.keys").alias("word"), F.col("w.counts").alias("n"))
+    model = language_model.learn(counted, words_, 4, 96 << 20)
+    for frequent in (model.frequent, model.frequent[:0]):  # with exact counts and from the filter alone
+        model.frequent = frequent
+        for begin, nexts in (("a", own), ("b", own[:100]), ("c", own[:64])):
+            tokens = language_model.tokens_of(pa.array([f"{begin} {word}" for word in nexts]))
+            chances = 10 ** model.log_chances(tokens)[0]
+            assert 0.3 < chances[tokens.offsets[:-1] + 1].sum() <= 1
+
+
 def test_pairs_beyond_the_filter_still_count(spark, docs):
     def scores(filter_bytes):
         found = language_model.score_texts(docs, F.col("doc_id") != 4, filter_bytes=filter_bytes)
