@@ -23,6 +23,8 @@ def duckdb_result(base_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for t in TABLES:
         path = f"{base_dir}/{t}.parquet"
+        if not os.path.exists(path):  # a test may write only the tables that it needs
+            continue
         if os.path.isdir(path):
             path += "/*.parquet"
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
