@@ -27,17 +27,14 @@ from stratus.plans.unified import (
 from stratus.sources import archive
 
 
-def archive_feed_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per station and measure, how feed and archive differ in the hours both cover.
+def differences(kept: DataFrame, sent: DataFrame) -> DataFrame:
+    """How hourly archive and feed values differ, per station and measure with a common hour.
 
     Each common hour weighs the same. The median difference is the offset that
     stray values don't move.
     """
     keys = ["station_id", "measure"]
-    kept = first_of_hour(clean_readings(spark, base_dir, lines="parallel_lines"), keys)
-    sent = feed_hourly(feed_latest_values(spark, base_dir)).select(
-        *keys, "hour_start", F.col("value").alias("feed"))
-    both = kept.join(sent, [*keys, "hour_start"])
+    both = kept.join(sent.select(*keys, "hour_start", F.col("value").alias("feed")), [*keys, "hour_start"])
     diff = F.col("feed") - F.col("value")
     return both.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("hours"), F.avg("value").alias("archive_mean"),
@@ -45,6 +42,12 @@ def archive_feed_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
         F.median(diff).alias("median_diff"), F.stddev_samp(diff).alias("std_diff"))
 
 
+def archive_feed_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and measure, how feed and archive differ in the hours both cover."""
+    kept = first_of_hour(clean_readings(spark, base_dir, lines="parallel_lines"), ["station_id", "measure"])
+    return differences(kept, feed_hourly(feed_latest_values(spark, base_dir)))
+
+
 def _block() -> F.Column:
     """What a block's files have in common: their name after the last underscore."""
     return F.substring_index("file_name", "_", -1)
@@ -89,9 +92,9 @@ def recovered_observations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) for the comparisons.
-_PARALLEL_CELLS_CTE = ARCHIVE_CELLS_CTE.replace("wide_lines", "parallel_lines")
+PARALLEL_CELLS_CTE = ARCHIVE_CELLS_CTE.replace("wide_lines", "parallel_lines")
 
-ARCHIVE_FEED_OVERLAP_SQL = f"""WITH {_PARALLEL_CELLS_CTE}, {FEED_CHECKED_CTE}, {FEED_HOURLY_CTE},
+ARCHIVE_FEED_OVERLAP_SQL = f"""WITH {PARALLEL_CELLS_CTE}, {FEED_CHECKED_CTE}, {FEED_HOURLY_CTE},
 kept AS (
   SELECT station_id, measure, date_trunc('hour', ts_utc) AS hour_start,
          {FIRST_OF_HOUR_SQL} AS value
@@ -103,7 +106,7 @@ SELECT k.station_id, k.measure, count(*) AS hours, avg(k.value) AS archive_mean,
 FROM kept k JOIN feed_part f USING (station_id, measure, hour_start) GROUP BY 1, 2"""
 
 RECOVERED_OBSERVATIONS_SQL = f"""WITH {ARCHIVE_CELLS_CTE}, {FEED_CHECKED_CTE}, {FEED_HOURLY_CTE},
-parallel_cells AS (WITH {_PARALLEL_CELLS_CTE} SELECT * FROM cells),
+parallel_cells AS (WITH {PARALLEL_CELLS_CTE} SELECT * FROM cells),
 column_hours AS (
   SELECT split_part(file_name, '_', -1) AS block, city, date_trunc('hour', ts_utc) AS hour_start,
          {FIRST_OF_HOUR_SQL} AS value
