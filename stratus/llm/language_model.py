@@ -5,8 +5,9 @@ count is rounded to a level, the number of binary digits it has, and an n-gram
 is entered once for each level up to its own. Probing level after level until
 one is missing gives the count back within a factor of two, in a few bits per
 n-gram. The filter is built in segments on the workers. Where a corpus has more
-pairs than a broadcast of bounded size can hold, the frequent ones are in the
-filter, and pairs that it doesn't have are looked up among the others by a join.
+n-grams than a broadcast of bounded size can hold, the frequent ones are in the
+filter, and words and pairs that it doesn't have are looked up among the others by
+joins. Words take at most half of it.
 
 Probabilities interpolate pairs with single words; the mass of words seen once
 stands for all unseen ones. A pair counts with the least its level allows and the
@@ -31,12 +32,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.llm.words import NOT_SPACE, Words, hash_words, mix, slices
+from stratus.llm.words import NOT_SPACE, Words, distinct_per_text, hash_words, mix, slices
 from stratus.session import materialise
 
 #: Words that are frequent enough to be sent to every worker, at most.
 FREQUENT = 1 << 19
-#: Size of the filter as far as pairs fill it; pairs beyond it are joined.
+#: Largest size of the filter; n-grams beyond it are joined.
 FILTER_BYTES = 96 << 20
 BITS_PER_ENTRY, PROBES = 8, 3
 #: Trust in a pair's share after a word seen often, and the count at which half of it is reached.
@@ -47,8 +48,8 @@ _PAIR = np.uint64(0x9E3779B97F4A7C15)
 _PROBE_STEPS = np.arange(PROBES, dtype=np.uint64) * _PAIR
 #: Bytes of a pair's key that are kept beside its segment.
 _KEY_BYTES = 6
-#: More often than any pair occurs.
-_NO_PAIRS = 1 << 62
+#: More often than any n-gram occurs.
+_NEVER = 1 << 62
 
 
 def tokens_of(texts: pa.Array) -> Words:
@@ -168,8 +169,8 @@ def _places(keys: np.ndarray, level, probe: int, sizes) -> np.ndarray:
     return (mix(entry + _PROBE_STEPS[probe]) % np.asarray(sizes, dtype=np.uint64)).astype(np.int64)
 
 
-def _build(least_pairs: int):
-    """Turn each segment's counts into bits, for all words and for pairs of ``least_pairs`` on."""
+def _build(least_words: int, least_pairs: int):
+    """Turn each segment's counts into bits, for words and pairs that occur often enough."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,15 +178,13 @@ def _build(least_pairs: int):
                 "size", "segment", "keys", "counts", "once"))
             for row in range(batch.num_rows):
                 size = sizes[row].as_py()
-                own = keys[row].values.to_numpy().view(np.uint64)
-                level = levels(counts[row].values.to_numpy())
-                if size == 2:
-                    kept = counts[row].values.to_numpy() >= least_pairs
-                    own, level = own[kept], level[kept]
-                    if least_pairs == 1:
-                        single = _unpack_pairs(once[row].as_py())
-                        own = np.concatenate([own, single])
-                        level = np.concatenate([level, np.ones(len(single), level.dtype)])
+                n = counts[row].values.to_numpy()
+                kept = n >= (least_words if size == 1 else least_pairs)
+                own, level = keys[row].values.to_numpy().view(np.uint64)[kept], levels(n[kept])
+                if size == 2 and least_pairs == 1:
+                    single = _unpack_pairs(once[row].as_py())
+                    own = np.concatenate([own, single])
+                    level = np.concatenate([level, np.ones(len(single), level.dtype)])
                 entries = int(level.sum())
                 places = (entries * BITS_PER_ENTRY + 7) // 8 * 8
                 bits = np.zeros(places, dtype=bool)
@@ -247,6 +246,15 @@ class OpenPairs:
     gain: np.ndarray
 
 
+def _counts_of(words: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The counts of word hashes in a sorted list of known ones, 0 for all others."""
+    if not len(known):
+        return np.zeros(len(words), dtype=np.int64)
+    own = words.view(np.int64)
+    places = np.minimum(np.searchsorted(known, own), len(known) - 1)
+    return np.where(known[places] == own, counts[places], 0)
+
+
 @dataclass
 class Model:
     """What a corpus says about its words: the filter, totals, and frequent words' exact counts."""
@@ -258,26 +266,34 @@ class Model:
     unseen: float  # chance of a word that the corpus doesn't have
     frequent: np.ndarray  # sorted hashes
     frequent_counts: np.ndarray
-    least_pairs: int  # pairs seen less often are not in the filter
-
-    def most_counts(self, words: np.ndarray, level: np.ndarray) -> np.ndarray:
-        """The exact counts of frequent words and the largest of their level for others."""
-        most = np.maximum(2.0**level - 1, 0)
-        if len(self.frequent):
-            own = words.view(np.int64)
-            places = np.minimum(np.searchsorted(self.frequent, own), len(self.frequent) - 1)
-            most = np.where(self.frequent[places] == own, self.frequent_counts[places], most)
-        return most
-
-    def log_chances(self, tokens: Words) -> tuple[np.ndarray, OpenPairs]:
+    least_words: int  # words and pairs seen less often are not in the filter
+    least_pairs: int
+
+    def frequent_count(self, words: np.ndarray) -> np.ndarray:
+        """The exact counts of frequent words, 0 for all others."""
+        return _counts_of(words, self.frequent, self.frequent_counts)
+
+    def absent(self, words: np.ndarray) -> np.ndarray:
+        """Which words the model can't tell from unseen ones without looking them up."""
+        return (self.counts.level(words, 1) == 0) & (self.frequent_count(words) == 0)
+
+    def log_chances(
+        self, tokens: Words, rarer: tuple[np.ndarray, np.ndarray] | None = None
+    ) -> tuple[np.ndarray, OpenPairs]:
         """log10 probability of every token given the one before it in its text.
 
-        Pairs missing from the filter count as unseen here and are returned if
-        they may be among the rarer ones.
+        ``rarer`` has the sorted hashes and the counts of words that the filter
+        lacks. Pairs missing from the filter count as unseen here and are returned
+        if they may be among the rarer ones.
         """
         distinct, places = np.unique(tokens.hashes, return_inverse=True)
+        exact = self.frequent_count(distinct)
         level = self.counts.level(distinct, 1)
-        count, most = typical_counts(level)[places], self.most_counts(distinct, level)[places]
+        if self.least_words > 1:
+            looked_up = exact if rarer is None else np.maximum(exact, _counts_of(distinct, *rarer))
+            level = np.where(looked_up > 0, levels(looked_up), level)
+        count = typical_counts(level)[places]
+        most = np.where(exact > 0, exact, np.maximum(2.0**level - 1, 0))[places]
         chance = np.where(
             count > 0, (1 - self.unseen) * count / max(self.typical, 1.0), self.unseen)
         later = np.ones(len(count), dtype=bool)
@@ -335,25 +351,38 @@ def _pairs_from(counted: DataFrame) -> DataFrame:
     return repeated.unionAll(pairs.select("segment", "once").mapInArrow(_single_pairs, "pair long, n long"))
 
 
+def _entries(counts: DataFrame) -> list[tuple[int, int]]:
+    """How many filter entries the n-grams of each count ``n`` need, the most frequent first."""
+    return [tuple(row) for row in counts.groupBy(F.least("n", F.lit(1 << 16)).alias("n")).agg(
+        F.sum(F.length(F.bin("n")))).orderBy(F.desc("n")).collect()]
+
+
+def _fill(entries: list[tuple[int, int]], room: int) -> tuple[int, int]:
+    """The least count whose n-grams still fit, and the room left after them."""
+    least = _NEVER
+    for n, needed in entries:
+        if needed > room:
+            break
+        least, room = n, room - needed
+    return least, room
+
+
 def learn(counted: DataFrame, words: DataFrame, segments: int, filter_bytes: int) -> Model:
     """Gather the model from ``count_ngrams`` and its table of single words."""
     digits, typical = F.length(F.bin("n")), _typical(F.col("n"))
     tokens, distinct, once, levels_sum, all_typical = words.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
         F.coalesce(F.sum(digits), F.lit(0)), F.coalesce(F.sum(typical), F.lit(0.0))).first()
-    # Pairs enter from the most frequent down, as long as they fit.
+    # N-grams enter from the most frequent down, as long as they fit: words, then pairs.
+    room = filter_bytes * 8 // BITS_PER_ENTRY
+    least_words, left = 1, room - levels_sum
+    if levels_sum > room // 2:
+        least_words, left = _fill(_entries(words), room // 2)
+        left += room - room // 2
     pairs = counted.where("size = 2")
-    repeated = pairs.select(F.explode("counts").alias("n")).groupBy(
-        F.least("n", F.lit(1 << 16)).alias("n")).agg(F.sum(F.length(F.bin("n"))).alias("entries"))
     single = pairs.agg(F.coalesce(F.sum(F.length("once")), F.lit(0))).first()[0] // _KEY_BYTES
-    room = filter_bytes * 8 // BITS_PER_ENTRY - levels_sum
-    least = _NO_PAIRS
-    for n, entries in [*repeated.orderBy(F.desc("n")).collect(), (1, single)]:
-        room -= entries
-        if room < 0:
-            break
-        least = n
-    rows = counted.mapInArrow(_build(least), "size int, segment int, bits binary")
+    least_pairs, _ = _fill([*_entries(pairs.select(F.explode("counts").alias("n"))), (1, single)], left)
+    rows = counted.mapInArrow(_build(least_words, least_pairs), "size int, segment int, bits binary")
     parts = rows.toArrow()
     size, segment = (parts.column(name).to_numpy() for name in ("size", "segment"))
     bits = [np.frombuffer(part.as_py(), np.uint8) for part in parts.column("bits")]
@@ -367,7 +396,48 @@ def learn(counted: DataFrame, words: DataFrame, segments: int, filter_bytes: int
     return Model(
         CountFilter(np.concatenate(bits) if bits else np.zeros(0, np.uint8), starts, sizes),
         int(tokens), int(distinct), float(all_typical), (once + 1) / (tokens + 2),
-        hashes, frequent.column("n").to_numpy(), least)
+        hashes, frequent.column("n").to_numpy(), least_words, least_pairs)
+
+
+def _absent_words(model):
+    """Number the texts and list each one's distinct words that the model lacks."""
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for part in slices(batch, "text"):
+                tokens = tokens_of(part.column("text"))
+                absent = np.flatnonzero(model.value.absent(tokens.hashes))
+                own = distinct_per_text(
+                    Words(tokens.hashes[absent], np.searchsorted(absent, tokens.offsets)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(number, number + part.num_rows)), part.column("id"), part.column("text"),
+                     pa.ListArray.from_arrays(
+                         pa.array(own.offsets.astype(np.int32)), pa.array(own.hashes.view(np.int64)))],
+                    names=["row", "id", "text", "absent"])
+                number += part.num_rows
+
+    return list_words
+
+
+def _with_rarer_words(texts: DataFrame, words: DataFrame, model) -> DataFrame:
+    """Texts with ``word`` and ``n``: the counts of their words that the filter has no room for."""
+    listed = materialise(texts.mapInArrow(_absent_words(model), T.StructType([
+        T.StructField("row", T.LongType()),
+        *texts.schema.fields,
+        T.StructField("absent", T.ArrayType(T.LongType())),
+    ])))
+    found = listed.select("row", F.explode("absent").alias("word")).join(words, "word").groupBy("row").agg(
+        F.collect_list(F.struct("word", "n")).alias("rarer"))
+    return listed.join(found, "row", "left").select("id", "text", "rarer.word", "rarer.n")
+
+
+def _rarer_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray] | None:
+    if "word" not in part.schema.names:
+        return None
+    words, counts = (part.column(name).flatten().to_numpy() for name in ("word", "n"))
+    order = np.argsort(words)
+    return words[order], counts[order]
 
 
 def _score(model):
@@ -379,13 +449,11 @@ def _score(model):
                 tokens = tokens_of(part.column("text"))
                 starts = tokens.offsets[:-1]
                 words = tokens.hashes.view(np.int64)
-                places = np.searchsorted(own.frequent, words)
-                places[places == len(own.frequent)] = 0
-                known = own.frequent[places] == words if len(own.frequent) else np.zeros(len(words), bool)
-                counts = np.where(known, own.frequent_counts[places] if len(own.frequent) else 0, 0)
+                counts = own.frequent_count(tokens.hashes)
+                known = counts > 0
                 rare = np.flatnonzero(~known)
                 bounds = np.searchsorted(rare, tokens.offsets)
-                chances, unsettled = own.log_chances(tokens)
+                chances, unsettled = own.log_chances(tokens, _rarer_words(part))
                 pair_bounds = np.searchsorted(unsettled.tokens, tokens.offsets)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -429,8 +497,8 @@ def score_texts(
     the log10 probability by exact single-word counts plus one; ``score``, the
     log10 probability by the model. Null and empty texts have just their end.
     Every row gives one row, repeated and null ids included. If nothing can be
-    learnt from, all words are unseen. ``filter_bytes`` decides which pairs are
-    broadcast and which are joined; all of them count.
+    learnt from, all words are unseen. ``filter_bytes`` decides which words and pairs
+    are broadcast and which are joined; all of them count.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     corpus = docs.where(learnt_from).select(F.col(text_col).alias("text"))
@@ -440,11 +508,15 @@ def score_texts(
         F.explode(F.arrays_zip("keys", "counts")).alias("w")).select(
         F.col("w.keys").alias("word"), F.col("w.counts").alias("n"))
     model = learn(counted, words, segments, filter_bytes)
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+    id_type = texts.schema["id"].dataType
+    if model.least_words > 1:
+        texts = _with_rarer_words(texts, words, sent)
     long, double = T.LongType(), T.DoubleType()
     scored = materialise(texts.mapInArrow(
-        _score(docs.sparkSession.sparkContext.broadcast(model)), T.StructType([
+        _score(sent), T.StructType([
             T.StructField("row", long),
-            T.StructField("id", texts.schema["id"].dataType),
+            T.StructField("id", id_type),
             T.StructField("n_tokens", long),
             T.StructField("n_known", long),
             T.StructField("base", double),

@@ -316,6 +316,25 @@ def test_chances_of_known_next_words_never_exceed_one(spark):
             assert 0.3 < chances[tokens.offsets[:-1] + 1].sum() <= 1
 
 
+def test_words_beyond_the_filter_are_scored_by_their_counts(spark, monkeypatch):
+    # Made-up corpus: 200 words once, 100 four times. Few may travel with their exact counts.
+    monkeypatch.setattr(language_model, "FREQUENT", 20)
+    texts = [(n, f"w{n}") for n in range(200)] + [(1000 + n, f"x{n % 100}") for n in range(400)]
+    asked = [(5000, "x7"), (5001, "w7"), (5002, "never"), (5003, None), (None, "w8 x8 never")]
+    frame = spark.createDataFrame(texts + asked, "doc_id long, text string")
+
+    def scores(filter_bytes):
+        learnt = F.col("doc_id").isNotNull() & (F.col("doc_id") < 5000)
+        found = language_model.score_texts(frame, learnt, filter_bytes=filter_bytes)
+        return {row.doc_id: row.score for row in found.where("doc_id >= 5000 or doc_id is null").collect()}
+
+    joined = scores(0)
+    assert joined[5000] > joined[5001] + 0.3
+    # Half of 700 entries is room for the words that occur four times, but not for the others.
+    for filter_bytes in (96 << 20, 700):
+        assert joined == pytest.approx(scores(filter_bytes), abs=0.5)
+
+
 def test_pairs_beyond_the_filter_still_count(spark, docs):
     def scores(filter_bytes):
         found = language_model.score_texts(docs, F.col("doc_id") != 4, filter_bytes=filter_bytes)
