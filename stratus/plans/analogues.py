@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.parsing import NUMERIC_MEASURES
 from stratus.plans.unified import UNIFIED_HOURLY_OBSERVATIONS_SQL, unified_hourly_observations
+from stratus.session import materialise
 
 ANALOGUES = 5
 #: Days whose analogues one task looks for; it also holds all earlier days of the station.
@@ -25,11 +26,11 @@ def complete_days(hourly: DataFrame) -> DataFrame:
     that never changes gives zeros. ``mean`` is the day's mean temperature.
     """
     size = 24 * len(NUMERIC_MEASURES)
-    days = hourly.where(F.col("measure").isin(*NUMERIC_MEASURES)).groupBy(
+    days = materialise(hourly.where(F.col("measure").isin(*NUMERIC_MEASURES)).groupBy(
         "station_id", F.to_date("hour_start").alias("day")).agg(
         F.sort_array(F.collect_list(F.struct("measure", F.hour("hour_start").alias("hour"), "value"))).alias("hours"),
         F.avg(F.when(F.col("measure") == "temperature", F.col("value"))).alias("mean"),
-    ).where(F.size("hours") == size)
+    ).where(F.size("hours") == size))
     spreads = days.select("station_id", F.inline("hours")).groupBy("station_id", "measure").agg(
         F.stddev_samp("value").alias("spread")).groupBy("station_id").agg(
         F.map_from_entries(F.collect_list(F.struct("measure", "spread"))).alias("spreads"))
