@@ -1,18 +1,23 @@
 """Archive columns that carry the same readings, so that no station is counted twice.
 
 Columns are matched by their readings alone, since copies often go by another
-name. Comparing every pair of columns at every hour would grow with the square
-of the archive's width. So pairs are first counted where they have equal
-readings in a sample of hours, chosen by a hash of the time. A mirrored pair
-has at least 648 equal hours, and fewer than ``SAMPLE_HITS`` of them fall into
-the sample with a chance below 1e-9. Only the columns of such pairs are read
-again and compared in full.
+name. Pairs are first looked for in a sample of hours, chosen by a hash of the
+time: they need ``SAMPLE_HITS`` equal readings there, in ``LIKELY_PERCENT`` of the
+hours they share. A mirrored pair, with at least 648 equal hours, misses that
+with a chance below 1e-9, while columns that only agree now and then, as whole
+percents of humidity do, fall far short of it. Only the columns of likely pairs
+are read again and compared in full.
+
+The search compares blocks of columns as arrays, so no row is made for readings
+that are equal by chance.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +36,10 @@ EQUAL_PERCENT = 90
 #: One hour in this many takes part in the search for pairs.
 SAMPLED_HOURS = 8
 SAMPLE_HITS = 30
+#: Least share of equal readings in the sample, in hundredths.
+LIKELY_PERCENT = 60
+#: Columns that one task compares with as many others, about.
+BLOCK_COLUMNS = 1000
 
 
 def _column_values(data: DataFrame, columns: DataFrame) -> DataFrame:
@@ -40,13 +49,55 @@ def _column_values(data: DataFrame, columns: DataFrame) -> DataFrame:
         F.min_by("value", F.struct("line_no", "value")).alias("value"))
 
 
-def _likely_pairs(values: DataFrame) -> DataFrame:
-    """(first, second): columns with equal readings at ``SAMPLE_HITS`` or more of the given times."""
-    first = values.withColumnRenamed("column", "first")
-    second = values.withColumnRenamed("column", "second")
-    return first.join(second, ["measure", "ts_utc", "value"]).where("first < second").groupBy(
-        "first", "second").agg(F.count(F.lit(1)).alias("hits")).where(
-        F.col("hits") >= SAMPLE_HITS).drop("hits")
+def _readings_by_time(table: pa.Table) -> np.ndarray:
+    """A row per column and a place per time, NaN where a column has no reading."""
+    times = table.column("times").combine_chunks()
+    _, places = np.unique(times.flatten().to_numpy(), return_inverse=True)
+    rows = np.repeat(np.arange(len(times)), times.value_lengths().to_numpy())
+    readings = np.full((len(times), places.max() + 1), np.nan, dtype=np.float32)
+    readings[rows, places] = table.column("values").combine_chunks().flatten().to_numpy()
+    return readings
+
+
+def _alike(table: pa.Table) -> pa.Table:
+    """Likely pairs between the columns of two blocks, or within one."""
+    readings = _readings_by_time(table)
+    own, low, high = (table.column(name).to_numpy() for name in ("own", "low", "high"))
+    left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+    others = readings[right]
+    filled = (~np.isnan(others)).astype(np.float32)
+    pairs = []
+    for column in left:
+        equal = np.count_nonzero(others == readings[column], axis=1)
+        shared = filled @ (~np.isnan(readings[column])).astype(np.float32)
+        likely = (equal >= SAMPLE_HITS) & (100 * equal >= LIKELY_PERCENT * shared)
+        if low[0] == high[0]:
+            likely &= right > column
+        pairs += [(column, other) for other in right[likely]]
+    one, other = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
+    columns = table.column("column").combine_chunks()
+    return pa.table({f"{side}_{name}": columns.field(name).take(pa.array(rows))
+                     for side, rows in (("one", one), ("other", other)) for name in ("file_name", "col_no")})
+
+
+def _likely_pairs(values: DataFrame, block_columns: int = BLOCK_COLUMNS) -> DataFrame:
+    """(first, second): columns with mostly equal readings at the given times."""
+    series = materialise(values.groupBy("measure", "column").agg(F.sort_array(F.collect_list(
+        F.struct("ts_utc", F.col("value").cast("float").alias("value")))).alias("readings")).select(
+        "measure", "column", F.transform("readings", lambda r: F.unix_micros(
+            r.ts_utc.cast("timestamp"))).alias("times"), F.col("readings.value").alias("values")))
+    widest = series.groupBy("measure").count().agg(F.max("count")).first()[0] or 0
+    blocks = widest // block_columns + 1
+    own = F.pmod(F.xxhash64("column"), F.lit(blocks))
+    dealt = series.withColumn("own", own).withColumn(
+        "met", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))).select(
+        "measure", F.least("own", "met").alias("low"), F.greatest("own", "met").alias("high"),
+        "own", "column", "times", "values")
+    found = dealt.groupBy("measure", "low", "high").applyInArrow(
+        _alike, "one_file_name string, one_col_no int, other_file_name string, other_col_no int")
+    one, other = (F.struct(F.col(f"{side}_file_name").alias("file_name"), F.col(f"{side}_col_no").alias("col_no"))
+                  for side in ("one", "other"))
+    return found.select(F.least(one, other).alias("first"), F.greatest(one, other).alias("second"))
 
 
 def mirrored_in(lines: DataFrame) -> DataFrame:

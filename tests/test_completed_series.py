@@ -7,7 +7,7 @@ import pytest
 
 from stratus.plans.analogues import analogues_of, complete_days
 from stratus.plans.completion import without_gaps
-from stratus.plans.mirrors import mirrored_in
+from stratus.plans.mirrors import _likely_pairs, mirrored_in
 from stratus.sources.tables import SCHEMAS
 
 START = dt.datetime(2017, 3, 11)
@@ -118,3 +118,16 @@ def test_mirrored_columns_are_found_under_other_names_and_in_other_files(spark):
                   for r in got) == [
         ("temperature_a.csv", 2, "Alba", "temperature_b.csv", 2, "Cove", 800, 720),
         ("temperature_a.csv", 4, "Brix", "temperature_b.csv", 2, "Cove", 800, 799)]
+
+
+def test_columns_that_agree_by_chance_are_not_compared_in_full(spark):
+    # Made-up readings of four different values: any two columns agree at a quarter of the times.
+    values = spark.sql("""
+        SELECT 'humidity' AS measure, struct(concat('humidity_', c.id % 2, '.csv') AS file_name,
+                                             CAST(c.id AS INT) AS col_no) AS column,
+               timestamp_ntz'2016-01-01 00:00:00' + make_dt_interval(0, CAST(t.id AS INT)) AS ts_utc,
+               CAST(pmod(xxhash64(least(c.id, 6), t.id), 4) AS DOUBLE) AS value
+        FROM range(8) c CROSS JOIN range(600) t""")
+    for block_columns in (100, 3):
+        pairs = _likely_pairs(values, block_columns).collect()
+        assert [(p.first.col_no, p.second.col_no) for p in pairs] == [(6, 7)]
