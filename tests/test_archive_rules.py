@@ -4,6 +4,7 @@ All station names, files and readings here are made up for the tests.
 """
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,3 +175,13 @@ def test_a_year_reached_only_by_an_earlier_run_has_no_streak_of_its_own(spark):
     df = spark.createDataFrame(rows, "city string, day date, by_ratio boolean, by_hours boolean")
     got = {r.year: (r.longest, r.start_day) for r in clear_sky.clear_streaks(df).collect()}
     assert got == {2016: (5, days[0]), 2017: (0, None)}
+
+
+def test_code_for_cleaning_a_cell_is_small_enough_to_compile(spark, capsys):
+    # The JVM only interprets methods of more than 8000 bytes.
+    cells = spark.range(3).selectExpr("CAST(id AS STRING) AS cell", "'humidity' AS measure")
+    value = parsing.cleaned_value("cell", "measure")
+    cells.select("cell", value.alias("value")).where(
+        parsing.within_limits("value", "measure")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
