@@ -10,6 +10,7 @@ from plain_geometry import haversine, plain_components
 
 from stratus.operators.kmeans import kmeans_fixed_start
 from stratus.plans import learning, seasonal, series
+from stratus.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -168,3 +169,10 @@ def test_spatial_outliers_match_brute_force(spark, base):
     got = {(r.station_id, r.ts_utc, r.neighbours)
            for r in series.spatial_outliers(spark, base).collect()}
     assert got == want
+
+
+def test_the_hourly_panel_moves_lines_and_not_cells(spark):
+    lines = spark.createDataFrame([("humidity_0.csv", 1, "datetime,Alpha")], SCHEMAS["wide_lines"])
+    plan = series.hourly_panel(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(ts_utc" in plan
+    assert "hashpartitioning(city" not in plan
