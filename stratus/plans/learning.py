@@ -72,8 +72,8 @@ def forecast_features(spark: SparkSession, base_dir: str) -> DataFrame:
     # The hourly series feeds four joins below; it is computed once.
     # Raw archive cells include junk and lost decimal points; the model only
     # sees plausible temperatures.
-    temps = materialise(unified_hourly_observations(spark, base_dir).where(
-        (F.col("measure") == "temperature") & within_limits("value", "measure")).select(
+    temps = materialise(unified_hourly_observations(spark, base_dir, ["temperature"]).where(
+        within_limits("value", "measure")).select(
         "station_id", "hour_start", "value"))
     target = temps.select("station_id", F.timestamp_add("HOUR", F.lit(-1), F.col("hour_start"))
                           .alias("hour_start"), F.col("value").alias("label"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,9 +29,10 @@ def first_of_hour(cells: DataFrame, keys: list[str]) -> DataFrame:
         F.min_by("value", order).alias("value"))
 
 
-def archive_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+def archive_hourly(spark: SparkSession, base_dir: str,
+                   measures: Iterable[str] = NUMERIC_MEASURES) -> DataFrame:
     """Archive part: plausible values, one row per station, measure and hour."""
-    return first_of_hour(clean_readings(spark, base_dir), ["station_id", "measure"]).select(
+    return first_of_hour(clean_readings(spark, base_dir, measures), ["station_id", "measure"]).select(
         "*", F.lit(1).cast("long").alias("readings"), F.lit("archive").alias("source"))
 
 
@@ -56,9 +59,14 @@ def unify(archive_part: DataFrame, feed_part: DataFrame) -> DataFrame:
     return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def unified_hourly_observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly values per station and measure from the archive, continued by the feed."""
-    return unify(archive_hourly(spark, base_dir), feed_hourly(feed_latest_values(spark, base_dir)))
+def unified_hourly_observations(spark: SparkSession, base_dir: str,
+                                measures: Iterable[str] = NUMERIC_MEASURES) -> DataFrame:
+    """Hourly values per station and measure from the archive, continued by the feed.
+
+    Archive files of other measures than the given ones aren't read.
+    """
+    sent = feed_latest_values(spark, base_dir).where(F.col("measure").isin(*measures))
+    return unify(archive_hourly(spark, base_dir, measures), feed_hourly(sent))
 
 
 def continuous_country_monthly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
