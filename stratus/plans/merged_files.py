@@ -49,7 +49,7 @@ def merged_lines(lines: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("city")).alias("cities")))
     places = names.select("measure", F.posexplode("cities").alias("place", "city"))
     cells = archive.unpivot_with_columns(
-        archive.data_lines(lines), columns.join(places, ["measure", "city"]), ["place"])
+        archive.dealt_by_time(archive.data_lines(lines)), columns.join(places, ["measure", "city"]), ["place"])
 
     text = _clean_text()
     first = F.when(text.isNotNull(), F.struct("file_name", "line_no", "col_no"))
@@ -85,7 +85,7 @@ def merged_lines(lines: DataFrame) -> DataFrame:
 
 def write_merged_files(spark: SparkSession, base_dir: str, out: str) -> DataFrame:
     """Write one CSV file per measure under ``out`` and return the files' lines."""
-    lines = materialise(merged_lines(table(spark, base_dir, "wide_lines")))
+    lines = merged_lines(table(spark, base_dir, "wide_lines"))
     write_text_by_key(lines, out, "measure", "line", ["line_no"])
     return lines
 
