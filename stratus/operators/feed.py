@@ -44,7 +44,7 @@ def validate(readings: DataFrame, stations: DataFrame) -> DataFrame:
     checked = join_dimension(readings, known_stations(stations), "station_id", "left")
     measure = normalise_measure("measure")
     numeric = measure.isin(*NUMERIC_MEASURES)
-    value = plain_decimal("value_text")
+    value = F.when(numeric, plain_decimal("value_text"))
     blank = F.col("value_text").isNull() | (trim_ws("value_text") == "")
     earliest = F.lit(EARLIEST_OBSERVATION).cast("timestamp_ntz")
     reason = (
@@ -53,11 +53,11 @@ def validate(readings: DataFrame, stations: DataFrame) -> DataFrame:
         .when(~measure.isin(*ALL_MEASURES) | measure.isNull(), "bad_measure")
         .when(F.col("observed_at").isNull() | (F.col("observed_at") < earliest)
               | (F.col("observed_at") > F.col("received_at")), "bad_time")
-        .when(blank, "no_value")
+        .when(value.isNull() & blank, "no_value")
         .when(numeric & value.isNull(), "bad_value")
         .when(numeric & ~within_limits(value, measure), "out_of_range"))
     return checked.withColumn("norm_measure", measure).withColumn(
-        "value", F.when(numeric, value)).withColumn("reason", reason).drop("_known")
+        "value", value).withColumn("reason", reason).drop("_known")
 
 
 def valid_deliveries(readings: DataFrame, stations: DataFrame) -> DataFrame:

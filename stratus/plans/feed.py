@@ -7,11 +7,11 @@ and produce the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.parsing import CLEAR_LABEL, NUMERIC_MEASURES
-from stratus.functions.timefns import hour_start
+from stratus.functions.timefns import as_utc_instant, hour_start
 from stratus.operators import feed, stats
 from stratus.operators.joins import join_dimension
 from stratus.plans.archive import PLAIN_DECIMAL_SQL, WITHIN_LIMITS_SQL, ws_chars_sql
@@ -98,12 +98,23 @@ def feed_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 def feed_station_silence(spark: SparkSession, base_dir: str,
                          hours: float = SILENCE_HOURS) -> DataFrame:
     """Gaps of more than ``hours`` between consecutive observation times of a station."""
-    times = valid_deliveries(spark, base_dir).select("station_id", "observed_at").distinct()
-    paired = feed.with_previous(times, "station_id", "observed_at", [])
-    gap_h = feed.delay_seconds("observed_at", "prev_observed_at") / 3600.0
-    return paired.where(F.col("prev_observed_at").isNotNull() & (gap_h > hours)).select(
-        "station_id", F.col("prev_observed_at").alias("silent_from"),
-        F.col("observed_at").alias("silent_to"), gap_h.alias("hours"))
+    return silences(valid_deliveries(spark, base_dir), hours)
+
+
+def silences(valid: DataFrame, hours: float = SILENCE_HOURS) -> DataFrame:
+    """Gaps of more than ``hours`` between the (station_id, observed_at) of a station.
+
+    Time is cut into spans of ``hours``. No silence fits into a span, so the first
+    and last time in each span tell them all, and only those are put in order.
+    """
+    span = max(int(hours * 3_600_000_000), 1)
+    micros = F.unix_micros(as_utc_instant("observed_at"))
+    spans = valid.groupBy("station_id", (micros - F.pmod(micros, F.lit(span))).alias("span")).agg(
+        F.min("observed_at").alias("silent_to"), F.max("observed_at").alias("last"))
+    in_time = Window.partitionBy("station_id").orderBy("span")
+    gap_h = feed.delay_seconds("silent_to", "silent_from") / 3600.0
+    return spans.withColumn("silent_from", F.lag("last").over(in_time)).where(gap_h > hours).select(
+        "station_id", "silent_from", "silent_to", gap_h.alias("hours"))
 
 
 def feed_daily_clear_share(spark: SparkSession, base_dir: str) -> DataFrame:
