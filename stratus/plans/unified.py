@@ -7,9 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.parsing import NUMERIC_MEASURES, trim_ws
+from stratus.functions.parsing import NUMERIC_MEASURES, cleaned_value, trim_ws, within_limits
 from stratus.functions.timefns import hour_start
-from stratus.operators import stats
+from stratus.operators import binding, stats
 from stratus.operators.joins import join_dimension
 from stratus.plans.archive import (
     ARCHIVE_CELLS_CTE,
@@ -17,9 +17,10 @@ from stratus.plans.archive import (
     WITHIN_LIMITS_SQL,
     ws_chars_sql,
 )
-from stratus.plans.common import bound_readings, clean_readings, station_dim, table
-from stratus.plans.feed import FEED_CHECKED_CTE, feed_ingest, feed_latest_values
+from stratus.plans.common import bound_readings, station_dim, table
+from stratus.plans.feed import FEED_CHECKED_CTE, feed_ingest, valid_deliveries
 from stratus.plans.geo import NEAREST_PLACE_CTE
+from stratus.sources.archive import cell_order
 
 
 def first_of_hour(cells: DataFrame, keys: list[str]) -> DataFrame:
@@ -31,8 +32,17 @@ def first_of_hour(cells: DataFrame, keys: list[str]) -> DataFrame:
 
 def archive_hourly(spark: SparkSession, base_dir: str,
                    measures: Iterable[str] = NUMERIC_MEASURES) -> DataFrame:
-    """Archive part: plausible values, one row per station, measure and hour."""
-    return first_of_hour(clean_readings(spark, base_dir, measures), ["station_id", "measure"]).select(
+    """Archive part: plausible values, one row per station, measure and hour.
+
+    Values are chosen as in ``first_of_hour``. Lines are dealt by hour, so the
+    cells are grouped where they are unpivoted.
+    """
+    cells = binding.bound_cells(table(spark, base_dir, "wide_lines"), table(spark, base_dir, "stations"),
+                                measures, by_hour=True).withColumn("value", cleaned_value("cell", "measure"))
+    # Implausible values are passed over here: a filter before would clean every cell again.
+    usable = F.when(within_limits("value", "measure"), cell_order())
+    return cells.groupBy("station_id", "measure", "hour_start").agg(
+        F.min_by("value", usable).alias("value")).where(F.col("value").isNotNull()).select(
         "*", F.lit(1).cast("long").alias("readings"), F.lit("archive").alias("source"))
 
 
@@ -52,11 +62,12 @@ def unify(archive_part: DataFrame, feed_part: DataFrame) -> DataFrame:
     station, measure and hour keeps its highest-priority row.
     """
     keys = ["station_id", "measure", "hour_start"]
-    cols = ["value", "readings", "source"]
-    both = archive_part.withColumn("_prio", F.lit(0)).unionByName(
-        feed_part.select(*keys, *cols).withColumn("_prio", F.lit(1)))
-    best = both.groupBy(*keys).agg(F.min_by(F.struct(*cols), F.col("_prio")).alias("_row"))
-    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    cols = ["value", "readings"]
+    both = archive_part.select(*keys, *cols, F.lit(0).alias("_prio")).unionByName(
+        feed_part.select(*keys, *cols, F.lit(1).alias("_prio")))
+    return both.groupBy(*keys).agg(
+        *[F.min_by(c, "_prio").alias(c) for c in cols], F.min("_prio").alias("_prio")).select(
+        *keys, *cols, F.when(F.col("_prio") == 0, "archive").otherwise("feed").alias("source"))
 
 
 def unified_hourly_observations(spark: SparkSession, base_dir: str,
@@ -65,8 +76,15 @@ def unified_hourly_observations(spark: SparkSession, base_dir: str,
 
     Archive files of other measures than the given ones aren't read.
     """
-    sent = feed_latest_values(spark, base_dir).where(F.col("measure").isin(*measures))
-    return unify(archive_hourly(spark, base_dir, measures), feed_hourly(sent))
+    sent = valid_deliveries(spark, base_dir).where(F.col("measure").isin(*measures))
+    # Dealt by hour like the archive, so neither part moves again.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sent = sent.withColumn("hour_start", hour_start("observed_at")).repartition(partitions, "hour_start")
+    latest = sent.groupBy("station_id", "measure", "hour_start", "observed_at").agg(
+        F.max_by("value", F.struct("received_at", "msg_id")).alias("value"))
+    means = latest.groupBy("station_id", "measure", "hour_start").agg(
+        F.avg("value").alias("value"), F.count(F.lit(1)).alias("readings"))
+    return unify(archive_hourly(spark, base_dir, measures), means)
 
 
 def continuous_country_monthly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
