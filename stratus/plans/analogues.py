@@ -25,20 +25,24 @@ def complete_days(hourly: DataFrame) -> DataFrame:
     deviation that the station's complete days have in that measure; a measure
     that never changes gives zeros. ``mean`` is the day's mean temperature.
     """
-    size = 24 * len(NUMERIC_MEASURES)
-    days = materialise(hourly.where(F.col("measure").isin(*NUMERIC_MEASURES)).groupBy(
-        "station_id", F.to_date("hour_start").alias("day")).agg(
-        F.sort_array(F.collect_list(F.struct("measure", F.hour("hour_start").alias("hour"), "value"))).alias("hours"),
-        F.avg(F.when(F.col("measure") == "temperature", F.col("value"))).alias("mean"),
-    ).where(F.size("hours") == size))
-    spreads = days.select("station_id", F.inline("hours")).groupBy("station_id", "measure").agg(
-        F.stddev_samp("value").alias("spread")).groupBy("station_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("measure", "spread"))).alias("spreads"))
+    measures = sorted(NUMERIC_MEASURES)
+    # One row per hour with all its measures moves less than one row per value.
+    hours = hourly.groupBy("station_id", "hour_start").agg(
+        *[F.min(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in measures]
+    ).dropna(subset=measures)
+    days = materialise(hours.groupBy("station_id", F.to_date("hour_start").alias("day")).agg(
+        F.sort_array(F.collect_list(F.struct(F.hour("hour_start").alias("hour"), *measures))).alias("hours"),
+        F.avg("temperature").alias("mean"),
+    ).where(F.size("hours") == 24))
+    spreads = days.select("station_id", F.inline("hours")).groupBy("station_id").agg(
+        *[F.stddev_samp(m).alias(f"{m}_spread") for m in measures])
+
+    def in_spreads(measure: str) -> F.Column:
+        spread = F.col(f"{measure}_spread")
+        return F.transform("hours", lambda h: F.when(spread > 0, h[measure] / spread).otherwise(0.0))
+
     return days.join(spreads, "station_id").select(
-        "station_id", "day", "mean",
-        F.transform("hours", lambda h: F.when(
-            F.col("spreads")[h.measure] > 0, h.value / F.col("spreads")[h.measure]).otherwise(0.0)
-        ).alias("weather"))
+        "station_id", "day", "mean", F.concat(*[in_spreads(m) for m in measures]).alias("weather"))
 
 
 def nearest_earlier(weather: np.ndarray, followed: np.ndarray, first: int, k: int) -> Iterator[tuple[int, np.ndarray]]:
