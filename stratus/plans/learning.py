@@ -17,7 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.parsing import CLEAR_LABEL, within_limits
+from stratus.functions.parsing import within_limits
 from stratus.functions.timefns import utc_to_local
 from stratus.plans.geo import nearby_stations
 from stratus.plans.series import bound_panel
@@ -39,13 +39,13 @@ def _cyclic(col, period: float, name: str) -> list:
 
 def clear_sky_features(spark: SparkSession, base_dir: str) -> DataFrame:
     plausible = [within_limits(F.col(m), F.lit(m)) for m in ("temperature", "pressure", "humidity")]
-    panel = bound_panel(spark, base_dir, tz=True).where(
-        F.col("tz").isNotNull() & F.col("description").isNotNull()
+    panel = bound_panel(spark, base_dir, tz=True, clear=True).where(
+        F.col("tz").isNotNull() & F.col("clear").isNotNull()
         & plausible[0] & plausible[1] & plausible[2])
     local = utc_to_local("ts_utc", "tz")
     base = panel.select("station_id", "ts_utc", "temperature", "pressure", "humidity",
                         F.hour(local).alias("local_hour"), F.month(local).alias("month"),
-                        (F.col("description") == CLEAR_LABEL).cast("double").alias("label"))
+                        F.col("clear").cast("double").alias("label"))
     return base.select("*", *_cyclic("local_hour", 24.0, "hour"), *_cyclic("month", 12.0, "month"))
 
 
