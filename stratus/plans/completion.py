@@ -31,6 +31,7 @@ from stratus.plans.unified import (
     CLEAN_CELLS_SQL,
     FIRST_OF_HOUR_SQL,
     UNIFIED_HOURLY_OBSERVATIONS_SQL,
+    archive_hourly,
     feed_hourly,
     first_of_hour,
 )
@@ -55,7 +56,7 @@ def known_temperatures(spark: SparkSession, base_dir: str) -> DataFrame:
         "value", F.col("value") - F.coalesce("median_diff", F.lit(0.0)))
 
     sources = {
-        "archive": first_of_hour(clean_readings(spark, base_dir, [MEASURE]), keys),
+        "archive": archive_hourly(spark, base_dir, [MEASURE]),
         "recovered": first_of_hour(recovered, keys),
         "parallel": parallel,
         "feed": calibrated,
