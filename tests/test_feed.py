@@ -199,3 +199,18 @@ def test_unreadable_store_is_not_taken_for_an_empty_one(spark, scratch):
         file.write(b"corrupted for the test")
     with pytest.raises(Exception):
         read_existing(spark, store).count()
+
+
+def test_silences_lie_between_the_ends_of_spans(spark):
+    at = [T0 + dt.timedelta(minutes=m) for m in (0, 0, 170, 181, 361, 541, 722, 5000)]
+    times = spark.createDataFrame(
+        [(1, t) for t in at] + [(2, at[0]), (2, at[-1]), (3, at[0])],
+        "station_id long, observed_at timestamp_ntz")
+    found = feed_jobs.silences(times)
+    assert sorted((r.station_id, r.silent_from, r.silent_to, round(r.hours * 60)) for r in found.collect()) == [
+        (1, at[5], at[6], 181), (1, at[6], at[7], 4278), (2, at[0], at[-1], 5000)]
+    short = feed_jobs.silences(times.where("station_id = 1"), hours=0.5)
+    assert [round(r.hours * 60) for r in short.orderBy("silent_from").collect()] == [170, 180, 180, 181, 4278]
+    # Messages are reduced to spans before any are moved or put in order.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"(hashpartitioning\(|Sort \[)[^\n]*observed_at", plan)
