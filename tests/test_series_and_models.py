@@ -9,7 +9,7 @@ import pytest
 from plain_geometry import haversine, plain_components
 
 from stratus.operators.kmeans import kmeans_fixed_start
-from stratus.plans import learning, seasonal, series
+from stratus.plans import learning, seasonal, series, unified
 from stratus.sources.tables import SCHEMAS
 
 
@@ -176,3 +176,15 @@ def test_the_hourly_panel_moves_lines_and_not_cells(spark):
     plan = series.hourly_panel(lines)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(ts_utc" in plan
     assert "hashpartitioning(city" not in plan
+
+
+def test_readings_are_grouped_by_hour_without_sorting_them(spark, base):
+    grouped = {
+        "unified": unified.archive_hourly(spark, base),
+        "outliers": series.spatial_outliers(spark, base),
+        "clear": series.bound_panel(spark, base, clear=True),
+    }
+    for name, rows in grouped.items():
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan, name
+        assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan, name
