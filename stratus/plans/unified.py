@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.parsing import NUMERIC_MEASURES, cleaned_value, trim_ws, within_limits
+from stratus.functions.parsing import NUMERIC_MEASURES, cleaned_number, trim_ws, within_limits
 from stratus.functions.timefns import hour_start
 from stratus.operators import binding, stats
 from stratus.operators.joins import join_dimension
@@ -38,7 +38,8 @@ def archive_hourly(spark: SparkSession, base_dir: str,
     cells are grouped where they are unpivoted.
     """
     cells = binding.bound_cells(table(spark, base_dir, "wide_lines"), table(spark, base_dir, "stations"),
-                                measures, by_hour=True).withColumn("value", cleaned_value("cell", "measure"))
+                                measures, by_hour=True).withColumn(
+        "value", cleaned_number("value", "cell", "measure"))
     # Implausible values are passed over here: a filter before would clean every cell again.
     usable = F.when(within_limits("value", "measure"), cell_order())
     return cells.groupBy("station_id", "measure", "hour_start").agg(
@@ -80,8 +81,12 @@ def unified_hourly_observations(spark: SparkSession, base_dir: str,
     # Dealt by hour like the archive, so neither part moves again.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sent = sent.withColumn("hour_start", hour_start("observed_at")).repartition(partitions, "hour_start")
-    latest = sent.groupBy("station_id", "measure", "hour_start", "observed_at").agg(
-        F.max_by("value", F.struct("received_at", "msg_id")).alias("value"))
+    # The latest arrival counts, then the larger msg_id; unknown arrivals come first. Comparing
+    # both at once, as a struct, would make Spark sort all messages.
+    reading = ["station_id", "measure", "hour_start", "observed_at"]
+    arrival = F.coalesce("received_at", F.lit("0001-01-01").cast("timestamp_ntz"))
+    latest = sent.groupBy(*reading, "received_at").agg(F.max_by("value", "msg_id").alias("value")).groupBy(
+        *reading).agg(F.max_by("value", arrival).alias("value"))
     means = latest.groupBy("station_id", "measure", "hour_start").agg(
         F.avg("value").alias("value"), F.count(F.lit(1)).alias("readings"))
     return unify(archive_hourly(spark, base_dir, measures), means)

@@ -188,3 +188,8 @@ def test_readings_are_grouped_by_hour_without_sorting_them(spark, base):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert "HashAggregate" in plan, name
         assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan, name
+
+
+def test_feed_messages_join_the_hourly_series_without_being_sorted(spark, data_root):
+    plan = unified.unified_hourly_observations(spark, data_root)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
