@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions import parsing
 from stratus.operators import binding, clear_sky, stats
+from stratus.plans import quality
 from stratus.sources import archive
 from stratus.sources.tables import SCHEMAS
 
@@ -185,3 +186,20 @@ def test_code_for_cleaning_a_cell_is_small_enough_to_compile(spark, capsys):
         parsing.within_limits("value", "measure")).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert sizes and max(map(int, sizes)) < 8000
+
+
+def test_range_violations_clean_only_cells_outside_the_limits(spark, scratch):
+    # Made-up readings, some of them damaged on purpose.
+    cells = ["100", "1e2", "100.5", " 101.5 ", "-1", "", "1005", "5510", "nan", "0", "-0.0000001", "9" * 400]
+    lines = [("humidity_1.csv", 0, "datetime," + ",".join(f"c{n}" for n in range(len(cells)))),
+             ("humidity_1.csv", 1, '"2016-01-01 03:00:00",' + ",".join(cells)),
+             ("humidity_1.csv", 2, '"2016-01-01 03:00:00,7000",' + ",".join(cells))]
+    spark.createDataFrame(lines, SCHEMAS["wide_lines"]).write.parquet(f"{scratch}/wide_lines.parquet")
+    found = quality.range_violations(spark, scratch)
+    assert sorted((r.col_no, r.raw, r.value) for r in found.collect()) == [
+        (4, "100.5", 100.5), (5, " 101.5 ", 101.5), (6, "-1", -1.0), (8, "1005", 100.5),
+        (9, "5510", 551.0), (12, "-0.0000001", -1e-7)]
+    # The first filter over a line's cells reads numbers and leaves cleaning to the cells that pass it.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Filter [^\n]*c#\d+\.measure[^\n]*transform\(", plan)
+    assert re.search(r"Filter [^\n]*width_bucket", plan)
