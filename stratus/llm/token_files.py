@@ -65,6 +65,12 @@ def cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _gather(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The runs ``ids[starts[i]:starts[i] + counts[i]]``, one after another."""
+    before = np.cumsum(counts) - counts
+    return ids[np.repeat(starts - before, counts) + np.arange(counts.sum())]
+
+
 class PieceEncoder:
     """Encodes texts without special tokens, remembering the pieces that they are cut into."""
 
@@ -74,21 +80,28 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.encode_special_tokens = True
-        self.forget()
-
-    def forget(self) -> None:
         self.keys = np.zeros(0, np.uint64)  # sorted hashes of the known pieces
         self.starts, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.again = np.zeros(0, bool)  # met in a second batch too
         self.ids = np.zeros(0, np.uint32)
 
+    def forget(self) -> None:
+        """Drop the pieces not met again since they were learned or last kept here."""
+        starts, self.keys, self.counts = (
+            values[self.again] for values in (self.starts, self.keys, self.counts))
+        self.ids = _gather(self.ids, starts, self.counts)
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.again = np.zeros(len(self.keys), bool)
+
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
-        found = [encoding.ids for encoding in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         new = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(counts.sum()))
         places = np.searchsorted(self.keys, keys)
         self.keys = np.insert(self.keys, places, keys)
         self.starts = np.insert(self.starts, places, len(self.ids) + np.cumsum(counts) - counts)
         self.counts = np.insert(self.counts, places, counts)
+        self.again = np.insert(self.again, places, False)
         self.ids = np.concatenate([self.ids, new])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,14 +116,14 @@ class PieceEncoder:
         keys, examples, places = np.unique(
             hash_spans(data, starts, ends), return_index=True, return_inverse=True)
         new = ~np.isin(keys, self.keys, assume_unique=True)
+        self.again[np.searchsorted(self.keys, keys[~new])] = True
         if new.any():
             self._learn(keys[new], [
                 data[starts[at] : ends[at]].tobytes().decode() for at in examples[new].tolist()])
         known = np.searchsorted(self.keys, keys)[places]
         counts = self.counts[known]
-        last = np.cumsum(counts)
-        ids = self.ids[np.repeat(self.starts[known] - (last - counts), counts) + np.arange(last[-1])]
-        return ids, np.concatenate([[0], last])[np.searchsorted(starts, offsets)]
+        bounds = np.concatenate([[0], np.cumsum(counts)])
+        return _gather(self.ids, self.starts[known], counts), bounds[np.searchsorted(starts, offsets)]
 
 
 @lru_cache(maxsize=1)
