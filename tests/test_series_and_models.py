@@ -190,6 +190,6 @@ def test_readings_are_grouped_by_hour_without_sorting_them(spark, base):
         assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan, name
 
 
-def test_feed_messages_join_the_hourly_series_without_being_sorted(spark, data_root):
-    plan = unified.unified_hourly_observations(spark, data_root)._jdf.queryExecution().executedPlan().toString()
+def test_feed_messages_join_the_hourly_series_without_being_sorted(spark, base):
+    plan = unified.unified_hourly_observations(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
